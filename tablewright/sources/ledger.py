@@ -1,0 +1,61 @@
+"""Run ledger: which input files a job has already loaded into a target.
+
+A batch migration reads its source by catalog name, keeps only rows from
+files the ledger does not list, appends them to the target and then commits
+the files it loaded. Running the job again over the same input adds nothing;
+new files added to the source are loaded on the next run.
+
+The ledger is a small Parquet table (one row per loaded file), joined to the
+source rows on the file path; Spark broadcasts it while it is small and
+shuffles it otherwise.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("job", T.StringType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("committed_at", T.TimestampType()),
+])
+
+FILE_COLUMN = "_source_file"
+
+
+class RunLedger:
+    """Loaded-file bookkeeping for one job, stored at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str, job: str):
+        self.spark = spark
+        self.path = path
+        self.job = job
+        self.run_id = datetime.now().strftime("%Y%m%dT%H%M%S%f")
+
+    def _loaded(self) -> DataFrame:
+        try:
+            done = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        except Exception:
+            done = self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return done.filter(F.col("job") == self.job).select(F.col("file_path").alias(FILE_COLUMN))
+
+    def new_rows(self, source: DataFrame) -> DataFrame:
+        """Rows of ``source`` from files this job has not loaded, with their file path.
+
+        ``source`` must be a file-backed table (a catalog table or a path), so
+        that Spark can tell each row's file.
+        """
+        tagged = source.withColumn(FILE_COLUMN, F.col("_metadata.file_path"))
+        return tagged.join(self._loaded(), FILE_COLUMN, "left_anti")
+
+    def commit(self, loaded: DataFrame) -> None:
+        """Record the files of ``loaded`` (rows returned by :meth:`new_rows`) as done."""
+        (loaded.select(FILE_COLUMN).distinct()
+         .select(F.lit(self.job).alias("job"), F.col(FILE_COLUMN).alias("file_path"),
+                 F.lit(self.run_id).alias("run_id"), F.current_timestamp().alias("committed_at"))
+         .write.mode("append").parquet(self.path))
