@@ -48,7 +48,7 @@ from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import (CODED, concat_columns, default_text, default_timestamp,
                                            first_non_null, in_range)
 from tablewright.operators.joins import FULL, LEFT, Edge, join_chain
-from tablewright.operators.schema import find_column, prefix_columns, type_of
+from tablewright.operators.schema import conform_to_schema, find_column, prefix_columns, type_of
 from tablewright.operators.sequence import fill_sequence
 from tablewright.plans.rules import (MappingError, Rule, code_table_names, find_errors, is_column_ref,
                                      known_aliases, read_rules)
@@ -168,6 +168,13 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             r.command == "CUSTOM" and r.args[:1] == ("GENERATE_SEQ",) and len(r.args) < 3)]
         if refused:
             raise MappingError([(r, "cannot run batch by batch") for r in refused])
+    named: dict[str, Rule] = {}
+    for rule in rules:
+        if rule.target_column and rule.command not in ("JOIN", "LEFTJOIN", "DATE"):
+            other = named.setdefault(rule.target_column.lower(), rule)
+            if other is not rule:
+                raise MappingError([(other, "conflicting rules for one column"),
+                                    (rule, "conflicting rules for one column")])
     plan = _Plan(rules, precedence, now, functions or {}, commands or {})
     plan.gather()
     frames: dict[str, DataFrame] = {}
@@ -295,14 +302,16 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
                        on_error: str = "raise", precedence: str = CODED, now: datetime | None = None,
                        functions: Mapping[str, Callable[..., Column]] | None = None,
                        commands: Mapping[str, RuleCommand] | None = None, strict: bool = False,
-                       streaming: bool = False):
+                       streaming: bool = False, schema: T.StructType | None = None):
     """Build the rows of ``target_table`` from its rules in ``mapping``.
 
     Logical tables resolve through ``aliases`` for ``env`` and are opened with
     ``reader(physical_db, physical_table)``. Every rule is checked before any
     data is read: with ``on_error="raise"`` a bad rule fails the run, naming
     all bad rules; with ``"skip"`` bad rules are left out and the result is
-    ``(rows, errors)``.
+    ``(rows, errors)``. With ``schema`` (the existing target's) the rows are
+    conformed to it: its names and order, its types, typed nulls for target
+    columns no rule fills.
     """
     rules = read_rules(mapping, target_table)
     if not rules:
@@ -317,4 +326,6 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
     resolved = alias_map(aliases, env)
     rows = build_target(spark, good, lambda db, table: read_by_alias(reader, resolved, db, table), codes,
                         precedence, now, functions, commands, strict, streaming=streaming)
+    if schema is not None:
+        rows = conform_to_schema(rows, schema, strict)
     return (rows, errors) if on_error == "skip" else rows

@@ -77,17 +77,25 @@ def tables_of(rule: Rule) -> list[tuple[str, str]]:
 
 
 def read_rules(mapping: DataFrame, target_table: str | None = None) -> list[Rule]:
-    """The rules of one target (all targets when ``None``), in stored order."""
+    """The rules of one target (all targets when ``None``), in stored order.
+
+    A rule repeated word for word for the same target column is kept once.
+    """
     rows = mapping
     if target_table is not None:
         rows = rows.filter(F.col("target_table") == target_table)
     cols = ["target_table", "target_column", "target_type", "merge_rule"]
     present = [c for c in cols if c in mapping.columns]
-    out = []
+    out, seen = [], set()
     for row in rows.select(*present).collect():
         values = row.asDict()
-        out.append(Rule(values.get("target_table"), values.get("target_column"), values.get("target_type"),
-                        values.get("merge_rule"), split_rule(values.get("merge_rule"))))
+        rule = Rule(values.get("target_table"), values.get("target_column"), values.get("target_type"),
+                    values.get("merge_rule"), split_rule(values.get("merge_rule")))
+        key = (rule.target_table, (rule.target_column or "").upper(), (rule.target_type or "").lower(), rule.words)
+        if rule.words and key in seen:
+            continue
+        seen.add(key)
+        out.append(rule)
     return out
 
 

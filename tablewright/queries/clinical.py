@@ -12,14 +12,32 @@ from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import concat_columns, default_text, default_timestamp
 from tablewright.operators.joins import LEFT, Edge, join_chain
 from tablewright.operators.rows import filter_date_range, latest_per_key
-from tablewright.operators.schema import prefix_columns, prune_to_target
+from tablewright.operators.schema import prefix_columns, prune_to_target, schema_of
 from tablewright.operators.sequence import fill_sequence, number_rows
-from tablewright.plans.mapping import build_target, migrate_by_mapping, target_schema
+from tablewright.plans.mapping import build_target, migrate_by_mapping
 from tablewright.plans.rules import read_rules, tables_of
 from tablewright.queries.tables import table, target_database, work
 from tablewright.sources.catalog import parquet_folder_reader
 from tablewright.sources.sinks import append_to_table, ensure_table, write_parquet
 
+# The existing clinical target tables: column names, order and types.
+PTNT_CLNCL_TARGET = schema_of([
+    ("ptnt_clncl_sk", "bigint"), ("ptnt_clncl_id", "bigint"), ("ptnt_id", "bigint"), ("org_id", "decimal(38,0)"),
+    ("fac_name", "string"), ("state_cd", "string"), ("msr_desc", "string"), ("rptg_prd_id", "bigint"),
+    ("rslt_txt", "string"), ("src_key", "string"), ("sys_creat_time", "timestamp"),
+    ("sys_updt_time", "timestamp"), ("clncl_dt", "timestamp"), ("rslt_num", "double")])
+PTNT_CLNCL_ASWR_TARGET = schema_of([
+    ("aswr_id", "bigint"), ("ptnt_clncl_id", "bigint"), ("ptnt_id", "bigint"), ("qstn_txt", "string"),
+    ("aswr_val", "string"), ("aswr_time", "timestamp"), ("aswr_sk", "bigint")])
+PTNT_CLNCL_DATA_TARGET = schema_of([
+    ("ptnt_clncl_id", "bigint"), ("aswr_id", "bigint"), ("msr_cd", "string"), ("qstn_cd", "string"),
+    ("data_key", "string"), ("load_time", "timestamp")])
+PTNT_CLNCL_TIME_PRD_TARGET = schema_of([
+    ("prd_id", "bigint"), ("mo_yr_txt", "string"), ("yr_num", "decimal(4,0)"), ("qtr_txt", "string"),
+    ("open_flag", "string"), ("prd_start_time", "timestamp"), ("time_prd_sk", "bigint")])
+TARGETS = {"PTNT_CLNCL": PTNT_CLNCL_TARGET, "PTNT_CLNCL_ASWR": PTNT_CLNCL_ASWR_TARGET,
+           "PTNT_CLNCL_DATA": PTNT_CLNCL_DATA_TARGET, "PTNT_CLNCL_TIME_PRD": PTNT_CLNCL_TIME_PRD_TARGET}
+
 RUN_START = datetime(2027, 1, 2)
 CLINICAL_START = 1_000_000
 SEQUENCE_START = 1000
@@ -153,7 +171,9 @@ def clinical_rule_projection(spark: SparkSession, folder: str) -> DataFrame:
              if (r.command == "FROM" or (r.command, *r.args[:1]) in ROW_RULES)
              and r.target_column and all(t == ("SRC", "PATIENT_CLINICAL") for t in tables_of(r))]
     reader = {("SRC", "PATIENT_CLINICAL"): table(spark, folder, "patient_clinical")}
-    return build_target(spark, rules, lambda db, tbl: reader[(db, tbl)], conform=False)
+    rows = build_target(spark, rules, lambda db, tbl: reader[(db, tbl)], conform=False)
+    order = [f.name for f in PTNT_CLNCL_TARGET.fields if f.name in rows.columns]
+    return rows.select(*order, *[c for c in rows.columns if c not in order])
 
 
 def patient_clinical_unique_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,16 +184,20 @@ def patient_clinical_unique_records(spark: SparkSession, folder: str) -> DataFra
 def _mapped(spark: SparkSession, folder: str, target: str, now: datetime | None = None, **options) -> DataFrame:
     return migrate_by_mapping(spark, table(spark, folder, "mapping_rules"), target,
                               table(spark, folder, "table_aliases"), parquet_folder_reader(spark, folder),
-                              table(spark, folder, "code_values"), env="prod", now=now, **options)
+                              table(spark, folder, "code_values"), env="prod", now=now, schema=TARGETS[target],
+                              **options)
 
 
 def _load_mapped(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Build a mapped target, append it to its table and return the rows this run added."""
-    rules = read_rules(table(spark, folder, "mapping_rules"), target)
+    """Build a mapped target, append it to its table and return the rows this run added.
+
+    The rows are checkpointed once, so the append and the returned frame
+    share one computation (and one set of minted keys).
+    """
     rows = _mapped(spark, folder, target).checkpoint(eager=True)
     tgt = target_database(spark, folder)
     name = f"`{tgt}`.`{target.lower()}`"
-    ensure_table(spark, name, target_schema(rules), work(spark, folder, "targets", target.lower()))
+    ensure_table(spark, name, TARGETS[target], work(spark, folder, "targets", target.lower()))
     append_to_table(rows, name)
     return rows
 
