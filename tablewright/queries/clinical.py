@@ -302,3 +302,48 @@ SELECT ptnt_clncl_id, ptnt_id, fac_id AS org_id, coalesce(rslt_val, 'NONE') AS r
        creat_ts AS sys_creat_time, coalesce(creat_ts, updt_ts) AS sys_updt_time, clncl_dt, rslt_num
 FROM patient_clinical
 """
+
+# The mapped targets without their minted keys and run times, which are
+# checked by their properties instead.
+MIGRATE_PATIENT_CLINICAL_SQL = """
+WITH codes AS (
+  SELECT code_val, arg_min(code_desc, seq_num) AS code_desc
+  FROM code_values WHERE code_tbl_name = 'CLINICAL_MEASURE' AND code_val IS NOT NULL GROUP BY code_val)
+SELECT c.ptnt_clncl_id, c.ptnt_id, c.fac_id AS org_id, f.fac_name, f.state_cd,
+       CASE WHEN k.code_val IS NULL THEN 'UNK' ELSE k.code_desc END AS msr_desc, p.prd_id AS rptg_prd_id,
+       coalesce(c.rslt_val, 'NONE') AS rslt_txt, c.src_sys_cd || CAST(c.ptnt_clncl_id AS VARCHAR) AS src_key,
+       c.creat_ts AS sys_creat_time, coalesce(c.creat_ts, c.updt_ts) AS sys_updt_time, c.clncl_dt, c.rslt_num
+FROM patient_clinical c
+LEFT JOIN facility f ON c.fac_id = f.fac_id
+LEFT JOIN codes k ON c.clncl_msr_cd = k.code_val
+LEFT JOIN clinical_period p ON c.rptg_mo = p.mo_yr_cd
+"""
+
+MIGRATE_CLINICAL_ANSWERS_SQL = """
+WITH codes AS (
+  SELECT code_val, arg_min(code_desc, seq_num) AS code_desc
+  FROM code_values WHERE code_tbl_name = 'QUESTION' AND code_val IS NOT NULL GROUP BY code_val)
+SELECT a.aswr_id, a.ptnt_clncl_id, c.ptnt_id,
+       CASE WHEN k.code_val IS NULL THEN 'UNK' ELSE k.code_desc END AS qstn_txt,
+       coalesce(a.aswr_txt, CAST(a.aswr_num AS VARCHAR)) AS aswr_val, a.aswr_id AS aswr_sk
+FROM clinical_answer a
+LEFT JOIN patient_clinical c ON a.ptnt_clncl_id = c.ptnt_clncl_id
+LEFT JOIN codes k ON a.qstn_cd = k.code_val
+"""
+
+MIGRATE_CLINICAL_DATA_SQL = """
+SELECT coalesce(a.ptnt_clncl_id, c.ptnt_clncl_id) AS ptnt_clncl_id, a.aswr_id,
+       coalesce(c.clncl_msr_cd, 'UNKNOWN') AS msr_cd, a.qstn_cd,
+       CAST(c.ptnt_clncl_id AS VARCHAR) || a.qstn_cd AS data_key
+FROM patient_clinical c FULL OUTER JOIN clinical_answer a ON c.ptnt_clncl_id = a.ptnt_clncl_id
+"""
+
+MIGRATE_CLINICAL_TIME_PERIODS_SQL = """
+SELECT prd_id, mo_yr_txt, CAST(yr_num AS DECIMAL(4,0)) AS yr_num, qtr_cd || CAST(yr_num AS VARCHAR) AS qtr_txt,
+       coalesce(subm_open_flag, 'N') AS open_flag, prd_start_ts AS prd_start_time
+FROM clinical_period
+"""
+
+PATIENT_KEY_FILL_KEPT_SQL = """
+SELECT ptnt_clncl_id, ptnt_id, ptnt_id AS ptnt_key FROM patient_clinical WHERE ptnt_id IS NOT NULL
+"""
