@@ -62,16 +62,18 @@ def translate(df: DataFrame, column: str, codes: DataFrame, output: str,
     ``codes`` holds one code table (``code``, ``value``, ``order`` columns).
     Codes are compared with the column's type: for a non-text column each
     code is cast to that type, and codes that do not convert match nothing.
+    A short table is read to the driver in one pass (at most
+    ``inline_limit + 1`` rows) and inlined; a longer one is joined.
     """
-    entries = first_entries(codes, code, value, order)
     column_type = df.schema[column].dataType
-    if not isinstance(column_type, T.StringType):
-        entries = entries.withColumn("_code", F.col("_code").try_cast(column_type)).filter(
-            F.col("_code").isNotNull())
-    size = entries.limit(inline_limit + 1).count()
-    if size <= inline_limit:
-        pairs = [(r["_code"], r["_desc"]) for r in entries.collect()]
+    raw = codes.select(F.col(code).try_cast(column_type).alias("_code"), F.col(value).alias("_desc"),
+                       F.col(order).alias("_order"))
+    rows = raw.limit(inline_limit + 1).collect()
+    if len(rows) <= inline_limit:
+        first = sorted((r for r in rows if r["_code"] is not None), key=lambda r: (r["_order"] is None, r["_order"]))
+        pairs = [(r["_code"], r["_desc"]) for r in first]
         return df.withColumn(output, inline_translation(F.col(f"`{column}`"), pairs, unknown))
+    entries = first_entries(raw, "_code", "_desc", "_order").filter(F.col("_code").isNotNull())
     keyed = entries.withColumn("_hit", F.lit(True))
     joined = df.join(keyed, F.col(f"`{column}`") == F.col("_code"), "left")
     return (joined.withColumn(output, F.when(F.col("_hit"), F.col("_desc")).otherwise(F.lit(unknown)))

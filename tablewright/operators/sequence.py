@@ -41,12 +41,14 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def number_rows(df: DataFrame, start: int = 0, column: str = "row_id",
                 order_by: Sequence[Column] | None = None,
-                partition_by: Sequence[str] | None = None) -> DataFrame:
+                partition_by: Sequence[str] | None = None, stored: bool = False) -> DataFrame:
     """Add ``column`` numbering the rows ``start+1 ... start+N`` without gaps.
 
     With ``partition_by`` numbering restarts in each group. With
     ``order_by`` numbers follow that order (ties in any order); without it,
     which row gets which number is left open, and no sort is done.
+    ``stored`` says that ``df`` already reads checkpointed data through
+    deterministic steps, so its row ids are stable without another checkpoint.
     """
     groups = list(partition_by or [])
     ordered = df
@@ -55,7 +57,10 @@ def number_rows(df: DataFrame, start: int = 0, column: str = "row_id",
     elif groups:
         # Rows of a group must sit together within each partition; no shuffle needed.
         ordered = df.sortWithinPartitions(*groups)
-    frozen = _freeze(ordered)
+    if stored and not order_by and not groups:
+        frozen = ordered.withColumn("_rid", F.monotonically_increasing_id())
+    else:
+        frozen = _freeze(ordered)
     part = F.shiftright(F.col("_rid"), _POSITION_BITS)
     pos = F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))
     tagged = frozen.withColumn("_part", part).withColumn("_pos", pos)
@@ -80,5 +85,5 @@ def fill_sequence(df: DataFrame, id_columns: Sequence[str], start: int, column:
     existing = F.coalesce(*[F.col(f"`{c}`") for c in id_columns]) if id_columns else F.lit(None)
     frozen = df.withColumn("_existing", existing.cast(T.LongType())).checkpoint(eager=True)
     kept = frozen.filter(F.col("_existing").isNotNull()).withColumn(column, F.col("_existing"))
-    minted = number_rows(frozen.filter(F.col("_existing").isNull()), start, column)
+    minted = number_rows(frozen.filter(F.col("_existing").isNull()), start, column, stored=True)
     return kept.unionByName(minted).drop("_existing")

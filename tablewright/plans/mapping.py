@@ -39,6 +39,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,18 @@ from tablewright.functions.columns import (CODED, concat_columns, default_text,
 from tablewright.operators.joins import FULL, LEFT, Edge, join_chain
 from tablewright.operators.schema import conform_to_schema, find_column, prefix_columns, type_of
 from tablewright.operators.sequence import fill_sequence
-from tablewright.plans.rules import (MappingError, Rule, code_table_names, find_errors, is_column_ref,
-                                     known_aliases, read_rules)
+from tablewright.plans.rules import MappingError, Rule, code_table_names, find_errors, is_column_ref, read_rules
 from tablewright.sources.catalog import TableReader, alias_map, read_by_alias
 
 SEP = "__"
 
 
+def run_start(spark: SparkSession) -> datetime:
+    """The current wall-clock time in the session's time zone, to stamp one run."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    return datetime.now(ZoneInfo(zone)).replace(tzinfo=None)
+
+
 @dataclass
 class RuleResult:
     """What a user-written rule contributes: a column, join edges, or both.
@@ -316,14 +322,16 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
     rules = read_rules(mapping, target_table)
     if not rules:
         raise ValueError(f"mapping document has no rules for target {target_table}")
-    known = known_aliases(aliases, env)
+    resolved = alias_map(aliases, env)
     code_names = code_table_names(codes) if codes is not None else set()
-    errors = find_errors(rules, known, code_names, (commands or {}).keys(), (functions or {}).keys())
+    errors = find_errors(rules, set(resolved), code_names, (commands or {}).keys(), (functions or {}).keys())
     if errors and on_error == "raise":
         raise MappingError(errors)
     bad = {id(r) for r, _ in errors}
     good = [r for r in rules if id(r) not in bad]
-    resolved = alias_map(aliases, env)
+    if now is None and not streaming:
+        # One start time for the whole run, so recomputing the rows gives the same values.
+        now = run_start(spark)
     rows = build_target(spark, good, lambda db, table: read_by_alias(reader, resolved, db, table), codes,
                         precedence, now, functions, commands, strict, streaming=streaming)
     if schema is not None:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.sources.catalog import resolve_aliases
+from tablewright.sources.catalog import alias_map, resolve_aliases
 
 # Commands and the fewest arguments each takes.
 MIN_ARGUMENTS = {"FROM": 1, "JOIN": 2, "LEFTJOIN": 2, "LOOKUP": 4, "LOOKUPREF": 2, "DATE": 3, "CUSTOM": 1}
@@ -131,6 +131,7 @@ def known_aliases(aliases: DataFrame, env: str) -> set[tuple[str, str]]:
 
 
 def code_table_names(codes: DataFrame, name_column: str = "code_tbl_name") -> set[str]:
+    """Names of the code tables in a combined code-values table (one row per name reaches the driver)."""
     return {r[0] for r in codes.select(name_column).distinct().collect() if r[0] is not None}
 
 
@@ -148,7 +149,7 @@ def find_errors(rules: Iterable[Rule], known_tables: set[tuple[str, str]], code_
 def rule_errors(spark: SparkSession, mapping: DataFrame, aliases: DataFrame, codes: DataFrame,
                 env: str = "prod") -> DataFrame:
     """One row per bad rule of any target, with the first reason; read before any data."""
-    errors = find_errors(read_rules(mapping), known_aliases(aliases, env), code_table_names(codes))
+    errors = find_errors(read_rules(mapping), set(alias_map(aliases, env)), code_table_names(codes))
     rows = [(r.target_table, r.target_column, r.merge_rule, reason) for r, reason in errors]
     return spark.createDataFrame(rows, ERROR_SCHEMA)
 

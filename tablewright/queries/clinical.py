@@ -191,10 +191,10 @@ def _mapped(spark: SparkSession, folder: str, target: str, now: datetime | None
 def _load_mapped(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Build a mapped target, append it to its table and return the rows this run added.
 
-    The rows are checkpointed once, so the append and the returned frame
-    share one computation (and one set of minted keys).
+    The run's start time is fixed and minted keys come from stored data, so
+    the returned frame recomputes to exactly the rows that were appended.
     """
-    rows = _mapped(spark, folder, target).checkpoint(eager=True)
+    rows = _mapped(spark, folder, target)
     tgt = target_database(spark, folder)
     name = f"`{tgt}`.`{target.lower()}`"
     ensure_table(spark, name, TARGETS[target], work(spark, folder, "targets", target.lower()))

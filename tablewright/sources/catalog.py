@@ -24,19 +24,13 @@ def register_parquet_tables(spark: SparkSession, folder: str, database: str,
                             tables: Iterable[str], database_location: str) -> None:
     """Expose ``<folder>/<table>.parquet`` as external tables ``database.table``.
 
-    The tables stay where they are; only catalog entries are created. An entry
-    that already points elsewhere is replaced.
+    The tables stay where they are; only catalog entries are created. Use one
+    database per folder: an existing entry is kept as it is.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{database_location}'")
     for table in tables:
         location = f"{folder.rstrip('/')}/{table}.parquet"
-        name = f"`{database}`.`{table}`"
-        if spark.catalog.tableExists(f"{database}.{table}"):
-            current = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter(F.col("col_name") == "Location")
-            if current.count() and current.first()["data_type"].rstrip("/").endswith(location.rstrip("/")):
-                continue
-            spark.sql(f"DROP TABLE {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet LOCATION '{location}'")
 
 
 def parquet_folder_reader(spark: SparkSession, folder: str) -> TableReader:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.columns import in_range
 from tablewright.operators.schema import conform_to_schema
 
 
@@ -48,6 +49,16 @@ def month_key(ts: F.Column) -> F.Column:
     return F.date_format(ts, "yyyy-MM")
 
 
+def months_between(start: datetime, end: datetime) -> list[str]:
+    """The ``yyyy-MM`` months that ``start <= t < end`` touches."""
+    last = end - timedelta(microseconds=1)
+    months, year, month = [], start.year, start.month
+    while (year, month) <= (last.year, last.month):
+        months.append(f"{year:04d}-{month:02d}")
+        year, month = (year + 1, 1) if month == 12 else (year, month + 1)
+    return months
+
+
 def replace_window(spark: SparkSession, name: str, rows: DataFrame, time_column: str,
                    start: datetime, end: datetime, month_column: str) -> None:
     """Replace what a month-partitioned table holds for ``start <= time < end``.
@@ -59,13 +70,9 @@ def replace_window(spark: SparkSession, name: str, rows: DataFrame, time_column:
     before the overwrite, so the write never reads the files it replaces.
     """
     target = spark.table(name)
-    in_window = (F.col(time_column) >= F.lit(start)) & (F.col(time_column) < F.lit(end))
-    months = [r[0] for r in spark.range(1).select(
-        F.explode(F.sequence(F.trunc(F.lit(start), "month"),
-                             F.trunc(F.lit(end) - F.expr("INTERVAL 1 MICROSECOND"), "month"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("m"))
-        .select(F.date_format("m", "yyyy-MM")).collect()]
-    kept = target.filter(F.col(month_column).isin(months) & ~F.coalesce(in_window, F.lit(False)))
+    in_window = in_range(F.col(time_column), start, end)
+    months = months_between(start, end)
+    kept = target.filter(F.col(month_column).isin(months) & ~in_window)
     fresh = conform_to_schema(rows.filter(in_window).withColumn(month_column, month_key(F.col(time_column))),
                               target.schema)
     replacement = kept.unionByName(fresh).checkpoint(eager=True)

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.plans.attestation import AUDIT_TARGET, build_audit
 from tablewright.plans.league import load_standings_csv, load_standings_csv_text
@@ -96,7 +97,7 @@ def test_window_reload_touches_only_the_window(spark, tmp_path):
         [(Decimal(1), d(2024, 1, 5), "INSERT"), (Decimal(2), d(2024, 1, 31, 23), "UPDATE"),
          (Decimal(3), d(2023, 12, 31, 23), "UPDATE"), (Decimal(4), d(2024, 2, 1), "DELETE")],
         "audt_id decimal(38,0), audt_ts timestamp_ntz, audt_oprtn_name string")
-    schema = AUDIT_TARGET.add("audt_mo", "string")
+    schema = T.StructType(AUDIT_TARGET.fields + [T.StructField("audt_mo", T.StringType())])
     ensure_table(spark, "audit_by_month", schema, str(tmp_path / "a"), partition_by=["audt_mo"])
     stale = build_audit(audit).withColumn("audt_oprtn_txt", F.lit("STALE"))
     conform_to_schema(stale.withColumn("audt_mo", month_key(F.col("audt_time"))), schema).write.insertInto(
