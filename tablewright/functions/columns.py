@@ -81,7 +81,16 @@ def wall_clock(value, data_type: T.DataType = T.TimestampType()) -> Column:
     return F.lit(text).cast(data_type)
 
 
+def range_condition(column: Column, start, end, data_type: T.DataType = T.TimestampType()) -> Column:
+    """``start <= column < end`` as a filter condition (null for a null value).
+
+    The bounds are literals of ``data_type``, which should be the column's
+    own type: the comparison then needs no cast of the column, and Spark
+    pushes it into the Parquet scan to skip row groups.
+    """
+    return (column >= wall_clock(start, data_type)) & (column < wall_clock(end, data_type))
+
+
 def in_range(column: Column, start, end, data_type: T.DataType = T.TimestampType()) -> Column:
-    """``start <= column < end``; a null value is never in range."""
-    return F.coalesce((column >= wall_clock(start, data_type)) & (column < wall_clock(end, data_type)),
-                      F.lit(False))
+    """``start <= column < end`` as a value; a null value is never in range."""
+    return F.coalesce(range_condition(column, start, end, data_type), F.lit(False))

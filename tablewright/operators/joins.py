@@ -21,6 +21,11 @@ LEFT = "left"
 FULL = "full"
 
 
+def _random_salt(buckets: int) -> Column:
+    """A salt in ``[0, buckets)``; random, which is allowed in streams too."""
+    return F.floor(F.rand() * buckets).cast("int")
+
+
 def hot_keys(df: DataFrame, key: Column, share: float) -> list:
     """Key values that hold more than ``share`` of the rows.
 
@@ -50,8 +55,7 @@ def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, righ
     hot_values = F.array(*[F.lit(v) for v in hot])
     is_hot_left = F.array_contains(hot_values, left_key)
     salted_left = left.withColumn(
-        "_salt", F.when(F.coalesce(is_hot_left, F.lit(False)),
-                        F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)))
+        "_salt", F.when(F.coalesce(is_hot_left, F.lit(False)), _random_salt(salts)).otherwise(F.lit(0)))
     is_hot_right = F.coalesce(F.array_contains(hot_values, F.col(right_key)), F.lit(False))
     salted_right = right.withColumn(
         "_rsalt", F.explode(F.when(is_hot_right, F.sequence(F.lit(0), F.lit(salts - 1)))
@@ -61,6 +65,29 @@ def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, righ
     return joined.drop("_salt", "_rsalt")
 
 
+NULL_SPREAD = 64
+
+
+def equi_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, how: str,
+              spread: int = NULL_SPREAD) -> DataFrame:
+    """``left.join(right, left_key == right_key, how)`` with null keys spread over tasks.
+
+    A shuffled join sends every row with a null key to the same task, since
+    they all hash alike, and a table with many null keys would load one task
+    with all of them (adaptive execution cannot split either side of a full
+    outer join). Null keys never match, so each side gives them a salt in
+    ``[0, spread)`` and other keys salt 0; the salt joins the keys. The
+    result equals the plain join whatever salts are drawn.
+    """
+    def salted(df: DataFrame, key: Column, name: str) -> DataFrame:
+        salt = F.when(key.isNull(), _random_salt(spread)).otherwise(F.lit(0))
+        return df.withColumn(name, salt)
+
+    a = salted(left, left_key, "_lsalt")
+    b = salted(right, right_key, "_rsalt")
+    return a.join(b, (left_key == right_key) & (F.col("_lsalt") == F.col("_rsalt")), how).drop("_lsalt", "_rsalt")
+
+
 def join_actor(df: DataFrame, users: DataFrame, creator: str = "creat_by_name", updater: str = "updt_by_name",
                user_key: str = "user_name", names: Mapping[str, str] | None = None,
                hot: Sequence | None = None) -> DataFrame:
@@ -174,6 +201,9 @@ def join_chain(frames: Mapping[str, DataFrame], edges: Sequence[Edge],
     df = frames[first]
     for edge, backwards in steps:
         new = edge.left if backwards else edge.right
-        cond = F.col(columns[(edge.left, edge.left_column)]) == F.col(columns[(edge.right, edge.right_column)])
-        df = df.join(frames[new], cond, edge.how)
+        joined_key = F.col(columns[(edge.right, edge.right_column)] if backwards
+                           else columns[(edge.left, edge.left_column)])
+        new_key = F.col(columns[(edge.left, edge.left_column)] if backwards
+                        else columns[(edge.right, edge.right_column)])
+        df = equi_join(df, frames[new], joined_key, new_key, edge.how)
     return df

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.columns import in_range
+from tablewright.functions.columns import range_condition
 
 
 def filter_new(df: DataFrame, creator: str = "creat_by_name", updater: str = "updt_by_name") -> DataFrame:
@@ -21,8 +21,11 @@ def filter_updated(df: DataFrame, updater: str = "updt_by_name") -> DataFrame:
 
 
 def filter_date_range(df: DataFrame, column: str, start, end) -> DataFrame:
-    """Rows with ``start <= column < end``; a null value is never in range."""
-    return df.filter(in_range(F.col(column), start, end))
+    """Rows with ``start <= column < end``; a null value is never in range.
+
+    The bounds take the column's own type, so the filter reaches the scan.
+    """
+    return df.filter(range_condition(F.col(column), start, end, df.schema[column].dataType))
 
 
 def union_by_name(*frames: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import join_actor
+from tablewright.operators.joins import hot_keys, join_actor
 from tablewright.operators.rows import filter_new, filter_updated, union_by_name
 from tablewright.operators.schema import map_fields, schema_of
 from tablewright.sources.ledger import FILE_COLUMN, RunLedger
@@ -90,13 +90,27 @@ USER_FIELDS = ["USER_NAME", "FIRST_NAME", "LAST_NAME"]
 ATTESTER_NAMES = {"first_name": "atstr_1st_name", "last_name": "atstr_last_name"}
 
 
+# Actors acting on more than this share of rows get their rows spread over many tasks.
+HOT_ACTOR_SHARE = 0.01
+
+
+def last_actor() -> F.Column:
+    return F.coalesce(F.col("updt_by_name"), F.col("creat_by_name"))
+
+
+def hot_actors(attestations: DataFrame, share: float = HOT_ACTOR_SHARE) -> list[str]:
+    """Actors behind more than ``share`` of the rows (at most ``1 / share`` of them)."""
+    return hot_keys(attestations, last_actor(), share)
+
+
 def with_actor_names(attestations: DataFrame, users: DataFrame, hot_actors: Sequence[str] | None = None,
                      names: dict[str, str] | None = None) -> DataFrame:
     """Attestation rows with a creator or updater, with the last actor's names.
 
     Rows with neither are dropped. One join on ``coalesce(updater, creator)``
     gives the same rows as joining new rows on the creator and updated rows
-    on the updater and appending the two, with half the scans.
+    on the updater and appending the two, with half the scans. Rows of
+    ``hot_actors`` are salted over many tasks.
     """
     acted = attestations.filter(F.col("creat_by_name").isNotNull() | F.col("updt_by_name").isNotNull())
     return join_actor(acted, users, names=names or ATTESTER_NAMES, hot=hot_actors)

@@ -47,7 +47,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import (CODED, concat_columns, default_text, default_timestamp,
-                                           first_non_null, in_range)
+                                           first_non_null, range_condition)
 from tablewright.operators.joins import FULL, LEFT, Edge, join_chain
 from tablewright.operators.schema import conform_to_schema, find_column, prefix_columns, type_of
 from tablewright.operators.sequence import fill_sequence
@@ -246,7 +246,7 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             df = code_tables.translate(df, column_name(args[0]), code_tables.code_table(codes, args[1]), out)
             expr = F.col(out)
         elif command == "DATE":
-            df = df.filter(in_range(col(args[0]), args[1], args[2], df.schema[column_name(args[0])].dataType))
+            df = df.filter(range_condition(col(args[0]), args[1], args[2], df.schema[column_name(args[0])].dataType))
             continue
         elif command == "CUSTOM":
             function, fargs = args[0], args[1:]

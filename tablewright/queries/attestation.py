@@ -14,13 +14,13 @@ from pyspark.sql import types as T
 
 from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import CODED, LISTED, first_non_null
-from tablewright.operators.joins import join_actor
+from tablewright.operators.joins import hot_keys, join_actor
 from tablewright.operators.rows import filter_new, filter_updated, latest_per_key, union_by_name
 from tablewright.operators.schema import (cast_to_target, conform_to_schema, map_fields, rename_drop,
                                           schema_of, select_fields)
 from tablewright.plans.attestation import (ATTESTATION_FIELD_MAPPING, ATTESTATION_TARGET, AUDIT_TARGET,
-                                           HISTORY_TARGET, USER_FIELDS, build_attestations, build_audit,
-                                           build_history, migrate)
+                                           HISTORY_TARGET, HOT_ACTOR_SHARE, USER_FIELDS, build_attestations,
+                                           build_audit, build_history, hot_actors, migrate)
 from tablewright.queries.tables import source_database, table, target_database, work
 from tablewright.sources.sinks import ensure_table, month_key, replace_window
 
@@ -74,7 +74,7 @@ def attestation_facility_report(spark: SparkSession, folder: str) -> DataFrame:
     rows = table(spark, folder, "attestation")
     facility = table(spark, folder, "facility").select(F.col("fac_id").alias("_fac"), "fac_name", "state_cd")
     with_facility = rows.join(facility, rows["fac_id"] == facility["_fac"], "left")
-    named = join_actor(with_facility, table(spark, folder, "portal_users"))
+    named = join_actor(with_facility, table(spark, folder, "portal_users"), hot=hot_actors(rows))
     return named.select("fac_atsttn_id", "fac_id", "fac_name", "state_cd", "yr_cd", "atsttn_cd",
                         "first_name", "last_name")
 
@@ -98,8 +98,9 @@ def attestation_activity_log(spark: SparkSession, folder: str) -> DataFrame:
 def audit_actor_names(spark: SparkSession, folder: str) -> DataFrame:
     """Each audit row with the names of the user behind it (exact match)."""
     audit = table(spark, folder, "attestation_audit").select("audt_id", "audt_user_name")
+    hot = hot_keys(audit, F.col("audt_user_name"), HOT_ACTOR_SHARE)
     named = join_actor(audit, table(spark, folder, "portal_users"), creator="audt_user_name",
-                       updater="audt_user_name")
+                       updater="audt_user_name", hot=hot)
     return named.select("audt_id", "audt_user_name", "first_name", "last_name")
 
 
@@ -157,7 +158,7 @@ def migrate_attestations(spark: SparkSession, folder: str) -> DataFrame:
     target's content.
     """
     def build(rows, users):
-        return build_attestations(rows, select_fields(users, USER_FIELDS))
+        return build_attestations(rows, select_fields(users, USER_FIELDS), hot_actors(rows))
     return _migration(spark, folder, "attestation", "mdcr_fac_atsttn", ATTESTATION_TARGET, build,
                       {"users": "portal_users"})
 
@@ -177,7 +178,7 @@ def attestation_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per attestation id in target form, replacing the whole table each run."""
     latest = latest_per_key(table(spark, folder, "attestation"), ["fac_atsttn_id"], ATTESTATION_ORDER)
     users = select_fields(table(spark, folder, "portal_users"), USER_FIELDS)
-    rows = build_attestations(latest, users)
+    rows = build_attestations(latest, users, hot_actors(latest))
     path = work(spark, folder, "current", "mdcr_fac_atsttn")
     conform_to_schema(rows, ATTESTATION_TARGET).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import concat_columns, default_text, default_timestamp
-from tablewright.operators.joins import LEFT, Edge, join_chain
+from tablewright.operators.joins import FULL, LEFT, Edge, equi_join, join_chain
 from tablewright.operators.rows import filter_date_range, latest_per_key
 from tablewright.operators.schema import prefix_columns, prune_to_target, schema_of
 from tablewright.operators.sequence import fill_sequence, number_rows
@@ -114,7 +114,7 @@ def clinical_answer_full_outer(spark: SparkSession, folder: str) -> DataFrame:
         F.col("ptnt_clncl_id").alias("clncl_ptnt_clncl_id"), "clncl_msr_cd")
     answers = table(spark, folder, "clinical_answer").select(
         F.col("ptnt_clncl_id").alias("aswr_ptnt_clncl_id"), "aswr_id", "qstn_cd")
-    joined = clinical.join(answers, clinical["clncl_ptnt_clncl_id"] == answers["aswr_ptnt_clncl_id"], "full")
+    joined = equi_join(clinical, answers, F.col("clncl_ptnt_clncl_id"), F.col("aswr_ptnt_clncl_id"), FULL)
     return joined.select("clncl_ptnt_clncl_id", "clncl_msr_cd", "aswr_ptnt_clncl_id", "aswr_id", "qstn_cd")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablewright.functions.columns import in_range
+from tablewright.functions.columns import in_range, range_condition
 from tablewright.operators.schema import conform_to_schema
 
 
@@ -70,11 +70,11 @@ def replace_window(spark: SparkSession, name: str, rows: DataFrame, time_column:
     before the overwrite, so the write never reads the files it replaces.
     """
     target = spark.table(name)
-    in_window = in_range(F.col(time_column), start, end)
+    in_window = in_range(F.col(time_column), start, end, target.schema[time_column].dataType)
     months = months_between(start, end)
     kept = target.filter(F.col(month_column).isin(months) & ~in_window)
-    fresh = conform_to_schema(rows.filter(in_window).withColumn(month_column, month_key(F.col(time_column))),
-                              target.schema)
+    window_rows = rows.filter(range_condition(F.col(time_column), start, end, rows.schema[time_column].dataType))
+    fresh = conform_to_schema(window_rows.withColumn(month_column, month_key(F.col(time_column))), target.schema)
     replacement = kept.unionByName(fresh).checkpoint(eager=True)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,15 @@ def test_salted_join_equals_plain_join(spark):
     salted = left_join_hot_keys(big, people, F.col("who"), "name", hot, salts=8)
     plain = big.join(people, big["who"] == people["name"], "left")
     assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+def test_null_keys_spread_without_changing_the_join(spark):
+    from tablewright.operators.joins import equi_join
+    left = spark.range(0, 3000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id") % 40).alias("lk"), F.col("id").alias("a"))
+    right = spark.range(0, 60).select(F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id")).alias("rk"),
+                                      F.col("id").alias("b"))
+    for how in ("full", "left"):
+        spread = equi_join(left, right, F.col("lk"), F.col("rk"), how, spread=16)
+        plain = left.join(right, left["lk"] == right["rk"], how)
+        assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
