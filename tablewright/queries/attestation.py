@@ -335,3 +335,38 @@ USER_NAME_COLUMNS_RENAME_SQL = """
 SELECT first_name AS atstr_1st_name, last_name AS atstr_last_name, email_addr, user_stts_cd, last_login_ts
 FROM portal_users
 """
+
+
+def attestation_actor_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Changes per actor and month across attestations, audit and history, with each actor's share.
+
+    An attestation row counts for its last actor at its last change time;
+    audit and history rows for their own user and time. The counts are an
+    aggregate combined map-side, so a service account behind a third of the
+    rows adds no skew; the month totals are joined back from a table with one
+    row per month.
+    """
+    att = table(spark, folder, "attestation").select(
+        F.coalesce("updt_by_name", "creat_by_name").alias("actor"), F.coalesce("updt_ts", "creat_ts").alias("ts"))
+    audit = table(spark, folder, "attestation_audit").select(F.col("audt_user_name").alias("actor"),
+                                                              F.col("audt_ts").alias("ts"))
+    history = table(spark, folder, "attestation_history").select(F.col("hstry_user_name").alias("actor"),
+                                                                  F.col("hstry_ts").alias("ts"))
+    changes = union_by_name(att, audit, history).select(F.date_format("ts", "yyyy-MM").alias("month"), "actor")
+    counts = changes.groupBy("month", "actor").agg(F.count(F.lit(1)).alias("changes"))
+    totals = counts.groupBy(F.col("month").alias("_month")).agg(F.sum("changes").alias("_total"))
+    joined = counts.join(totals, counts["month"].eqNullSafe(totals["_month"]), "inner")
+    return joined.select("month", "actor", "changes",
+                         (F.col("changes") / F.col("_total")).cast("double").alias("share"))
+
+
+ATTESTATION_ACTOR_SHARE_SQL = """
+WITH changes AS (
+  SELECT strftime(coalesce(updt_ts, creat_ts), '%Y-%m') AS month, coalesce(updt_by_name, creat_by_name) AS actor
+  FROM attestation
+  UNION ALL SELECT strftime(audt_ts, '%Y-%m'), audt_user_name FROM attestation_audit
+  UNION ALL SELECT strftime(hstry_ts, '%Y-%m'), hstry_user_name FROM attestation_history),
+counts AS (SELECT month, actor, count(*) AS changes FROM changes GROUP BY month, actor)
+SELECT month, actor, changes, CAST(changes AS DOUBLE) / sum(changes) OVER (PARTITION BY month) AS share
+FROM counts
+"""

@@ -347,3 +347,28 @@ FROM clinical_period
 PATIENT_KEY_FILL_KEPT_SQL = """
 SELECT ptnt_clncl_id, ptnt_id, ptnt_id AS ptnt_key FROM patient_clinical WHERE ptnt_id IS NOT NULL
 """
+
+
+def clinical_orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per question code, answers whose record id names no clinical record, and answers with no id.
+
+    Answers that would load with empty clinical values. The lookup is a
+    left-anti join on the record id (records reduced to their distinct ids
+    first), then a count per question code combined map-side.
+    """
+    answers = table(spark, folder, "clinical_answer").select("qstn_cd", "ptnt_clncl_id")
+    records = table(spark, folder, "patient_clinical").select("ptnt_clncl_id").dropDuplicates()
+    unmatched = answers.join(records, "ptnt_clncl_id", "left_anti")
+    return (unmatched.groupBy("qstn_cd")
+            .agg(F.count("ptnt_clncl_id").alias("orphan_answers"),
+                 F.count(F.when(F.col("ptnt_clncl_id").isNull(), 1)).alias("null_id_answers")))
+
+
+CLINICAL_ORPHAN_ANSWERS_SQL = """
+SELECT a.qstn_cd, count(a.ptnt_clncl_id) AS orphan_answers,
+       count(CASE WHEN a.ptnt_clncl_id IS NULL THEN 1 END) AS null_id_answers
+FROM clinical_answer a
+WHERE a.ptnt_clncl_id IS NULL OR a.ptnt_clncl_id NOT IN (SELECT ptnt_clncl_id FROM patient_clinical
+                                                         WHERE ptnt_clncl_id IS NOT NULL)
+GROUP BY a.qstn_cd
+"""

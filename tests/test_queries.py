@@ -54,6 +54,8 @@ PAIRS = [
     (league.league_top_win_rate_rounded, league.LEAGUE_TOP_WIN_RATE_ROUNDED_SQL),
     (league.league_points_table, league.LEAGUE_POINTS_TABLE_SQL),
     (league.league_top_scorers, league.LEAGUE_TOP_SCORERS_SQL),
+    (attestation.attestation_actor_share, attestation.ATTESTATION_ACTOR_SHARE_SQL),
+    (clinical.clinical_orphan_answers, clinical.CLINICAL_ORPHAN_ANSWERS_SQL),
 ]
 
 
@@ -124,3 +126,12 @@ def test_mapping_checks(spark, folder):
     assert sources[("PTNT_CLNCL_DATA", "PTNT_CLNCL_PRD")] == "patient_clinical"
     assert sources[("PTNT_CLNCL", "FACILITY")] == "facility"
     assert sources[("PTNT_CLNCL_QA", "NO_SUCH_TABLE")] is None
+
+
+def test_mapping_target_coverage(spark, folder):
+    rows = mapping.mapping_target_coverage(spark, folder).collect()
+    bad = {r.target_column for r in rows if not r.applicable}
+    assert bad == {"BAD_CMD", "BAD_ARGS", "BAD_FUNC", "BAD_TABLE", "EMPTY_RULE"}
+    by_column = {(r.target_table, r.target_column): r for r in rows}
+    assert by_column[("PTNT_CLNCL", "FAC_NAME")].source_tables == "SRC.PATIENT_CLINICAL,SRC.FACILITY"
+    assert by_column[("PTNT_CLNCL", "PTNT_CLNCL_SK")].command == "CUSTOM GENERATE_SEQ"
