@@ -179,9 +179,11 @@ def attestation_current_state(spark: SparkSession, folder: str) -> DataFrame:
     latest = latest_per_key(table(spark, folder, "attestation"), ["fac_atsttn_id"], ATTESTATION_ORDER)
     users = select_fields(table(spark, folder, "portal_users"), USER_FIELDS)
     rows = build_attestations(latest, users, hot_actors(latest))
-    path = work(spark, folder, "current", "mdcr_fac_atsttn")
-    conform_to_schema(rows, ATTESTATION_TARGET).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    name = f"`{target_database(spark, folder)}`.`mdcr_fac_atsttn_current`"
+    ensure_table(spark, name, ATTESTATION_TARGET, work(spark, folder, "targets", "mdcr_fac_atsttn_current"))
+    conform_to_schema(rows, ATTESTATION_TARGET).write.insertInto(name, overwrite=True)
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
 
 
 AUDIT_WINDOW = (datetime(2024, 1, 1), datetime(2024, 2, 1))
