@@ -76,14 +76,17 @@ def number_rows(df: DataFrame, start: int = 0, column: str = "row_id",
     return joined.withColumn(column, number).select(*df.columns, column)
 
 
-def fill_sequence(df: DataFrame, id_columns: Sequence[str], start: int, column: str) -> DataFrame:
+def fill_sequence(df: DataFrame, id_columns: Sequence[str], start: int, column: str,
+                  order_by: Sequence[Column] | None = None) -> DataFrame:
     """Keep the first non-null existing id; mint ``start+1 ... start+M`` for the M rows with none.
 
-    Minted values are not checked against kept ones, so ``start`` should be
-    at least the largest existing id when ids must stay unique.
+    Minted values follow ``order_by`` when given, else their assignment is
+    left open. They are not checked against kept ones, so ``start`` should
+    be at least the largest existing id when ids must stay unique.
     """
     existing = F.coalesce(*[F.col(f"`{c}`") for c in id_columns]) if id_columns else F.lit(None)
     frozen = df.withColumn("_existing", existing.cast(T.LongType())).checkpoint(eager=True)
     kept = frozen.filter(F.col("_existing").isNotNull()).withColumn(column, F.col("_existing"))
-    minted = number_rows(frozen.filter(F.col("_existing").isNull()), start, column, stored=True)
+    minted = number_rows(frozen.filter(F.col("_existing").isNull()), start, column, order_by=order_by,
+                         stored=True)
     return kept.unionByName(minted).drop("_existing")

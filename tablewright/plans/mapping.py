@@ -50,6 +50,7 @@ from tablewright.functions.columns import (CODED, concat_columns, default_text,
                                            first_non_null, range_condition)
 from tablewright.operators.joins import FULL, LEFT, Edge, join_chain
 from tablewright.operators.schema import conform_to_schema, find_column, prefix_columns, type_of
+from tablewright.operators.rows import latest_per_key
 from tablewright.operators.sequence import fill_sequence
 from tablewright.plans.rules import MappingError, Rule, code_table_names, find_errors, is_column_ref, read_rules
 from tablewright.sources.catalog import TableReader, alias_map, read_by_alias
@@ -154,7 +155,8 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
                  codes: DataFrame | None = None, precedence: str = CODED, now: datetime | None = None,
                  functions: Mapping[str, Callable[..., Column]] | None = None,
                  commands: Mapping[str, RuleCommand] | None = None, strict: bool = False,
-                 conform: bool = True, streaming: bool = False) -> DataFrame:
+                 conform: bool = True, streaming: bool = False, sequence_order: Sequence[str] | None = None,
+                 unique_key: str | None = None, unique_order: Sequence[str] = ()) -> DataFrame:
     """The rows of one target built from its (already checked) rules.
 
     ``reader`` opens a logical ``(DB, TABLE)``; ``codes`` holds the code
@@ -164,11 +166,18 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
     does not fit, or an error when ``strict``); with ``conform=False`` values
     keep the types the rules give them.
 
+    ``sequence_order`` (logical column names) fixes which rows get which
+    minted numbers; by default that is left open. ``unique_key`` keeps one
+    joined row per value of that logical column, the one with the greatest
+    ``unique_order`` values (nulls oldest); it is off by default.
+
     With ``streaming`` the frames may be streams: rules whose result depends
     on rows of other micro-batches are refused (full outer joins, newly
     minted sequence numbers), and a sequence rule only keeps existing ids,
     failing the batch if a row has none.
     """
+    if streaming and unique_key:
+        raise MappingError([(r, "cannot run batch by batch") for r in rules[:1]])
     if streaming:
         refused = [r for r in rules if r.command == "JOIN" or (
             r.command == "CUSTOM" and r.args[:1] == ("GENERATE_SEQ",) and len(r.args) < 3)]
@@ -278,13 +287,16 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             continue
         outputs.append((name, expr, rule.target_type))
 
+    if unique_key:
+        df = latest_per_key(df, [column_name(unique_key.upper())], [column_name(o.upper()) for o in unique_order])
+    order = [F.col(f"`{column_name(o.upper())}`") for o in sequence_order] if sequence_order else None
     for seq in sequences:
         if streaming:
             kept = F.coalesce(*[F.col(f"`{c}`") for c in seq.ids]).cast(T.LongType())
             df = df.withColumn(seq.column, F.when(kept.isNotNull(), kept).otherwise(
                 F.raise_error(F.lit("a streamed row has no existing id and numbers cannot be minted per batch"))))
         else:
-            df = fill_sequence(df, seq.ids, seq.start, seq.column)
+            df = fill_sequence(df, seq.ids, seq.start, seq.column, order)
 
     def typed(expr: Column, type_name: str | None) -> Column:
         if not type_name or not conform:
@@ -308,7 +320,7 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
                        on_error: str = "raise", precedence: str = CODED, now: datetime | None = None,
                        functions: Mapping[str, Callable[..., Column]] | None = None,
                        commands: Mapping[str, RuleCommand] | None = None, strict: bool = False,
-                       streaming: bool = False, schema: T.StructType | None = None):
+                       streaming: bool = False, schema: T.StructType | None = None, **build_options):
     """Build the rows of ``target_table`` from its rules in ``mapping``.
 
     Logical tables resolve through ``aliases`` for ``env`` and are opened with
@@ -317,7 +329,8 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
     all bad rules; with ``"skip"`` bad rules are left out and the result is
     ``(rows, errors)``. With ``schema`` (the existing target's) the rows are
     conformed to it: its names and order, its types, typed nulls for target
-    columns no rule fills.
+    columns no rule fills. Other options (``sequence_order``, ``unique_key``,
+    ``unique_order``, ``conform``) pass to :func:`build_target`.
     """
     rules = read_rules(mapping, target_table)
     if not rules:
@@ -333,7 +346,7 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
         # One start time for the whole run, so recomputing the rows gives the same values.
         now = run_start(spark)
     rows = build_target(spark, good, lambda db, table: read_by_alias(reader, resolved, db, table), codes,
-                        precedence, now, functions, commands, strict, streaming=streaming)
+                        precedence, now, functions, commands, strict, streaming=streaming, **build_options)
     if schema is not None:
         rows = conform_to_schema(rows, schema, strict)
     return (rows, errors) if on_error == "skip" else rows

@@ -22,15 +22,31 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
 
 
-def append_to_table(df: DataFrame, name: str, strict: bool = False) -> None:
-    """Append rows to an existing catalog table, conformed to its schema first.
+def conform_to_table(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
+    """``df`` shaped like the existing catalog table ``name``: its names, order and types.
+
+    The schema comes from the catalog; no data of the table is read.
+    """
+    return conform_to_schema(df, df.sparkSession.table(name).schema, strict=strict)
+
+
+def write_to_table(df: DataFrame, name: str, mode: str = "append", strict: bool = False) -> None:
+    """Write rows into an existing catalog table, conformed to its schema first.
 
-    Columns are matched to the target by name without regard to case, cast
-    to the target's types (null where a value does not fit, or an error when
-    ``strict``), and target columns without a source get typed nulls.
+    ``mode`` is ``append`` (the default; a rerun adds the rows again) or
+    ``overwrite`` (replace the table's content). Columns are matched to the
+    target by name without regard to case, cast to the target's types (null
+    where a value does not fit, or an error when ``strict``), and target
+    columns without a source get typed nulls.
     """
-    target_schema = df.sparkSession.table(name).schema
-    conform_to_schema(df, target_schema, strict=strict).write.insertInto(name)
+    if mode not in ("append", "overwrite"):
+        raise ValueError(f"mode must be append or overwrite, not {mode!r}")
+    conform_to_table(df, name, strict).write.insertInto(name, overwrite=mode == "overwrite")
+
+
+def append_to_table(df: DataFrame, name: str, strict: bool = False) -> None:
+    """Append rows to an existing catalog table, conformed to its schema first."""
+    write_to_table(df, name, "append", strict)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "append",

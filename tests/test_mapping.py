@@ -146,3 +146,33 @@ def test_build_target_without_conforming(spark, world):
     rules = read_rules(_mapping(spark, [("ID", "string", "FROM SRC.ORDERS.ORDER_ID")]), "T")
     out = build_target(spark, rules, lambda db, t: tables[t.lower()], conform=False)
     assert dict(out.dtypes)["id"] == "bigint"
+
+
+def test_sequence_order_and_unique_key(spark, world):
+    tables, codes, aliases = world
+    tables = dict(tables, orders=tables["orders"].union(
+        spark.createDataFrame([(1, 12, 2, 2, "z", None)], tables["orders"].schema)))
+    rules = [("ORDER_ID", "bigint", "FROM SRC.ORDERS.ORDER_ID"), ("STATUS", "string", "FROM SRC.ORDERS.STATUS"),
+             ("SK", "bigint", "CUSTOM GENERATE_SEQ 10")]
+    out = migrate_by_mapping(spark, _mapping(spark, rules), "T", aliases, lambda db, t: tables[t], codes,
+                             sequence_order=["SRC.ORDERS.ORDER_ID"], unique_key="src.orders.order_id",
+                             unique_order=["SRC.ORDERS.PERSON_ID"])
+    rows = sorted((r.order_id, r.status, r.sk) for r in out.collect())
+    assert rows == [(1, "z", 11), (2, "b", 12), (3, None, 13), (4, "c", 14)]
+
+
+def test_write_modes(spark, tmp_path):
+    from tablewright.operators.schema import schema_of
+    from tablewright.sources.sinks import ensure_table, write_to_table
+    ensure_table(spark, "modes_tgt", schema_of([("id", "decimal(19,0)")]), str(tmp_path / "t"))
+    df = spark.createDataFrame([(1,), (2,)], "ID long")
+    write_to_table(df, "modes_tgt")
+    write_to_table(df, "modes_tgt")
+    spark.catalog.refreshTable("modes_tgt")
+    assert spark.table("modes_tgt").count() == 4
+    write_to_table(df, "modes_tgt", mode="overwrite")
+    spark.catalog.refreshTable("modes_tgt")
+    assert spark.table("modes_tgt").count() == 2
+    with pytest.raises(ValueError):
+        write_to_table(df, "modes_tgt", mode="merge")
+    spark.sql("DROP TABLE modes_tgt")
