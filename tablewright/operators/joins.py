@@ -108,13 +108,18 @@ def join_actor(df: DataFrame, users: DataFrame, creator: str = "creat_by_name",
 
 
 def lookup_dimension(df: DataFrame, key: Column, dimension: DataFrame, dim_key: str,
-                     value: str, output: str) -> DataFrame:
-    """Left-join a dimension on ``key == dim_key`` and take one of its columns.
+                     values: Mapping[str, str] | str, output: str | None = None) -> DataFrame:
+    """Left-join a dimension on ``key == dim_key`` and take columns of the matching row.
 
-    A miss gives null. Only the two needed dimension columns are read.
+    ``values`` maps dimension columns to output names (or names one column,
+    output as ``output``). All values come from the same dimension row; a
+    miss gives nulls, and only the needed dimension columns are read. Null
+    keys are spread over tasks (see :func:`equi_join`).
     """
-    side = dimension.select(F.col(dim_key).alias("_dim_key"), F.col(value).alias(output))
-    return df.join(side, key == F.col("_dim_key"), "left").drop("_dim_key")
+    if isinstance(values, str):
+        values = {values: output or values}
+    side = dimension.select(F.col(dim_key).alias("_dim_key"), *[F.col(v).alias(o) for v, o in values.items()])
+    return equi_join(df, side, key, F.col("_dim_key"), LEFT).drop("_dim_key")
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import CODED, LISTED, first_non_null
-from tablewright.operators.joins import hot_keys, join_actor
+from tablewright.operators.joins import hot_keys, join_actor, lookup_dimension
 from tablewright.operators.rows import filter_new, filter_updated, latest_per_key, union_by_name
 from tablewright.operators.schema import (cast_to_target, conform_to_schema, map_fields, rename_drop,
                                           schema_of, select_fields)
@@ -72,8 +72,8 @@ def attestation_code_translation(spark: SparkSession, folder: str) -> DataFrame:
 def attestation_facility_report(spark: SparkSession, folder: str) -> DataFrame:
     """Attestations with their facility's name and state and their last actor's names."""
     rows = table(spark, folder, "attestation")
-    facility = table(spark, folder, "facility").select(F.col("fac_id").alias("_fac"), "fac_name", "state_cd")
-    with_facility = rows.join(facility, rows["fac_id"] == facility["_fac"], "left")
+    with_facility = lookup_dimension(rows, F.col("fac_id"), table(spark, folder, "facility"), "fac_id",
+                                     {"fac_name": "fac_name", "state_cd": "state_cd"})
     named = join_actor(with_facility, table(spark, folder, "portal_users"), hot=hot_actors(rows))
     return named.select("fac_atsttn_id", "fac_id", "fac_name", "state_cd", "yr_cd", "atsttn_cd",
                         "first_name", "last_name")

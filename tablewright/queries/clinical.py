@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import concat_columns, default_text, default_timestamp
-from tablewright.operators.joins import FULL, LEFT, Edge, equi_join, join_chain
+from tablewright.operators.joins import FULL, LEFT, Edge, equi_join, join_chain, lookup_dimension
 from tablewright.operators.rows import filter_date_range, latest_per_key
 from tablewright.operators.schema import prefix_columns, prune_to_target, schema_of
 from tablewright.operators.sequence import fill_sequence, number_rows
@@ -80,18 +80,15 @@ def clinical_date_range(spark: SparkSession, folder: str, window: tuple = DATE_R
 def clinical_facility_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every clinical record with its facility's attributes when there is one."""
     rows = table(spark, folder, "patient_clinical").select("ptnt_clncl_id", "fac_id")
-    facility = table(spark, folder, "facility").select(
-        F.col("fac_id").alias("_fac"), "fac_name", "state_cd", "fac_type_cd")
-    joined = rows.join(facility, rows["fac_id"] == facility["_fac"], "left")
-    return joined.select("ptnt_clncl_id", "fac_id", "fac_name", "state_cd", "fac_type_cd")
+    names = {"fac_name": "fac_name", "state_cd": "state_cd", "fac_type_cd": "fac_type_cd"}
+    return lookup_dimension(rows, F.col("fac_id"), table(spark, folder, "facility"), "fac_id", names)
 
 
 def clinical_period_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting period id and quarter of each record by its month code (one period row)."""
     rows = table(spark, folder, "patient_clinical").select("ptnt_clncl_id", "rptg_mo")
-    periods = table(spark, folder, "clinical_period").select(F.col("mo_yr_cd").alias("_mo"), "prd_id", "qtr_cd")
-    joined = rows.join(periods, rows["rptg_mo"] == periods["_mo"], "left")
-    return joined.select("ptnt_clncl_id", "rptg_mo", "prd_id", "qtr_cd")
+    return lookup_dimension(rows, F.col("rptg_mo"), table(spark, folder, "clinical_period"), "mo_yr_cd",
+                            {"prd_id": "prd_id", "qtr_cd": "qtr_cd"})
 
 
 def clinical_measure_translation(spark: SparkSession, folder: str) -> DataFrame:
