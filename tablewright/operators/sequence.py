@@ -90,3 +90,25 @@ def fill_sequence(df: DataFrame, id_columns: Sequence[str], start: int, column:
     minted = number_rows(frozen.filter(F.col("_existing").isNull()), start, column, order_by=order_by,
                          stored=True)
     return kept.unionByName(minted).drop("_existing")
+
+
+def running_max_before(df: DataFrame, value: str, order_by: Sequence[Column], column: str) -> DataFrame:
+    """Add ``column``: the largest ``value`` among rows strictly earlier in ``order_by``.
+
+    Null for the first row (and while only nulls came before). This is a
+    running maximum over the whole frame, done without gathering it in one
+    task: a range-partitioned sort splits the rows into balanced
+    partitions, stored so their order survives task re-runs; each partition
+    computes its own running maximum, and the maxima of earlier partitions
+    (one row per partition, broadcast) complete it.
+    """
+    frozen = _freeze(df.orderBy(*order_by))
+    tagged = (frozen.withColumn("_part", F.shiftright(F.col("_rid"), _POSITION_BITS))
+              .withColumn("_pos", F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))))
+    inside = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    tagged = tagged.withColumn("_inner", F.max(value).over(inside))
+    maxima = tagged.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = maxima.withColumn("_prev", F.max("_pmax").over(earlier)).select("_part", "_prev")
+    joined = tagged.join(F.broadcast(prefix), "_part")
+    return joined.withColumn(column, F.greatest("_prev", "_inner")).select(*df.columns, column)

@@ -16,6 +16,7 @@ from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import CODED, LISTED, first_non_null
 from tablewright.operators.joins import hot_keys, join_actor, lookup_dimension
 from tablewright.operators.rows import filter_new, filter_updated, latest_per_key, union_by_name
+from tablewright.operators.sequence import running_max_before
 from tablewright.operators.schema import (cast_to_target, conform_to_schema, map_fields, rename_drop,
                                           schema_of, select_fields)
 from tablewright.plans.attestation import (ATTESTATION_FIELD_MAPPING, ATTESTATION_TARGET, AUDIT_TARGET,
@@ -372,3 +373,22 @@ counts AS (SELECT month, actor, count(*) AS changes FROM changes GROUP BY month,
 SELECT month, actor, changes, CAST(changes AS DOUBLE) / sum(changes) OVER (PARTITION BY month) AS share
 FROM counts
 """
+
+
+def audit_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit rows that arrived after a row with a later audit time, with the delay in days.
+
+    Arrival order is storage order: file modification time, file path, then
+    position in the file. A row is late when its audit time is earlier than
+    the newest audit time among the rows stored before it, the rows an
+    event-time watermark would drop; such rows are why reloads replace whole
+    time windows.
+    """
+    audit = table(spark, folder, "attestation_audit").select(
+        "audt_id", "fac_atsttn_id", "audt_ts", F.col("_metadata.file_modification_time").alias("_mtime"),
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    newest = running_max_before(audit, "audt_ts", [F.col("_mtime"), F.col("_file"), F.col("_row")],
+                                "newest_before")
+    late = newest.filter(F.col("audt_ts") < F.col("newest_before"))
+    delay = F.expr("timestampdiff(MICROSECOND, audt_ts, newest_before)") / F.lit(86_400_000_000.0)
+    return late.select("audt_id", "fac_atsttn_id", "audt_ts", "newest_before", delay.alias("delay_days"))

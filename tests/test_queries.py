@@ -135,3 +135,19 @@ def test_mapping_target_coverage(spark, folder):
     by_column = {(r.target_table, r.target_column): r for r in rows}
     assert by_column[("PTNT_CLNCL", "FAC_NAME")].source_tables == "SRC.PATIENT_CLINICAL,SRC.FACILITY"
     assert by_column[("PTNT_CLNCL", "PTNT_CLNCL_SK")].command == "CUSTOM GENERATE_SEQ"
+
+
+def test_audit_late_arrivals(spark, folder):
+    out = attestation.audit_late_arrivals(spark, folder)
+    path = os.path.join(folder, "attestation_audit.parquet")
+    sql = f"""
+    WITH t AS (SELECT audt_id, fac_atsttn_id, audt_ts, file_row_number AS pos
+               FROM read_parquet('{path}', file_row_number = true)),
+    m AS (SELECT *, max(audt_ts) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+          FROM t)
+    SELECT audt_id, fac_atsttn_id, audt_ts, newest_before,
+           (epoch_us(newest_before) - epoch_us(audt_ts)) / 86400000000.0 AS delay_days
+    FROM m WHERE audt_ts < newest_before
+    """
+    assert_same_rows(out, folder, sql)
+    assert out.count() > 0

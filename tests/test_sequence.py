@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.sequence import fill_sequence, number_rows
+from tablewright.operators.sequence import fill_sequence, number_rows, running_max_before
 
 
 def test_numbers_are_gap_free_over_many_partitions(spark):
@@ -41,3 +41,14 @@ def test_rows_are_numbered_without_moving_them(spark, capsys):
     plan = capsys.readouterr().out
     # Only the per-partition counts are shuffled; they reach the rows as a broadcast.
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_running_max_before_matches_brute_force(spark):
+    values = [((i * 7919) % 113) if i % 11 else None for i in range(700)]
+    df = spark.createDataFrame(list(enumerate(values)), "pos int, v int").repartition(5)
+    out = {r.pos: r.m for r in running_max_before(df, "v", [F.col("pos")], "m").collect()}
+    best = None
+    for pos, v in enumerate(values):
+        assert out[pos] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
