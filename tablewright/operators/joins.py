@@ -21,9 +21,14 @@ LEFT = "left"
 FULL = "full"
 
 
-def _random_salt(buckets: int) -> Column:
-    """A salt in ``[0, buckets)``; random, which is allowed in streams too."""
-    return F.floor(F.rand() * buckets).cast("int")
+def _row_salt(df: DataFrame, buckets: int) -> Column:
+    """A salt in ``[0, buckets)`` from a hash of the whole row.
+
+    Deterministic, so filters above the join still reach the scan and the
+    salt is allowed in streams; distinct rows spread evenly, exact copies
+    share a salt.
+    """
+    return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(buckets)).cast("int")
 
 
 def hot_keys(df: DataFrame, key: Column, share: float) -> list:
@@ -44,18 +49,17 @@ def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, righ
                        hot: Sequence, salts: int = 32) -> DataFrame:
     """Left join that spreads each hot key's left rows over ``salts`` tasks.
 
-    Left rows with a hot key get a salt in ``[0, salts)``; the right rows of
-    hot keys are copied once per salt, so every salted left row still meets
-    its partners and the result equals the plain left join. Other keys use
-    salt 0 only. Which salt a row draws does not affect the result, so a
-    re-run task may draw differently.
+    Left rows with a hot key get a salt in ``[0, salts)`` from a hash of the
+    row; the right rows of hot keys are copied once per salt, so every
+    salted left row still meets its partners and the result equals the plain
+    left join. Other keys use salt 0 only.
     """
     if not hot:
         return left.join(right, left_key == F.col(right_key), "left")
     hot_values = F.array(*[F.lit(v) for v in hot])
     is_hot_left = F.array_contains(hot_values, left_key)
     salted_left = left.withColumn(
-        "_salt", F.when(F.coalesce(is_hot_left, F.lit(False)), _random_salt(salts)).otherwise(F.lit(0)))
+        "_salt", F.when(F.coalesce(is_hot_left, F.lit(False)), _row_salt(left, salts)).otherwise(F.lit(0)))
     is_hot_right = F.coalesce(F.array_contains(hot_values, F.col(right_key)), F.lit(False))
     salted_right = right.withColumn(
         "_rsalt", F.explode(F.when(is_hot_right, F.sequence(F.lit(0), F.lit(salts - 1)))
@@ -76,11 +80,11 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Co
     they all hash alike, and a table with many null keys would load one task
     with all of them (adaptive execution cannot split either side of a full
     outer join). Null keys never match, so each side gives them a salt in
-    ``[0, spread)`` and other keys salt 0; the salt joins the keys. The
-    result equals the plain join whatever salts are drawn.
+    ``[0, spread)`` (a hash of the row) and other keys salt 0; the salt joins
+    the keys. The result equals the plain join whatever the salts are.
     """
     def salted(df: DataFrame, key: Column, name: str) -> DataFrame:
-        salt = F.when(key.isNull(), _random_salt(spread)).otherwise(F.lit(0))
+        salt = F.when(key.isNull(), _row_salt(df, spread)).otherwise(F.lit(0))
         return df.withColumn(name, salt)
 
     a = salted(left, left_key, "_lsalt")

@@ -41,14 +41,12 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
 
 def number_rows(df: DataFrame, start: int = 0, column: str = "row_id",
                 order_by: Sequence[Column] | None = None,
-                partition_by: Sequence[str] | None = None, stored: bool = False) -> DataFrame:
+                partition_by: Sequence[str] | None = None) -> DataFrame:
     """Add ``column`` numbering the rows ``start+1 ... start+N`` without gaps.
 
     With ``partition_by`` numbering restarts in each group. With
     ``order_by`` numbers follow that order (ties in any order); without it,
     which row gets which number is left open, and no sort is done.
-    ``stored`` says that ``df`` already reads checkpointed data through
-    deterministic steps, so its row ids are stable without another checkpoint.
     """
     groups = list(partition_by or [])
     ordered = df
@@ -57,10 +55,7 @@ def number_rows(df: DataFrame, start: int = 0, column: str = "row_id",
     elif groups:
         # Rows of a group must sit together within each partition; no shuffle needed.
         ordered = df.sortWithinPartitions(*groups)
-    if stored and not order_by and not groups:
-        frozen = ordered.withColumn("_rid", F.monotonically_increasing_id())
-    else:
-        frozen = _freeze(ordered)
+    frozen = _freeze(ordered)
     part = F.shiftright(F.col("_rid"), _POSITION_BITS)
     pos = F.col("_rid").bitwiseAND(F.lit(_POSITION_MASK))
     tagged = frozen.withColumn("_part", part).withColumn("_pos", pos)
@@ -83,13 +78,17 @@ def fill_sequence(df: DataFrame, id_columns: Sequence[str], start: int, column:
     Minted values follow ``order_by`` when given, else their assignment is
     left open. They are not checked against kept ones, so ``start`` should
     be at least the largest existing id when ids must stay unique.
+
+    Only the rows that need a number are stored and numbered; their filter
+    (all ids null) usually reaches the scan of the table the ids come from,
+    so rows that keep their id are never written out.
     """
-    existing = F.coalesce(*[F.col(f"`{c}`") for c in id_columns]) if id_columns else F.lit(None)
-    frozen = df.withColumn("_existing", existing.cast(T.LongType())).checkpoint(eager=True)
-    kept = frozen.filter(F.col("_existing").isNotNull()).withColumn(column, F.col("_existing"))
-    minted = number_rows(frozen.filter(F.col("_existing").isNull()), start, column, order_by=order_by,
-                         stored=True)
-    return kept.unionByName(minted).drop("_existing")
+    existing = F.coalesce(*[F.col(f"`{c}`") for c in id_columns]).cast(T.LongType()) if id_columns else None
+    minted_rows = df if existing is None else df.filter(existing.isNull())
+    minted = number_rows(minted_rows, start, column, order_by=order_by)
+    if existing is None:
+        return minted
+    return df.filter(existing.isNotNull()).withColumn(column, existing).unionByName(minted)
 
 
 def running_max_before(df: DataFrame, value: str, order_by: Sequence[Column], column: str) -> DataFrame:
