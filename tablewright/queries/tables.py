@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import tag, workspace
-from tablewright.sources.catalog import register_parquet_tables
+from tablewright.sources.catalog import register_parquet_tables, sql_text
 from tablewright.sources.files import read_parquet
 
 
@@ -30,5 +30,5 @@ def target_database(spark: SparkSession, folder: str) -> str:
     """The database of target tables loaded from ``folder``, created on first use."""
     database = f"tgt_{tag(folder)}"
     location = work(spark, folder, "catalog", database)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{sql_text(location)}'")
     return database

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 TableReader = Callable[[str, str], DataFrame]
 
 
+def sql_text(value: str) -> str:
+    """``value`` escaped for use inside a single-quoted SQL literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a whole catalog table by its (optionally database-qualified) name."""
     return spark.table(name)
@@ -27,10 +32,10 @@ def register_parquet_tables(spark: SparkSession, folder: str, database: str,
     The tables stay where they are; only catalog entries are created. Use one
     database per folder: an existing entry is kept as it is.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{database_location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{sql_text(database_location)}'")
     for table in tables:
         location = f"{folder.rstrip('/')}/{table}.parquet"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{table}` USING parquet LOCATION '{sql_text(location)}'")
 
 
 def parquet_folder_reader(spark: SparkSession, folder: str) -> TableReader:

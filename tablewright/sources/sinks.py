@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.functions.columns import in_range, range_condition
+from tablewright.sources.catalog import sql_text
 from tablewright.operators.schema import conform_to_schema
 
 
@@ -19,7 +20,7 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
         return
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{sql_text(location)}'")
 
 
 def conform_to_table(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
@@ -92,10 +93,5 @@ def replace_window(spark: SparkSession, name: str, rows: DataFrame, time_column:
     window_rows = rows.filter(range_condition(F.col(time_column), start, end, rows.schema[time_column].dataType))
     fresh = conform_to_schema(window_rows.withColumn(month_column, month_key(F.col(time_column))), target.schema)
     replacement = kept.unionByName(fresh).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        replacement.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replacement.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
