@@ -93,5 +93,11 @@ def replace_window(spark: SparkSession, name: str, rows: DataFrame, time_column:
     window_rows = rows.filter(range_condition(F.col(time_column), start, end, rows.schema[time_column].dataType))
     fresh = conform_to_schema(window_rows.withColumn(month_column, month_key(F.col(time_column))), target.schema)
     replacement = kept.unionByName(fresh).checkpoint(eager=True)
-    replacement.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+    # Insert-overwrite into a catalog table takes the mode from the session only.
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        replacement.write.insertInto(name, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     spark.catalog.refreshTable(name)
