@@ -1,6 +1,5 @@
 """Sources, sinks, the run ledger, incremental loads and window reloads on small made-up rows."""
 
-import os
 from datetime import datetime
 from decimal import Decimal
 

@@ -1,6 +1,5 @@
 """Physical plans: no Python per row, pushdown, map-side combining, group limits, stable results."""
 
-import os
 
 import pytest
 from pyspark.sql import functions as F
