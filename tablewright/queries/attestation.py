@@ -23,7 +23,8 @@ from tablewright.plans.attestation import (ATTESTATION_FIELD_MAPPING, ATTESTATIO
                                            HISTORY_TARGET, HOT_ACTOR_SHARE, USER_FIELDS, build_attestations,
                                            build_audit, build_history, hot_actors, migrate)
 from tablewright.queries.tables import source_database, table, target_database, work
-from tablewright.sources.sinks import ensure_table, month_key, replace_window
+from tablewright.functions.columns import range_condition
+from tablewright.sources.sinks import ensure_table, month_key, months_between, replace_window
 
 ATTESTATION_ORDER = ["updt_ts", "creat_ts"]
 
@@ -212,8 +213,9 @@ def audit_window_reload(spark: SparkSession, folder: str, window: tuple[datetime
         conform_to_schema(rows.withColumn(AUDIT_MONTH, month_key(F.col("audt_time"))), schema) \
             .write.insertInto(name)
     replace_window(spark, name, build_audit(audit), "audt_time", start, end, AUDIT_MONTH)
-    window_rows = spark.table(name).filter((F.col("audt_time") >= F.lit(start.isoformat(sep=" ")).cast("timestamp"))
-                                           & (F.col("audt_time") < F.lit(end.isoformat(sep=" ")).cast("timestamp")))
+    # The month filter prunes partitions; the time filter trims the first and last month.
+    window_rows = spark.table(name).filter(F.col(AUDIT_MONTH).isin(months_between(start, end))
+                                           & range_condition(F.col("audt_time"), start, end))
     return window_rows.drop(AUDIT_MONTH)
 
 

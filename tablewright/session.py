@@ -24,6 +24,27 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized for a run that reads ``input_bytes`` on ``total_cores`` executor cores.
+
+    Scan partitions of ``partition_bytes`` keep each task's input well inside
+    executor memory. The initial number of shuffle partitions aims at the
+    same size per partition, and at least two waves of tasks, and adaptive
+    execution coalesces what turns out smaller. A partition more than five
+    times the median (and over a quarter of ``partition_bytes``) counts as
+    skewed and is split.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes // 4),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tablewright",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or get a session with the recommended settings."""

@@ -51,14 +51,14 @@ def resolve_aliases(aliases: DataFrame, env: str, wanted: DataFrame) -> DataFram
 
     Names match exactly (an alias entry in other case does not match). When
     several entries match, the first in stored order wins; no entry gives
-    nulls. ``aliases`` is a small configuration table, so the join runs as a
-    broadcast.
+    nulls. The alias entries are reduced to one per logical table first;
+    Spark broadcasts them when its size estimate allows.
     """
     ordered = aliases.withColumn("_pos", F.monotonically_increasing_id()).filter(F.col("env_cd") == env)
     first = (ordered.groupBy("alias_db", "alias_tbl")
              .agg(F.min_by(F.struct("phys_db", "phys_tbl"), F.col("_pos")).alias("_phys"))
              .select("alias_db", "alias_tbl", "_phys.phys_db", "_phys.phys_tbl"))
-    return wanted.join(F.broadcast(first), ["alias_db", "alias_tbl"], "left")
+    return wanted.join(first, ["alias_db", "alias_tbl"], "left")
 
 
 def alias_map(aliases: DataFrame, env: str) -> dict[tuple[str, str], tuple[str | None, str]]:

@@ -58,3 +58,12 @@ def test_results_do_not_depend_on_partitioning(spark):
         numbered = number_rows(again, 0, "n", order_by=[F.col("v"), F.col("ts")], partition_by=["k"])
         baseline = number_rows(df, 0, "n", order_by=[F.col("v"), F.col("ts")], partition_by=["k"])
         assert sorted(numbered.collect()) == sorted(baseline.collect())
+
+
+def test_cluster_settings_scale_with_input():
+    from tablewright.session import cluster_conf
+    small = cluster_conf(10 << 30, 64)
+    large = cluster_conf(100 << 40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 128
+    assert int(large["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert large["spark.sql.adaptive.enabled"] == "true"
