@@ -55,11 +55,11 @@ def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, righ
     left join. Other keys use salt 0 only.
     """
     if not hot:
-        return left.join(right, left_key == F.col(right_key), "left")
+        return equi_join(left, right, left_key, F.col(right_key), LEFT, salts)
     hot_values = F.array(*[F.lit(v) for v in hot])
-    is_hot_left = F.array_contains(hot_values, left_key)
-    salted_left = left.withColumn(
-        "_salt", F.when(F.coalesce(is_hot_left, F.lit(False)), _row_salt(left, salts)).otherwise(F.lit(0)))
+    # Null keys never match, so they are spread like hot keys without copying any right row.
+    is_hot_left = left_key.isNull() | F.coalesce(F.array_contains(hot_values, left_key), F.lit(False))
+    salted_left = left.withColumn("_salt", F.when(is_hot_left, _row_salt(left, salts)).otherwise(F.lit(0)))
     is_hot_right = F.coalesce(F.array_contains(hot_values, F.col(right_key)), F.lit(False))
     salted_right = right.withColumn(
         "_rsalt", F.explode(F.when(is_hot_right, F.sequence(F.lit(0), F.lit(salts - 1)))

@@ -354,8 +354,8 @@ def clinical_orphan_answers(spark: SparkSession, folder: str) -> DataFrame:
     first), then a count per question code combined map-side.
     """
     answers = table(spark, folder, "clinical_answer").select("qstn_cd", "ptnt_clncl_id")
-    records = table(spark, folder, "patient_clinical").select("ptnt_clncl_id").dropDuplicates()
-    unmatched = answers.join(records, "ptnt_clncl_id", "left_anti")
+    records = table(spark, folder, "patient_clinical").select(F.col("ptnt_clncl_id").alias("_id")).dropDuplicates()
+    unmatched = equi_join(answers, records, F.col("ptnt_clncl_id"), F.col("_id"), "left_anti")
     return (unmatched.groupBy("qstn_cd")
             .agg(F.count("ptnt_clncl_id").alias("orphan_answers"),
                  F.count(F.when(F.col("ptnt_clncl_id").isNull(), 1)).alias("null_id_answers")))

@@ -44,15 +44,16 @@ def test_join_actor_last_actor_without_fallback(spark):
 
 def test_salted_join_equals_plain_join(spark):
     big = spark.range(0, 4000, numPartitions=8).select(
-        F.when(F.col("id") % 3 == 0, F.lit("svc")).otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string")))
-        .alias("who"), F.col("id"))
+        F.when(F.col("id") % 3 == 0, F.lit("svc")).when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string"))).alias("who"), F.col("id"))
     people = spark.range(0, 40).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("name"),
                                        F.col("id").alias("n")).union(spark.createDataFrame([("svc", 999)], "name string, n long"))
     hot = hot_keys(big, F.col("who"), 0.1)
     assert hot == ["svc"]
-    salted = left_join_hot_keys(big, people, F.col("who"), "name", hot, salts=8)
-    plain = big.join(people, big["who"] == people["name"], "left")
-    assert sorted(salted.collect()) == sorted(plain.collect())
+    plain = Counter(map(tuple, big.join(people, big["who"] == people["name"], "left").collect()))
+    for keys in (hot, []):
+        salted = left_join_hot_keys(big, people, F.col("who"), "name", keys, salts=8)
+        assert Counter(map(tuple, salted.collect())) == plain
 
 
 def test_null_keys_spread_without_changing_the_join(spark):
