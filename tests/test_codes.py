@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.codes import translate
 
+# A made-up code table: a code listed twice, a null description, a quote, a null code.
 CODES = [("a", "x", 1), ("a", "y", 2), ("b", None, 3), ("c", "O'Neil", 4), (None, "never", 5)]
 
 

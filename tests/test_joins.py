@@ -34,6 +34,7 @@ def test_join_order_errors():
 
 
 def test_join_actor_last_actor_without_fallback(spark):
+    # Made-up users and actor names.
     users = spark.createDataFrame([("u1", "Ann", "One"), ("u2", "Bo", "Two")], "user_name string, first_name string, last_name string")
     rows = [(1, "u1", None), (2, "u1", "u2"), (3, None, "u2"), (4, "u1", "u9"), (5, "U1", None), (6, "u1 ", None)]
     df = spark.createDataFrame(rows, "id int, creat_by_name string, updt_by_name string")

@@ -14,6 +14,7 @@ ALIASES = [("SRC", "ORDERS", "prod", "db", "orders"), ("SRC", "PEOPLE", "prod",
 
 @pytest.fixture
 def world(spark):
+    # Made-up orders, people and places, with null keys and a repeated code.
     tables = {
         "orders": spark.createDataFrame(
             [(1, 10, 1, 2, "a", None), (2, 11, 2, 1, "b", 7), (3, None, 1, 1, None, None), (4, 99, None, None, "c", None)],
