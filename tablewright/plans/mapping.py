@@ -244,6 +244,9 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             cols = [col(a) for a in args]
             if target_type is not None and conform:
                 cols = [c.try_cast(target_type) for c in cols]
+            elif len({df.schema[column_name(a)].dataType for a in args}) > 1:
+                # Without a target type, inputs of different types merge as text.
+                cols = [c.cast(T.StringType()) for c in cols]
             expr = first_non_null(cols, precedence)
         elif command == "LOOKUP":
             node = plan.lookup_nodes[(args[0], args[1], args[2])]

@@ -177,3 +177,10 @@ def test_write_modes(spark, tmp_path):
     with pytest.raises(ValueError):
         write_to_table(df, "modes_tgt", mode="merge")
     spark.sql("DROP TABLE modes_tgt")
+
+
+def test_mixed_types_merge_as_text_without_conforming(spark, world):
+    tables, _, _ = world
+    rules = read_rules(_mapping(spark, [("V", "string", "FROM SRC.ORDERS.EXT_ID SRC.ORDERS.STATUS")]), "T")
+    out = build_target(spark, rules, lambda db, t: tables[t.lower()], conform=False)
+    assert sorted(r.v or "" for r in out.collect()) == ["", "a", "b", "c"]
