@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +41,10 @@ class RunLedger:
     def _loaded(self) -> DataFrame:
         try:
             done = self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
-        except Exception:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            # No run has committed yet.
             done = self.spark.createDataFrame([], LEDGER_SCHEMA)
         return done.filter(F.col("job") == self.job).select(F.col("file_path").alias(FILE_COLUMN))
 
