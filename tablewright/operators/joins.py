@@ -55,9 +55,9 @@ def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, righ
     left join. Other keys use salt 0 only.
     """
     if not hot:
-        return equi_join(left, right, left_key, F.col(right_key), LEFT, salts)
+        return left.join(right, left_key == F.col(right_key), "left")
     hot_values = F.array(*[F.lit(v) for v in hot])
-    # Null keys never match, so they are spread like hot keys without copying any right row.
+    # Null keys never match, so they can share the spreading without copying any right row.
     is_hot_left = left_key.isNull() | F.coalesce(F.array_contains(hot_values, left_key), F.lit(False))
     salted_left = left.withColumn("_salt", F.when(is_hot_left, _row_salt(left, salts)).otherwise(F.lit(0)))
     is_hot_right = F.coalesce(F.array_contains(hot_values, F.col(right_key)), F.lit(False))
@@ -73,23 +73,29 @@ NULL_SPREAD = 64
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, how: str,
-              spread: int = NULL_SPREAD) -> DataFrame:
-    """``left.join(right, left_key == right_key, how)`` with null keys spread over tasks.
+              spread: int = NULL_SPREAD, spread_nulls: bool | None = None) -> DataFrame:
+    """``left.join(right, left_key == right_key, how)``, with null keys spread over tasks in full joins.
 
     A shuffled join sends every row with a null key to the same task, since
-    they all hash alike, and a table with many null keys would load one task
-    with all of them (adaptive execution cannot split either side of a full
-    outer join). Null keys never match, so each side gives them a salt in
-    ``[0, spread)`` (a hash of the row) and other keys salt 0; the salt joins
-    the keys. The result equals the plain join whatever the salts are.
+    they all hash alike. For left, right, semi and anti joins adaptive
+    execution splits such a skewed partition on the kept side; for a full
+    outer join it cannot, so there (or whenever ``spread_nulls`` is set)
+    each side gives its null-key rows a salt in ``[0, spread)`` (a hash of
+    the row) and other rows salt 0, and the salt joins the keys. Null keys
+    never match, so the result equals the plain join.
     """
+    if spread_nulls is None:
+        spread_nulls = how in ("full", "outer", "fullouter", "full_outer")
+    if not spread_nulls:
+        return left.join(right, left_key == right_key, how)
+
     def salted(df: DataFrame, key: Column, name: str) -> DataFrame:
-        salt = F.when(key.isNull(), _row_salt(df, spread)).otherwise(F.lit(0))
-        return df.withColumn(name, salt)
+        return df.select("*", F.when(key.isNull(), _row_salt(df, spread)).otherwise(F.lit(0)).alias(name))
 
     a = salted(left, left_key, "_lsalt")
     b = salted(right, right_key, "_rsalt")
-    return a.join(b, (left_key == right_key) & (F.col("_lsalt") == F.col("_rsalt")), how).drop("_lsalt", "_rsalt")
+    joined = a.join(b, (left_key == right_key) & (F.col("_lsalt") == F.col("_rsalt")), how)
+    return joined.drop("_lsalt", "_rsalt")
 
 
 def join_actor(df: DataFrame, users: DataFrame, creator: str = "creat_by_name", updater: str = "updt_by_name",
@@ -117,8 +123,7 @@ def lookup_dimension(df: DataFrame, key: Column, dimension: DataFrame, dim_key:
 
     ``values`` maps dimension columns to output names (or names one column,
     output as ``output``). All values come from the same dimension row; a
-    miss gives nulls, and only the needed dimension columns are read. Null
-    keys are spread over tasks (see :func:`equi_join`).
+    miss gives nulls, and only the needed dimension columns are read.
     """
     if isinstance(values, str):
         values = {values: output or values}

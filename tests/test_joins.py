@@ -64,6 +64,6 @@ def test_null_keys_spread_without_changing_the_join(spark):
     right = spark.range(0, 60).select(F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id")).alias("rk"),
                                       F.col("id").alias("b"))
     for how in ("full", "left"):
-        spread = equi_join(left, right, F.col("lk"), F.col("rk"), how, spread=16)
+        spread = equi_join(left, right, F.col("lk"), F.col("rk"), how, spread=16, spread_nulls=True)
         plain = left.join(right, left["lk"] == right["rk"], how)
         assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
