@@ -7,9 +7,10 @@ null translates to null. Codes match exactly: case and white space count.
 
 Code tables are configuration and usually short. Up to
 ``INLINE_LIMIT`` entries the table becomes a literal map inside the
-expression, which needs no join at all. A longer table is joined: its
-de-duplicated entries are broadcast when Spark's size estimate allows it and
-shuffled otherwise.
+expression, which needs no join at all; a map lookup compares the keys one
+by one, so longer tables are joined instead: their de-duplicated entries
+are broadcast (one hash probe per row) when Spark's size estimate allows it,
+and shuffled otherwise.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 UNKNOWN = "UNK"
-INLINE_LIMIT = 1000
+INLINE_LIMIT = 32
 
 
 def first_entries(codes: DataFrame, code: str = "code_val", value: str = "code_desc",
