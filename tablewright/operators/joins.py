@@ -69,33 +69,56 @@ def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, righ
     return joined.drop("_salt", "_rsalt")
 
 
-NULL_SPREAD = 64
+NULL_SPREAD = 32
+
+
+FULL_JOINS = ("full", "outer", "fullouter", "full_outer")
+HOT_SHARE = 0.01
 
 
 def equi_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, how: str,
-              spread: int = NULL_SPREAD, spread_nulls: bool | None = None) -> DataFrame:
-    """``left.join(right, left_key == right_key, how)``, with null keys spread over tasks in full joins.
-
-    A shuffled join sends every row with a null key to the same task, since
-    they all hash alike. For left, right, semi and anti joins adaptive
-    execution splits such a skewed partition on the kept side; for a full
-    outer join it cannot, so there (or whenever ``spread_nulls`` is set)
-    each side gives its null-key rows a salt in ``[0, spread)`` (a hash of
-    the row) and other rows salt 0, and the salt joins the keys. Null keys
-    never match, so the result equals the plain join.
+              spread: int = NULL_SPREAD, spread_nulls: bool | None = None,
+              hot_share: float | None = None) -> DataFrame:
+    """``left.join(right, left_key == right_key, how)`` that stays balanced for full joins.
+
+    A shuffled join sends all rows of one key to one task. For left, right,
+    semi and anti joins adaptive execution splits such a skewed partition on
+    the kept side; for a full outer join it cannot, so there this function
+    salts the keys itself (``spread_nulls`` and ``hot_share`` force or
+    change that choice):
+
+    * rows with a null key, which never match, get a salt in
+      ``[0, spread)`` from a hash of the row;
+    * keys of ``left`` holding more than ``hot_share`` of its rows (at most
+      ``1 / hot_share`` keys, counted map-side) get the same salt on the left,
+      and their right rows are copied once per salt. Copies that meet no
+      left row in their salt are dropped: the key has left rows, so every
+      right row of it is matched in some salt.
+
+    The result equals the plain join.
     """
+    full = how in FULL_JOINS
     if spread_nulls is None:
-        spread_nulls = how in ("full", "outer", "fullouter", "full_outer")
-    if not spread_nulls:
+        spread_nulls = full
+    if hot_share is None:
+        hot_share = HOT_SHARE if full else 0
+    hot = hot_keys(left, left_key, hot_share) if hot_share else []
+    if not spread_nulls and not hot:
         return left.join(right, left_key == right_key, how)
-
-    def salted(df: DataFrame, key: Column, name: str) -> DataFrame:
-        return df.select("*", F.when(key.isNull(), _row_salt(df, spread)).otherwise(F.lit(0)).alias(name))
-
-    a = salted(left, left_key, "_lsalt")
-    b = salted(right, right_key, "_rsalt")
+    hot_values = F.array(*[F.lit(v) for v in hot]) if hot else None
+    left_hot = F.coalesce(F.array_contains(hot_values, left_key), F.lit(False)) if hot else F.lit(False)
+    right_hot = F.coalesce(F.array_contains(hot_values, right_key), F.lit(False)) if hot else F.lit(False)
+    left_null = left_key.isNull() if spread_nulls else F.lit(False)
+    right_null = right_key.isNull() if spread_nulls else F.lit(False)
+    a = left.select("*", F.when(left_null | left_hot, _row_salt(left, spread)).otherwise(F.lit(0)).alias("_lsalt"))
+    copies = (F.when(right_hot, F.sequence(F.lit(0), F.lit(spread - 1)))
+              .when(right_null, F.array(_row_salt(right, spread))).otherwise(F.array(F.lit(0))))
+    b = right.select("*", F.explode(copies).alias("_rsalt"), right_hot.alias("_rhot"))
     joined = a.join(b, (left_key == right_key) & (F.col("_lsalt") == F.col("_rsalt")), how)
-    return joined.drop("_lsalt", "_rsalt")
+    if hot and how not in ("inner", "left", "leftouter", "left_outer", "semi", "leftsemi", "left_semi",
+                           "anti", "leftanti", "left_anti"):
+        joined = joined.filter(~(F.col("_lsalt").isNull() & F.coalesce(F.col("_rhot"), F.lit(False))))
+    return joined.drop("_lsalt", "_rsalt", "_rhot")
 
 
 def join_actor(df: DataFrame, users: DataFrame, creator: str = "creat_by_name", updater: str = "updt_by_name",

@@ -67,3 +67,20 @@ def test_null_keys_spread_without_changing_the_join(spark):
         spread = equi_join(left, right, F.col("lk"), F.col("rk"), how, spread=16, spread_nulls=True)
         plain = left.join(right, left["lk"] == right["rk"], how)
         assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_full_join_with_a_hot_key_equals_plain_join(spark):
+    from tablewright.operators.joins import equi_join
+    # Made-up rows: key 7 holds half the left rows, some keys null, some unmatched on either side.
+    left = spark.range(0, 4000, numPartitions=8).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).when(F.col("id") % 9 == 0, F.lit(None))
+        .otherwise(F.col("id") % 300).alias("lk"), F.col("id").alias("a"))
+    right = spark.range(0, 400).select(
+        F.when(F.col("id") < 3, F.lit(7)).when(F.col("id") % 13 == 0, F.lit(None))
+        .otherwise(F.col("id")).alias("rk"), F.col("id").alias("b"))
+    plain = Counter(map(tuple, left.join(right, left["lk"] == right["rk"], "full").collect()))
+    salted = equi_join(left, right, F.col("lk"), F.col("rk"), "full", spread=8)
+    assert Counter(map(tuple, salted.collect())) == plain
+    left_salted = equi_join(left, right, F.col("lk"), F.col("rk"), "left", spread=8, hot_share=0.1)
+    assert Counter(map(tuple, left_salted.collect())) == Counter(
+        map(tuple, left.join(right, left["lk"] == right["rk"], "left").collect()))
