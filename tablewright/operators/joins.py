@@ -35,14 +35,17 @@ def hot_keys(df: DataFrame, key: Column, share: float) -> list:
     """Key values that hold more than ``share`` of the rows.
 
     At most ``1 / share`` values can qualify, so the list is bounded whatever
-    the data size. Counting is an aggregate combined map-side.
+    the data size. Counting is an aggregate combined map-side; when even the
+    largest count is under the bar, no second pass is made.
     """
     if not 0 < share < 1:
         raise ValueError("share must lie between 0 and 1")
-    counts = df.groupBy(key.alias("_k")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    return [r["_k"] for r in counts.filter(F.col("count") > total * share).select("_k").collect()
-            if r["_k"] is not None]
+    counts = df.groupBy(key.alias("_k")).count().filter(F.col("_k").isNotNull())
+    summary = counts.agg(F.sum("count").alias("total"), F.max("count").alias("top")).first()
+    if summary is None or summary["top"] is None or summary["top"] <= summary["total"] * share:
+        return []
+    bar = summary["total"] * share
+    return [r["_k"] for r in counts.filter(F.col("count") > bar).select("_k").collect()]
 
 
 def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
