@@ -2,6 +2,8 @@
 
 Each takes the folder where new source files land, the target table and a
 checkpoint folder; each run loads what arrived since the previous run.
+``max_files_per_trigger`` bounds each micro-batch, so a large backlog loads
+in steps of known size.
 """
 
 from __future__ import annotations
@@ -20,27 +22,31 @@ from tablewright.streaming.incremental import load_available, read_new_files
 
 
 def load_attestations(spark: SparkSession, landing: str, users: DataFrame, target_table: str,
-                      checkpoint: str) -> int:
+                      checkpoint: str, max_files_per_trigger: int | None = None) -> int:
     """Load newly landed attestation files with the last actor's names (users are static)."""
     people = select_fields(users, USER_FIELDS)
-    stream = read_new_files(spark, landing, ATTESTATION_SOURCE)
+    stream = read_new_files(spark, landing, ATTESTATION_SOURCE, max_files_per_trigger=max_files_per_trigger)
     return load_available(stream, target_table, checkpoint, lambda rows: build_attestations(rows, people))
 
 
-def load_audit(spark: SparkSession, landing: str, target_table: str, checkpoint: str) -> int:
-    """Load newly landed audit files; rows are never dropped for arriving late."""
-    return load_available(read_new_files(spark, landing, AUDIT_SOURCE), target_table, checkpoint, build_audit)
+def load_audit(spark: SparkSession, landing: str, target_table: str, checkpoint: str,
+               max_files_per_trigger: int | None = None) -> int:
+    """Load newly landed audit files; rows are never dropped for arriving late (no watermark)."""
+    stream = read_new_files(spark, landing, AUDIT_SOURCE, max_files_per_trigger=max_files_per_trigger)
+    return load_available(stream, target_table, checkpoint, build_audit)
 
 
-def load_history(spark: SparkSession, landing: str, target_table: str, checkpoint: str) -> int:
+def load_history(spark: SparkSession, landing: str, target_table: str, checkpoint: str,
+                 max_files_per_trigger: int | None = None) -> int:
     """Load newly landed history files."""
-    return load_available(read_new_files(spark, landing, HISTORY_SOURCE), target_table, checkpoint, build_history)
+    stream = read_new_files(spark, landing, HISTORY_SOURCE, max_files_per_trigger=max_files_per_trigger)
+    return load_available(stream, target_table, checkpoint, build_history)
 
 
 def load_by_mapping(spark: SparkSession, landing: str, schema: T.StructType, streamed_table: str,
                     mapping: DataFrame, target: str, aliases: DataFrame, reader: TableReader,
                     codes: DataFrame | None, target_table: str, checkpoint: str, env: str = "prod",
-                    now: datetime | None = None) -> int:
+                    now: datetime | None = None, max_files_per_trigger: int | None = None) -> int:
     """Load newly landed files of one physical source through a target's mapping rules.
 
     The physical table ``streamed_table`` is read as a stream from
@@ -48,7 +54,7 @@ def load_by_mapping(spark: SparkSession, landing: str, schema: T.StructType, str
     table. Rules that cannot run batch by batch are refused before any data
     is read.
     """
-    stream = read_new_files(spark, landing, schema)
+    stream = read_new_files(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
 
     def open_table(database: str | None, table: str) -> DataFrame:
         return stream if table == streamed_table else reader(database, table)

@@ -106,3 +106,15 @@ def test_window_reload_touches_only_the_window(spark, tmp_path):
     got = sorted((int(r.audt_id), r.audt_oprtn_txt) for r in spark.table("audit_by_month").collect())
     assert got == [(1, "INSERT"), (2, "UPDATE"), (3, "STALE"), (4, "STALE")]
     spark.sql("DROP TABLE audit_by_month")
+
+
+def test_incremental_load_in_bounded_batches(spark, tmp_path):
+    schema = schema_of([("id", "bigint"), ("v", "string")])
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    ensure_table(spark, "inc_small", schema, str(tmp_path / "t"))
+    for i in range(3):
+        spark.createDataFrame([(i, "x")], schema).write.mode("append").parquet(landing)
+    stream = read_new_files(spark, landing, schema, max_files_per_trigger=1)
+    assert load_available(stream, "inc_small", checkpoint) == 3
+    assert sorted(r.id for r in spark.table("inc_small").collect()) == [0, 1, 2]
+    spark.sql("DROP TABLE inc_small")
