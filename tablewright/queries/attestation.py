@@ -6,7 +6,7 @@ job returns; tests compare the two.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -377,20 +377,25 @@ FROM counts
 """
 
 
-def audit_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
-    """Audit rows that arrived after a row with a later audit time, with the delay in days.
+LATE_AFTER = timedelta(days=1)
+
+
+def audit_late_arrivals(spark: SparkSession, folder: str, allowed_lateness: timedelta = LATE_AFTER) -> DataFrame:
+    """Audit rows that arrived more than ``allowed_lateness`` behind newer rows, with the delay in days.
 
     Arrival order is storage order: file modification time, file path, then
-    position in the file. A row is late when its audit time is earlier than
-    the newest audit time among the rows stored before it, the rows an
-    event-time watermark would drop; such rows are why reloads replace whole
-    time windows.
+    position in the file. A row is late when its audit time is more than
+    ``allowed_lateness`` before the newest audit time among the rows stored
+    before it: the rows an event-time watermark with that delay would drop,
+    and the reason reloads replace whole time windows. Arrival jitter of
+    minutes or hours stays under the default of one day.
     """
     audit = table(spark, folder, "attestation_audit").select(
         "audt_id", "fac_atsttn_id", "audt_ts", F.col("_metadata.file_modification_time").alias("_mtime"),
         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     newest = running_max_before(audit, "audt_ts", [F.col("_mtime"), F.col("_file"), F.col("_row")],
                                 "newest_before")
-    late = newest.filter(F.col("audt_ts") < F.col("newest_before"))
-    delay = F.expr("timestampdiff(MICROSECOND, audt_ts, newest_before)") / F.lit(86_400_000_000.0)
-    return late.select("audt_id", "fac_atsttn_id", "audt_ts", "newest_before", delay.alias("delay_days"))
+    delay_us = F.expr("timestampdiff(MICROSECOND, audt_ts, newest_before)")
+    late = newest.filter(delay_us > F.lit(int(allowed_lateness.total_seconds() * 1_000_000)))
+    return late.select("audt_id", "fac_atsttn_id", "audt_ts", "newest_before",
+                       (delay_us / F.lit(86_400_000_000.0)).alias("delay_days"))

@@ -147,7 +147,7 @@ def test_audit_late_arrivals(spark, folder):
           FROM t)
     SELECT audt_id, fac_atsttn_id, audt_ts, newest_before,
            (epoch_us(newest_before) - epoch_us(audt_ts)) / 86400000000.0 AS delay_days
-    FROM m WHERE audt_ts < newest_before
+    FROM m WHERE audt_ts < newest_before - INTERVAL 1 DAY
     """
     assert_same_rows(out, folder, sql)
     assert out.count() > 0
