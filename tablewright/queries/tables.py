@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import tag, workspace
@@ -19,10 +21,15 @@ def work(spark: SparkSession, folder: str, *parts: str) -> str:
     return workspace(spark, tag(folder), *parts)
 
 
+def absolute(folder: str) -> str:
+    """A local folder as an absolute path; folders with a scheme (``s3a://``, ``file:``) pass unchanged."""
+    return folder if ":" in folder.split("/", 1)[0] else os.path.abspath(folder)
+
+
 def source_database(spark: SparkSession, folder: str, names: list[str]) -> str:
     """Register the folder's tables in the catalog and return the database name."""
     database = f"src_{tag(folder)}"
-    register_parquet_tables(spark, folder, database, names, work(spark, folder, "catalog", database))
+    register_parquet_tables(spark, absolute(folder), database, names, work(spark, folder, "catalog", database))
     return database
 
 
