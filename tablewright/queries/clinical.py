@@ -178,7 +178,9 @@ def patient_clinical_unique_records(spark: SparkSession, folder: str) -> DataFra
     return latest_per_key(table(spark, folder, "patient_clinical"), ["ptnt_clncl_id"], ["updt_ts", "creat_ts"])
 
 
-def _mapped(spark: SparkSession, folder: str, target: str, now: datetime | None = None, **options) -> DataFrame:
+def mapped_rows(spark: SparkSession, folder: str, target: str, now: datetime | None = None,
+                **options) -> DataFrame:
+    """The rows of a clinical target built from the folder's mapping document, not loaded anywhere."""
     return migrate_by_mapping(spark, table(spark, folder, "mapping_rules"), target,
                               table(spark, folder, "table_aliases"), parquet_folder_reader(spark, folder),
                               table(spark, folder, "code_values"), env="prod", now=now, schema=TARGETS[target],
@@ -191,7 +193,7 @@ def _load_mapped(spark: SparkSession, folder: str, target: str) -> DataFrame:
     The run's start time is fixed and minted keys come from stored data, so
     the returned frame recomputes to exactly the rows that were appended.
     """
-    rows = _mapped(spark, folder, target)
+    rows = mapped_rows(spark, folder, target)
     tgt = target_database(spark, folder)
     name = f"`{tgt}`.`{target.lower()}`"
     ensure_table(spark, name, TARGETS[target], work(spark, folder, "targets", target.lower()))
@@ -222,7 +224,7 @@ def migrate_clinical_time_periods(spark: SparkSession, folder: str) -> DataFrame
 def patient_clinical_parquet_export(spark: SparkSession, folder: str, mode: str = "overwrite") -> DataFrame:
     """Write the PTNT_CLNCL target as a Parquet folder and read it back."""
     path = work(spark, folder, "exports", "ptnt_clncl")
-    write_parquet(_mapped(spark, folder, "PTNT_CLNCL"), path, mode)
+    write_parquet(mapped_rows(spark, folder, "PTNT_CLNCL"), path, mode)
     return spark.read.parquet(path)
 
 
