@@ -111,3 +111,28 @@ def running_max_before(df: DataFrame, value: str, order_by: Sequence[Column], co
     prefix = maxima.withColumn("_prev", F.max("_pmax").over(earlier)).select("_part", "_prev")
     joined = tagged.join(F.broadcast(prefix), "_part")
     return joined.withColumn(column, F.greatest("_prev", "_inner")).select(*df.columns, column)
+
+
+def running_max_in_storage_order(df: DataFrame, value: str, column: str,
+                                 chunk_rows: int = 4_000_000) -> DataFrame:
+    """Add ``column``: the largest ``value`` among rows stored earlier (null for the first).
+
+    Storage order is file modification time, file path, then position in the
+    file, which Spark exposes for file tables as ``_metadata``; ``df`` must be
+    read straight from files. Each file is cut into chunks of ``chunk_rows``
+    consecutive rows: a window per chunk gives the running maximum inside it,
+    and the maxima of earlier chunks (one row per chunk) complete it. Unlike
+    :func:`running_max_before`, no global sort and no checkpoint are needed,
+    because the position in the file is stored data.
+    """
+    keys = ["_mtime", "_file", "_chunk"]
+    tagged = df.select("*", F.col("_metadata.file_modification_time").alias("_mtime"),
+                       F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    tagged = tagged.withColumn("_chunk", F.floor(F.col("_row") / F.lit(chunk_rows)))
+    inside = Window.partitionBy(*keys).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_inner", F.max(value).over(inside))
+    maxima = tagged.groupBy(*keys).agg(F.max(value).alias("_cmax"))
+    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = maxima.withColumn("_prev", F.max("_cmax").over(earlier)).select(*keys, "_prev")
+    joined = within.join(prefix, keys)
+    return joined.withColumn(column, F.greatest("_prev", "_inner")).select(*df.columns, column)

@@ -16,7 +16,7 @@ from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import CODED, LISTED, first_non_null
 from tablewright.operators.joins import hot_keys, join_actor, lookup_dimension
 from tablewright.operators.rows import filter_new, filter_updated, latest_per_key, union_by_name
-from tablewright.operators.sequence import running_max_before
+from tablewright.operators.sequence import running_max_in_storage_order
 from tablewright.operators.schema import (cast_to_target, conform_to_schema, map_fields, rename_drop,
                                           schema_of, select_fields)
 from tablewright.plans.attestation import (ATTESTATION_FIELD_MAPPING, ATTESTATION_TARGET, AUDIT_TARGET,
@@ -390,11 +390,8 @@ def audit_late_arrivals(spark: SparkSession, folder: str, allowed_lateness: time
     and the reason reloads replace whole time windows. Arrival jitter of
     minutes or hours stays under the default of one day.
     """
-    audit = table(spark, folder, "attestation_audit").select(
-        "audt_id", "fac_atsttn_id", "audt_ts", F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    newest = running_max_before(audit, "audt_ts", [F.col("_mtime"), F.col("_file"), F.col("_row")],
-                                "newest_before")
+    audit = table(spark, folder, "attestation_audit")
+    newest = running_max_in_storage_order(audit, "audt_ts", "newest_before")
     delay_us = F.expr("timestampdiff(MICROSECOND, audt_ts, newest_before)")
     late = newest.filter(delay_us > F.lit(int(allowed_lateness.total_seconds() * 1_000_000)))
     return late.select("audt_id", "fac_atsttn_id", "audt_ts", "newest_before",

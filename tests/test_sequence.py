@@ -52,3 +52,24 @@ def test_running_max_before_matches_brute_force(spark):
         assert out[pos] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_running_max_in_storage_order_matches_brute_force(spark, tmp_path):
+    from tablewright.operators.sequence import running_max_in_storage_order
+    values = [((i * 7919) % 113) if i % 11 else None for i in range(900)]
+    path = str(tmp_path / "stored")
+    # Three files written one after another, each holding rows in their stored order.
+    for part in range(3):
+        rows = list(enumerate(values))[part * 300:(part + 1) * 300]
+        spark.createDataFrame(rows, "pos int, v int").coalesce(1).write.mode("append").parquet(path)
+    df = spark.read.parquet(path)
+    out = running_max_in_storage_order(df, "v", "m", chunk_rows=64)
+    stored = df.select("pos", F.col("_metadata.file_modification_time").alias("t"),
+                       F.col("_metadata.file_path").alias("f"), F.col("_metadata.row_index").alias("r"))
+    order = [r.pos for r in sorted(stored.collect(), key=lambda r: (r.t, r.f, r.r))]
+    got = {r.pos: r.m for r in out.collect()}
+    best = None
+    for pos in order:
+        assert got[pos] == best
+        if values[pos] is not None:
+            best = values[pos] if best is None else max(best, values[pos])
