@@ -155,3 +155,22 @@ def migrate(spark: SparkSession, source_table: str, target_table: str, ledger_pa
     append_to_table(build(fresh.drop(FILE_COLUMN), **statics), target_table)
     # The ledger is unchanged until this commit, so the same files are listed again.
     ledger.commit(fresh)
+
+
+def migrate_incrementally(spark: SparkSession, source_table: str, target_table: str, checkpoint: str,
+                          build, static_tables: dict[str, str] | None = None) -> int:
+    """Load what is new in ``source_table`` into ``target_table`` exactly once, by catalog name.
+
+    For sources stored as a folder of files (the usual layout), the source
+    table is read as a stream and each run processes the files added since
+    the last one (``availableNow``). The checkpoint records progress and the
+    file sink commits each batch atomically, so unlike :func:`migrate` there
+    is no window in which a failure could load a file twice. ``build`` must be
+    row-by-row or join static tables only. Returns the input row count Spark
+    reports for the run (0 when nothing new arrived).
+    """
+    from tablewright.streaming.incremental import load_available
+
+    statics = {k: spark.table(v) for k, v in (static_tables or {}).items()}
+    stream = spark.readStream.table(source_table)
+    return load_available(stream, target_table, checkpoint, lambda rows: build(rows, **statics))

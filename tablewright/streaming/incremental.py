@@ -37,7 +37,9 @@ def load_available(stream: DataFrame, target_table: str, checkpoint: str,
     """Append every not yet loaded row of ``stream`` to ``target_table``, then stop.
 
     Rows are conformed to the target's schema (names, order, types; null
-    where a value does not fit). Returns the number of rows this run added.
+    where a value does not fit). Returns the input row count Spark reports
+    for the run (after filters pushed into the scan), 0 when nothing new
+    arrived.
     """
     spark = stream.sparkSession
     out = transform(stream) if transform else stream

@@ -118,3 +118,35 @@ def test_incremental_load_in_bounded_batches(spark, tmp_path):
     assert load_available(stream, "inc_small", checkpoint) == 3
     assert sorted(r.id for r in spark.table("inc_small").collect()) == [0, 1, 2]
     spark.sql("DROP TABLE inc_small")
+
+
+def test_migrate_incrementally_by_catalog_name(spark, tmp_path):
+    from tablewright.plans.attestation import ATTESTATION_SOURCE, ATTESTATION_TARGET, build_attestations, \
+        migrate_incrementally
+    # Made-up attestation rows and users.
+    rows = [(Decimal(1), Decimal(10), Decimal(3), Decimal(2021), "Y", None, None, "u1", datetime(2021, 1, 1), None, None),
+            (Decimal(2), Decimal(10), Decimal(3), Decimal(2021), "N", None, None, None, datetime(2021, 1, 2), None, None)]
+    folder = str(tmp_path / "attestation")
+    spark.createDataFrame(rows, ATTESTATION_SOURCE).write.parquet(folder)
+    spark.sql(f"CREATE TABLE att_src USING parquet LOCATION '{folder}'")
+    spark.createDataFrame([("u1", "Ann", "One")], "user_name string, first_name string, last_name string") \
+        .createOrReplaceTempView("att_users")
+    ensure_table(spark, "att_tgt", ATTESTATION_TARGET, str(tmp_path / "target"))
+    checkpoint = str(tmp_path / "checkpoint")
+
+    def run():
+        return migrate_incrementally(spark, "att_src", "att_tgt", checkpoint,
+                                     lambda src, users: build_attestations(src, users), {"users": "att_users"})
+
+    def loaded():
+        return sorted((int(r.fac_atsttn_id), r.atstr_1st_name) for r in spark.table("att_tgt").collect())
+
+    run()
+    assert loaded() == [(1, "Ann")]
+    assert run() == 0
+    assert loaded() == [(1, "Ann")]
+    spark.createDataFrame(rows[:1], ATTESTATION_SOURCE).write.mode("append").parquet(folder)
+    run()
+    assert loaded() == [(1, "Ann"), (1, "Ann")]
+    spark.sql("DROP TABLE att_src")
+    spark.sql("DROP TABLE att_tgt")
