@@ -4,9 +4,11 @@ Every join here is an equality join on one column per side, so null keys
 never match and repeated keys multiply rows. Spark chooses the algorithm:
 it broadcasts a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides;
-adaptive execution revisits the choice with runtime sizes. Keys known to be
-hot (one value holding a large share of rows) can be salted explicitly with
-:func:`left_join_hot_keys`.
+adaptive execution revisits the choice with runtime sizes and splits skewed
+partitions of left, semi and anti joins. Hot keys (one value holding a large
+share of rows) are salted explicitly where that is not enough: in left joins
+on known hot actors (:func:`left_join_hot_keys`) and in full outer joins,
+which adaptive execution cannot split (:func:`equi_join`).
 """
 
 from __future__ import annotations
@@ -235,6 +237,8 @@ def join_chain(frames: Mapping[str, DataFrame], edges: Sequence[Edge],
     ``frames`` maps table ids to frames whose columns do not collide (see
     :func:`tablewright.operators.schema.prefix_columns`); ``columns`` maps
     ``(table, column)`` to the frame column name. One table passes through.
+    Every step goes through :func:`equi_join`, so full outer steps salt
+    null and hot keys.
     """
     edges = merge_edges(edges)
     first, steps = join_order(list(frames), edges)
