@@ -151,3 +151,25 @@ def test_audit_late_arrivals(spark, folder):
     """
     assert_same_rows(out, folder, sql)
     assert out.count() > 0
+
+
+LATEST_ATTESTATION_SQL = """
+SELECT fac_atsttn_id, max(updt_ts) AS updt_ts,
+       max(creat_ts) FILTER (WHERE updt_ts IS NOT DISTINCT FROM m) AS creat_ts
+FROM (SELECT *, max(updt_ts) OVER (PARTITION BY fac_atsttn_id) AS m FROM attestation)
+GROUP BY fac_atsttn_id
+"""
+
+
+def test_attestation_latest_and_current_state(spark, folder):
+    _, expected = duckdb_result(folder, LATEST_ATTESTATION_SQL)
+    latest = {r[0]: (r[1], r[2]) for r in expected}
+    rows = attestation.attestation_latest_per_id(spark, folder).collect()
+    assert len(rows) == len(latest) == len({r.fac_atsttn_id for r in rows})
+    assert {r.fac_atsttn_id: (r.updt_ts, r.creat_ts) for r in rows} == latest
+    dropped = {r.fac_atsttn_id for r in rows if r.creat_by_name is None and r.updt_by_name is None}
+    current = attestation.attestation_current_state(spark, folder)
+    again = attestation.attestation_current_state(spark, folder).collect()
+    assert current.count() == len(again) == len(latest) - len(dropped)
+    ids = [r.fac_atsttn_id for r in again]
+    assert len(ids) == len(set(ids)) and not set(ids) & dropped
