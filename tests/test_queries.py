@@ -1,6 +1,7 @@
 """Jobs over the supplied tables, compared with DuckDB statements of their results."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,13 @@ def test_attestation_latest_and_current_state(spark, folder):
     assert current.count() == len(again) == len(latest) - len(dropped)
     ids = [r.fac_atsttn_id for r in again]
     assert len(ids) == len(set(ids)) and not set(ids) & dropped
+
+
+def test_fused_actor_join_equals_split_and_union(spark, folder):
+    from tablewright.plans.attestation import with_actor_names, with_actor_names_split
+    from tablewright.queries.tables import table
+    rows = table(spark, folder, "attestation")
+    users = table(spark, folder, "portal_users").select("user_name", "first_name", "last_name")
+    fused = with_actor_names(rows, users)
+    split = with_actor_names_split(rows, users).select(*fused.columns)
+    assert Counter(map(tuple, fused.collect())) == Counter(map(tuple, split.collect()))
