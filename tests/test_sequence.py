@@ -1,3 +1,5 @@
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -73,3 +75,15 @@ def test_running_max_in_storage_order_matches_brute_force(spark, tmp_path):
         assert got[pos] == best
         if values[pos] is not None:
             best = values[pos] if best is None else max(best, values[pos])
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(ids=st.lists(st.one_of(st.none(), st.integers(0, 50)), min_size=0, max_size=60),
+       parts=st.integers(1, 6), start=st.integers(0, 1000))
+def test_fill_sequence_properties(spark, ids, parts, start):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(ids)], "k int, id long").repartition(parts)
+    out = {r.k: r.sk for r in fill_sequence(df, ["id"], start, "sk").collect()}
+    assert sorted(out) == list(range(len(ids)))
+    minted = sorted(out[k] for k, v in enumerate(ids) if v is None)
+    assert minted == list(range(start + 1, start + 1 + len(minted)))
+    assert all(out[k] == v for k, v in enumerate(ids) if v is not None)
