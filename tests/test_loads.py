@@ -150,3 +150,13 @@ def test_migrate_incrementally_by_catalog_name(spark, tmp_path):
     assert loaded() == [(1, "Ann"), (1, "Ann")]
     spark.sql("DROP TABLE att_src")
     spark.sql("DROP TABLE att_tgt")
+
+
+def test_typed_csv_matches_columns_by_header(spark, tmp_path):
+    path = tmp_path / "reordered.csv"
+    # Made-up standings with the columns in another order than the schema.
+    path.write_text("Season,League,Points,Goals Allowed,Goals,Draws,Losses,Wins,Games,Team\n"
+                    "2003,L2,10,5,7,1,2,3,6,Some Team\n")
+    row = load_standings_csv(spark, str(path)).first()
+    assert (row.team, row.games, row.wins, row.goals_allowed, row.league_cd, row.season_yr) == \
+        ("Some Team", 6, 3, 5, "L2", 2003)

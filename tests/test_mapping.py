@@ -184,3 +184,22 @@ def test_mixed_types_merge_as_text_without_conforming(spark, world):
     rules = read_rules(_mapping(spark, [("V", "string", "FROM SRC.ORDERS.EXT_ID SRC.ORDERS.STATUS")]), "T")
     out = build_target(spark, rules, lambda db, t: tables[t.lower()], conform=False)
     assert sorted(r.v or "" for r in out.collect()) == ["", "a", "b", "c"]
+
+
+def test_unknown_alias_raises(spark, world):
+    from tablewright.sources.catalog import UnknownAliasError, alias_map, read_by_alias
+    tables, _, aliases = world
+    resolved = alias_map(aliases, "prod")
+    assert resolved[("SRC", "PEOPLE")] == ("db", "people")
+    with pytest.raises(UnknownAliasError, match="SRC.NOPE"):
+        read_by_alias(lambda db, t: tables[t], resolved, "SRC", "NOPE")
+
+
+def test_date_rule_filters_half_open(spark, world):
+    tables, codes, aliases = world
+    dated = spark.createDataFrame([(1, datetime(2021, 1, 1)), (2, datetime(2021, 12, 31, 23)),
+                                   (3, datetime(2022, 1, 1)), (4, None)], "order_id long, at timestamp_ntz")
+    rules = [("ORDER_ID", "bigint", "FROM SRC.ORDERS.ORDER_ID"),
+             ("IN_2021", None, "DATE SRC.ORDERS.AT 2021-01-01 2022-01-01")]
+    out = migrate_by_mapping(spark, _mapping(spark, rules), "T", aliases, lambda db, t: dated, codes)
+    assert sorted(r.order_id for r in out.collect()) == [1, 2]
