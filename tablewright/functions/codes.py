@@ -55,9 +55,27 @@ def inline_translation(column: Column, pairs: list[tuple[object, str | None]],
         F.lit(unknown))
 
 
+def _as_type(code, column_type: T.DataType):
+    """A code read as text, converted for comparison with a column of another type (None if it cannot be)."""
+    if code is None or isinstance(column_type, T.StringType):
+        return code
+    try:
+        if isinstance(column_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
+            return int(code)
+        if isinstance(column_type, (T.DoubleType, T.FloatType)):
+            return float(code)
+        if isinstance(column_type, T.DecimalType):
+            from decimal import Decimal
+            return Decimal(code)
+    except (TypeError, ValueError, ArithmeticError):
+        return None
+    return code
+
+
 def translate(df: DataFrame, column: str, codes: DataFrame, output: str,
               code: str = "code_val", value: str = "code_desc", order: str = "seq_num",
-              unknown: str = UNKNOWN, inline_limit: int = INLINE_LIMIT) -> DataFrame:
+              unknown: str = UNKNOWN, inline_limit: int = INLINE_LIMIT,
+              entries: list[tuple] | None = None) -> DataFrame:
     """Add ``output``: ``column`` translated through ``codes``; rows are never added or lost.
 
     ``codes`` holds one code table (``code``, ``value``, ``order`` columns).
@@ -65,14 +83,19 @@ def translate(df: DataFrame, column: str, codes: DataFrame, output: str,
     code is cast to that type, and codes that do not convert match nothing.
     A short table is read to the driver in one pass (at most
     ``inline_limit + 1`` rows) and inlined; a longer one is joined.
+    ``entries`` may give the table's ``(code, description, order)`` rows
+    already read, which saves that pass.
     """
     column_type = df.schema[column].dataType
     raw = codes.select(F.col(code).try_cast(column_type).alias("_code"), F.col(value).alias("_desc"),
                        F.col(order).alias("_order"))
-    rows = raw.limit(inline_limit + 1).collect()
+    if entries is None:
+        rows = [(r["_code"], r["_desc"], r["_order"]) for r in raw.limit(inline_limit + 1).collect()]
+    else:
+        rows = [(_as_type(c, column_type), d, o) for c, d, o in entries]
     if len(rows) <= inline_limit:
-        first = sorted((r for r in rows if r["_code"] is not None), key=lambda r: (r["_order"] is None, r["_order"]))
-        pairs = [(r["_code"], r["_desc"]) for r in first]
+        first = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[2] is None, r[2]))
+        pairs = [(c, d) for c, d, _ in first]
         return df.withColumn(output, inline_translation(F.col(f"`{column}`"), pairs, unknown))
     entries = first_entries(raw, "_code", "_desc", "_order").filter(F.col("_code").isNotNull())
     keyed = entries.withColumn("_hit", F.lit(True))

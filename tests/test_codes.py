@@ -37,3 +37,14 @@ def test_empty_code_table_gives_unk(spark):
     df = spark.createDataFrame([("a",)], "cd string")
     assert translate(df, "cd", codes, "desc").first().desc == "UNK"
     assert translate(df, "cd", codes, "desc", inline_limit=0).select(F.col("desc")).first().desc == "UNK"
+
+
+def test_preread_entries_give_the_same_translation(spark):
+    codes = _codes(spark)
+    df = spark.createDataFrame([(i, c) for i, c in enumerate(["a", "b", "c", "A", None])], "id int, cd string")
+    entries = [(r.code_val, r.code_desc, r.seq_num) for r in codes.collect()]
+    assert sorted(translate(df, "cd", codes, "d", entries=entries).collect()) == sorted(
+        translate(df, "cd", codes, "d").collect())
+    numeric = spark.createDataFrame([(1,), (2,)], "n int")
+    out = translate(numeric, "n", codes, "d", entries=[("01", "one", 1), ("x", "bad", 2)]).orderBy("n")
+    assert [r.d for r in out.collect()] == ["one", "UNK"]
