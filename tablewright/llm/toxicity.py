@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -197,22 +198,39 @@ def _text_words(text: str) -> set[str]:
     return {word for chunk in set(text.lower().split()) for word in _INNER.findall(chunk)}
 
 
+def _without_copies(word_sets: list[set[str]]) -> list[set[str]]:
+    """One of each group of near-equal word sets, so that words of a text with many copies don't look common."""
+    seen, kept = set(), []
+    for words in sorted(word_sets, key=len, reverse=True):
+        hashes = np.array([zlib.crc32(w.encode()) for w in words] or [0], np.uint64)
+        lows = [int((hashes * np.uint64(2 * k + 0x9E3779B1) % np.uint64(1 << 32)).min()) for k in range(12)]
+        bands = {(k, lows[k], lows[k + 1]) for k in range(0, 12, 2)}
+        if seen.isdisjoint(bands):
+            kept.append(words)
+        seen |= bands
+    return kept
+
+
 def _lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[list[str], list[str]]:
     """Words, and stems with several endings, that set toxic texts apart."""
     def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([list(_text_words(t)) for t in batch["text"].to_pylist()], pa.list_(pa.string()))], ["words"])
 
-    hits, endings = Counter(), Counter()
-    seen: set[str] = set()
-    for (words,) in sample.filter("label = 1").select("text").mapInArrow(word_sets, "words array<string>").toLocalIterator():
+    hits, likeliest = Counter(), Counter()
+    toxic_sets = [set(words) for (words,) in sample.filter("label = 1").select("text").mapInArrow(word_sets, "words array<string>").collect()]
+    different = _without_copies(toxic_sets)
+    for words in different:
         hits.update(words)
         hits.update({w[:k] + "*" for w in words for k in STEM_LETTERS if len(w) > k})
-        for w in set(words) - seen:
-            endings.update(w[:k] + "*" for k in STEM_LETTERS if len(w) > k)
-        seen.update(words)
+    for word in set().union(*different):
+        for k in STEM_LETTERS:
+            if len(word) > k:
+                likeliest[word[:k] + "*"] = max(likeliest[word[:k] + "*"], hits[word])
+    n_toxic = len(different)
     least = max(3, n_toxic // 200)
-    terms = sorted(t for t, n in hits.items() if n >= least and (t[-1] != "*" and len(t) > 2 or endings[t] >= 4))
+    # A stem counts if it takes many endings, not if one word has it.
+    terms = sorted(t for t, n in hits.items() if n >= least and (t[-1] != "*" and len(t) > 2 or 2 * likeliest[t] <= n))
     index = {t: i for i, t in enumerate(terms)}
 
     def clean_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,7 +256,8 @@ def _lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[list[str],
             continue
         while longer := [t for t in chosen if t[-1] == "*" and len(t) == len(stem) + 2 and t.startswith(stem) and chosen[t] >= 0.9 * chosen[stem + "*"]]:
             stem = longer[0][:-1]  # as long as hardly a text is lost
-        stems.append(stem)
+        if stem not in stems:
+            stems.append(stem)
     return [t for t in chosen if t[-1] != "*" and not any(t.startswith(s) for s in stems)], stems
 
 
