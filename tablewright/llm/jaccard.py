@@ -35,8 +35,9 @@ def bands_for(similarity: float, recall: float, hashes: int = 64) -> tuple[int,
     best = (math.ceil(math.log(1 - recall) / math.log(1 - similarity)), 1)
     for rows in range(2, hashes + 1):
         bands = math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
-        if bands * rows <= hashes:
-            best = (bands, rows)
+        if bands * rows > hashes:  # longer bands need more values still
+            break
+        best = (bands, rows)
     return best
 
 

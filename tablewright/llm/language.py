@@ -137,7 +137,7 @@ def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text
         at = place[gram // size]
         fourth[at[at >= 0], (gram % size)[at >= 0]] = n[at >= 0]
         costs[size ** 2:, :, i] = -np.log2(_escaped(fourth, p2[chosen % size ** 2]))
-    return LanguageModel(languages, nodes, costs.reshape(-1, len(languages)))
+    return LanguageModel(languages, nodes, costs.reshape(-1 if languages else 0, len(languages)))
 
 
 def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:

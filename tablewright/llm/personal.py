@@ -84,7 +84,7 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
 
 def describe(text: str, start: int, kind: int, end: int) -> list[float]:
     """Format and context of a candidate. What makes the strict patterns match (a leading plus, a Luhn sum, a field name) is left out."""
-    span, before = text[start:end], text[max(0, start - 40):start]
+    span, before = text[start:end], text[max(0, start - 40):start].rstrip("+")
     digits = sum(c.isdigit() for c in span)
     groups = re.split(r"[^0-9]+", span.strip("()"))
     counts = np.array([span.count(c) for c in set(span)]) / len(span)
@@ -153,12 +153,18 @@ def boost(x: np.ndarray, y: np.ndarray, rounds: int = 40, depth: int = 3, rate:
 
 
 def calibrate(scores: np.ndarray, y: np.ndarray, precision: float) -> float:
-    """The lowest score from which at least ``precision`` of the held-out candidates are right; infinite if there is none."""
+    """The lowest score from which at least ``precision`` of the held-out candidates are right; infinite if there is none.
+
+    The threshold lies midway to the next lower score, so new candidates just like the accepted ones pass.
+    """
     order = np.argsort(-scores, kind="stable")
     right = np.cumsum(y[order]) / np.arange(1, len(y) + 1)
     last = np.r_[scores[order][1:] < scores[order][:-1], True] if len(y) else np.zeros(0, bool)
     good = np.flatnonzero(last & (right >= precision))
-    return float(scores[order][good[-1]]) if len(good) else math.inf
+    if not len(good):
+        return math.inf
+    ranked = scores[order]
+    return float(ranked[good[-1]:good[-1] + 2].mean())
 
 
 def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_docs: int = TRAIN_DOCS, precision: float = PRECISION) -> Trees:

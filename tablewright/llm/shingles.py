@@ -93,7 +93,7 @@ def gram_hashes(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndar
     counts = np.diff(rows)
     weights = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     grams = np.zeros(len(words), np.uint64)
-    for j in range(size):
+    for j in range(min(size, len(words))):
         grams[:len(words) - j] += words[j:] * weights[j]
     keep = np.ones(len(words), bool)
     for j in range(1, size):  # the last size - 1 words of a row begin no full gram
