@@ -5,22 +5,16 @@ twice, the entry with the lowest position wins. A code that is not listed,
 or a null code, translates to ``'UNK'``; a listed code whose description is
 null translates to null. Codes match exactly: case and white space count.
 
-Code tables are configuration and usually short. Up to
-``INLINE_LIMIT`` entries the table becomes a literal map inside the
-expression, which needs no join at all; a map lookup compares the keys one
-by one, so longer tables are joined instead: their de-duplicated entries
-are broadcast (one hash probe per row) when Spark's size estimate allows it,
-and shuffled otherwise.
+The de-duplicated entries are joined to the rows: broadcast, with one hash
+probe per row, when Spark's size estimate allows it, and shuffled otherwise.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 UNKNOWN = "UNK"
-INLINE_LIMIT = 32
 
 
 def first_entries(codes: DataFrame, code: str = "code_val", value: str = "code_desc",
@@ -40,65 +34,18 @@ def code_table(codes: DataFrame, table_name: str, name_column: str = "code_tbl_n
     return codes.filter(F.col(name_column) == table_name)
 
 
-def inline_translation(column: Column, pairs: list[tuple[object, str | None]],
-                       unknown: str = UNKNOWN) -> Column:
-    """Translate ``column`` through literal ``(code, description)`` pairs (first wins)."""
-    seen: dict = {}
-    for key, desc in pairs:
-        if key is not None and key not in seen:
-            seen[key] = desc
-    if not seen:
-        return F.lit(unknown)
-    mapping = F.create_map(*[item for key, desc in seen.items()
-                             for item in (F.lit(key), F.lit(desc).cast(T.StringType()))])
-    return F.when(F.map_contains_key(mapping, column), F.try_element_at(mapping, column)).otherwise(
-        F.lit(unknown))
-
-
-def _as_type(code, column_type: T.DataType):
-    """A code read as text, converted for comparison with a column of another type (None if it cannot be)."""
-    if code is None or isinstance(column_type, T.StringType):
-        return code
-    try:
-        if isinstance(column_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-            return int(code)
-        if isinstance(column_type, (T.DoubleType, T.FloatType)):
-            return float(code)
-        if isinstance(column_type, T.DecimalType):
-            from decimal import Decimal
-            return Decimal(code)
-    except (TypeError, ValueError, ArithmeticError):
-        return None
-    return code
-
-
 def translate(df: DataFrame, column: str, codes: DataFrame, output: str,
               code: str = "code_val", value: str = "code_desc", order: str = "seq_num",
-              unknown: str = UNKNOWN, inline_limit: int = INLINE_LIMIT,
-              entries: list[tuple] | None = None) -> DataFrame:
+              unknown: str = UNKNOWN) -> DataFrame:
     """Add ``output``: ``column`` translated through ``codes``; rows are never added or lost.
 
     ``codes`` holds one code table (``code``, ``value``, ``order`` columns).
     Codes are compared with the column's type: for a non-text column each
     code is cast to that type, and codes that do not convert match nothing.
-    A short table is read to the driver in one pass (at most
-    ``inline_limit + 1`` rows) and inlined; a longer one is joined.
-    ``entries`` may give the table's ``(code, description, order)`` rows
-    already read, which saves that pass.
     """
-    column_type = df.schema[column].dataType
-    raw = codes.select(F.col(code).try_cast(column_type).alias("_code"), F.col(value).alias("_desc"),
+    raw = codes.select(F.col(code).try_cast(df.schema[column].dataType).alias("_code"), F.col(value).alias("_desc"),
                        F.col(order).alias("_order"))
-    if entries is None:
-        rows = [(r["_code"], r["_desc"], r["_order"]) for r in raw.limit(inline_limit + 1).collect()]
-    else:
-        rows = [(_as_type(c, column_type), d, o) for c, d, o in entries]
-    if len(rows) <= inline_limit:
-        first = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[2] is None, r[2]))
-        pairs = [(c, d) for c, d, _ in first]
-        return df.withColumn(output, inline_translation(F.col(f"`{column}`"), pairs, unknown))
-    entries = first_entries(raw, "_code", "_desc", "_order").filter(F.col("_code").isNotNull())
-    keyed = entries.withColumn("_hit", F.lit(True))
-    joined = df.join(keyed, F.col(f"`{column}`") == F.col("_code"), "left")
+    entries = first_entries(raw, "_code", "_desc", "_order").withColumn("_hit", F.lit(True))
+    joined = df.join(entries, F.col(f"`{column}`") == F.col("_code"), "left")
     return (joined.withColumn(output, F.when(F.col("_hit"), F.col("_desc")).otherwise(F.lit(unknown)))
             .drop("_code", "_desc", "_hit"))

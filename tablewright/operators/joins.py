@@ -5,10 +5,9 @@ never match and repeated keys multiply rows. Spark chooses the algorithm:
 it broadcasts a side whose estimated size is under
 ``spark.sql.autoBroadcastJoinThreshold`` and otherwise shuffles both sides;
 adaptive execution revisits the choice with runtime sizes and splits skewed
-partitions of left, semi and anti joins. Hot keys (one value holding a large
-share of rows) are salted explicitly where that is not enough: in left joins
-on known hot actors (:func:`left_join_hot_keys`) and in full outer joins,
-which adaptive execution cannot split (:func:`equi_join`).
+partitions of inner, left, semi and anti joins. Full outer joins, which it
+cannot split, are put together from those (:func:`equi_join`); known hot actors
+can be salted beforehand (:func:`left_join_hot_keys`).
 """
 
 from __future__ import annotations
@@ -51,16 +50,18 @@ def hot_keys(df: DataFrame, key: Column, share: float) -> list:
 
 
 def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
-                       hot: Sequence, salts: int = 32) -> DataFrame:
+                       hot: Sequence, salts: int | None = None) -> DataFrame:
     """Left join that spreads each hot key's left rows over ``salts`` tasks.
 
     Left rows with a hot key get a salt in ``[0, salts)`` from a hash of the
     row; the right rows of hot keys are copied once per salt, so every
     salted left row still meets its partners and the result equals the plain
-    left join. Other keys use salt 0 only.
+    left join. Other keys use salt 0 only. By default there are as many salts
+    as shuffle partitions, so a hot key is spread as wide as all other rows.
     """
     if not hot:
         return left.join(right, left_key == F.col(right_key), "left")
+    salts = salts or int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot_values = F.array(*[F.lit(v) for v in hot])
     # Null keys never match, so they can share the spreading without copying any right row.
     is_hot_left = left_key.isNull() | F.coalesce(F.array_contains(hot_values, left_key), F.lit(False))
@@ -74,56 +75,31 @@ def left_join_hot_keys(left: DataFrame, right: DataFrame, left_key: Column, righ
     return joined.drop("_salt", "_rsalt")
 
 
-NULL_SPREAD = 32
-
-
 FULL_JOINS = ("full", "outer", "fullouter", "full_outer")
-HOT_SHARE = 0.01
 
 
-def equi_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, how: str,
-              spread: int = NULL_SPREAD, spread_nulls: bool | None = None,
-              hot_share: float | None = None) -> DataFrame:
+def equi_join(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column, how: str) -> DataFrame:
     """``left.join(right, left_key == right_key, how)`` that stays balanced for full joins.
 
-    A shuffled join sends all rows of one key to one task. For left, right,
-    semi and anti joins adaptive execution splits such a skewed partition on
-    the kept side; for a full outer join it cannot, so there this function
-    salts the keys itself (``spread_nulls`` and ``hot_share`` force or
-    change that choice):
-
-    * rows with a null key, which never match, get a salt in
-      ``[0, spread)`` from a hash of the row;
-    * keys of ``left`` holding more than ``hot_share`` of its rows (at most
-      ``1 / hot_share`` keys, counted map-side) get the same salt on the left,
-      and their right rows are copied once per salt. Copies that meet no
-      left row in their salt are dropped: the key has left rows, so every
-      right row of it is matched in some salt.
-
-    The result equals the plain join.
+    A shuffled join sends all rows of one key to one task. Adaptive execution
+    splits such a partition in inner joins on both sides, and in left and anti
+    joins on the kept side, but never in a full outer join. That is therefore
+    put together from the matches and the rows of either side that have none,
+    null keys included. No key is counted beforehand, and the result equals
+    the plain join.
     """
-    full = how in FULL_JOINS
-    if spread_nulls is None:
-        spread_nulls = full
-    if hot_share is None:
-        hot_share = HOT_SHARE if full else 0
-    hot = hot_keys(left, left_key, hot_share) if hot_share else []
-    if not spread_nulls and not hot:
+    if how not in FULL_JOINS:
         return left.join(right, left_key == right_key, how)
-    hot_values = F.array(*[F.lit(v) for v in hot]) if hot else None
-    left_hot = F.coalesce(F.array_contains(hot_values, left_key), F.lit(False)) if hot else F.lit(False)
-    right_hot = F.coalesce(F.array_contains(hot_values, right_key), F.lit(False)) if hot else F.lit(False)
-    left_null = left_key.isNull() if spread_nulls else F.lit(False)
-    right_null = right_key.isNull() if spread_nulls else F.lit(False)
-    a = left.select("*", F.when(left_null | left_hot, _row_salt(left, spread)).otherwise(F.lit(0)).alias("_lsalt"))
-    copies = (F.when(right_hot, F.sequence(F.lit(0), F.lit(spread - 1)))
-              .when(right_null, F.array(_row_salt(right, spread))).otherwise(F.array(F.lit(0))))
-    b = right.select("*", F.explode(copies).alias("_rsalt"), right_hot.alias("_rhot"))
-    joined = a.join(b, (left_key == right_key) & (F.col("_lsalt") == F.col("_rsalt")), how)
-    if hot and how not in ("inner", "left", "leftouter", "left_outer", "semi", "leftsemi", "left_semi",
-                           "anti", "leftanti", "left_anti"):
-        joined = joined.filter(~(F.col("_lsalt").isNull() & F.coalesce(F.col("_rhot"), F.lit(False))))
-    return joined.drop("_lsalt", "_rsalt", "_rhot")
+
+    def unmatched(kept: DataFrame, kept_key: Column, other: DataFrame, other_key: Column) -> DataFrame:
+        return kept.join(other.select(other_key.alias("_other_key")), kept_key == F.col("_other_key"), "left_anti")
+
+    def nulls(side: DataFrame) -> list[Column]:
+        return [F.lit(None).cast(f.dataType).alias(f.name) for f in side.schema]
+
+    return (left.join(right, left_key == right_key)
+            .union(unmatched(left, left_key, right, right_key).select("*", *nulls(right)))
+            .union(unmatched(right, right_key, left, left_key).select(*nulls(left), "*")))
 
 
 def join_actor(df: DataFrame, users: DataFrame, creator: str = "creat_by_name", updater: str = "updt_by_name",
@@ -237,8 +213,8 @@ def join_chain(frames: Mapping[str, DataFrame], edges: Sequence[Edge],
     ``frames`` maps table ids to frames whose columns do not collide (see
     :func:`tablewright.operators.schema.prefix_columns`); ``columns`` maps
     ``(table, column)`` to the frame column name. One table passes through.
-    Every step goes through :func:`equi_join`, so full outer steps salt
-    null and hot keys.
+    Every step goes through :func:`equi_join`, so full outer steps
+    stay balanced.
     """
     edges = merge_edges(edges)
     first, steps = join_order(list(frames), edges)

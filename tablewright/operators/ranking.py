@@ -60,11 +60,6 @@ def first_row_at_max(df: DataFrame, value: str | Column, tie_break: Sequence[str
     return best.select(*[F.col("_row")[c].alias(c) for c in df.columns])
 
 
-def sort_desc_stable(df: DataFrame, value: str | Column, tie_break: Sequence[str | Column]) -> DataFrame:
-    """Rows by ``value`` descending (nulls last), ties by ``tie_break`` ascending."""
-    return df.orderBy(_cols([value])[0].desc_nulls_last(), *_cols(tie_break))
-
-
 def top_k(df: DataFrame, value: str | Column, k: int, tie_break: Sequence[str | Column],
           place: str = "place", partition_by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the largest value (nulls last), with their ``place`` 1..k.

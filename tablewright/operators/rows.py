@@ -51,8 +51,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     best = (df.groupBy(*[F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(keys)])
             .agg(F.max_by(row, F.struct(*order_cols)).alias("_row")))
     return best.select(*[F.col("_row")[c].alias(c) for c in df.columns])
-
-
-def drop_exact_copies(df: DataFrame) -> DataFrame:
-    """Remove rows repeated whole; aggregation-based, combined map-side."""
-    return df.dropDuplicates()

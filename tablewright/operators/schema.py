@@ -70,11 +70,6 @@ def rename_drop(df: DataFrame, renames: Mapping[str, str], drop: Iterable[str] =
     return df.select(*cols)
 
 
-def project_expressions(df: DataFrame, expressions: Mapping[str, Column]) -> DataFrame:
-    """Evaluate one expression per output column, named in lower case, in one projection."""
-    return df.select(*[expr.alias(name.lower()) for name, expr in expressions.items()])
-
-
 def prune_to_target(df: DataFrame, target_columns: Iterable[str]) -> DataFrame:
     """Drop every column whose name is not a target column (ignoring case).
 

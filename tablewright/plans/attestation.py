@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.joins import hot_keys, join_actor
 from tablewright.operators.rows import filter_new, filter_updated, union_by_name
 from tablewright.operators.schema import map_fields, schema_of
-from tablewright.sources.ledger import FILE_COLUMN, RunLedger
-from tablewright.sources.sinks import append_to_table
+from tablewright.sources.loads import LoadRecord, load_new_files
 
 # Source column, source type, target column, target type: the columns every
 # attestation-shaped table shares.
@@ -139,22 +138,16 @@ def build_history(history: DataFrame) -> DataFrame:
     return map_fields(history, HISTORY_FIELDS)
 
 
-def migrate(spark: SparkSession, source_table: str, target_table: str, ledger_path: str, job: str,
+def migrate(spark: SparkSession, source_table: str, target_table: str, record_path: str, job: str,
             build, static_tables: dict[str, str] | None = None) -> None:
-    """Load the rows of ``source_table`` that this job has not loaded yet into ``target_table``.
+    """Load the files of ``source_table`` that this job has not loaded yet into ``target_table``, exactly once.
 
-    Sources are read by catalog name. The source rows come only from files
-    the run ledger does not list; after the append the loaded files are
-    committed, so a rerun over the same input adds nothing. ``build`` turns
-    the new source rows (and the static tables, passed by keyword) into rows
-    for the target, which are then conformed to the target's schema.
+    Tables are named as in the catalog; the target is a load table. ``build``
+    turns the new source rows (and the static tables, passed by keyword) into
+    rows for the target, which are then conformed to the target's schema.
     """
-    ledger = RunLedger(spark, ledger_path, job)
-    fresh = ledger.new_rows(spark.table(source_table))
     statics = {k: spark.table(v) for k, v in (static_tables or {}).items()}
-    append_to_table(build(fresh.drop(FILE_COLUMN), **statics), target_table)
-    # The ledger is unchanged until this commit, so the same files are listed again.
-    ledger.commit(fresh)
+    load_new_files(spark.table(source_table), target_table, LoadRecord(spark, record_path, job), lambda rows: build(rows, **statics))
 
 
 def migrate_incrementally(spark: SparkSession, source_table: str, target_table: str, checkpoint: str,
@@ -163,11 +156,8 @@ def migrate_incrementally(spark: SparkSession, source_table: str, target_table:
 
     For sources stored as a folder of files (the usual layout), the source
     table is read as a stream and each run processes the files added since
-    the last one (``availableNow``). The checkpoint records progress and the
-    file sink commits each batch atomically, so unlike :func:`migrate` there
-    is no window in which a failure could load a file twice. ``build`` must be
-    row-by-row or join static tables only. Returns the input row count Spark
-    reports for the run (0 when nothing new arrived).
+    the last one (``availableNow``), in batches of bounded size. ``build`` must
+    be row-by-row or join static tables only. Returns the number of rows added.
     """
     from tablewright.streaming.incremental import load_available
 

@@ -52,12 +52,10 @@ from tablewright.operators.joins import FULL, LEFT, Edge, join_chain
 from tablewright.operators.schema import conform_to_schema, find_column, prefix_columns, type_of
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.sequence import fill_sequence
-from tablewright.plans.rules import MappingError, Rule, code_table_names, find_errors, is_column_ref, read_rules
+from tablewright.plans.rules import MappingError, Rule, code_table_names, find_errors, find_shape_errors, is_column_ref, read_rules
 from tablewright.sources.catalog import TableReader, alias_map, read_by_alias
 
 SEP = "__"
-# Code tables up to this many rows are read to the driver once per run.
-CONFIG_ROWS = 10_000
 
 
 def run_start(spark: SparkSession) -> datetime:
@@ -138,8 +136,12 @@ class _Plan:
         return node
 
     def gather(self) -> None:
-        """First pass: every table and join edge the rules name."""
-        for rule in self.rules:
+        """First pass: every table and join edge the rules name.
+
+        Declared joins come before lookups, which share a declared edge or get
+        a copy of their dimension, so the order of rules makes no difference.
+        """
+        for rule in sorted(self.rules, key=lambda r: r.command == "LOOKUP"):
             command, args = rule.command, rule.args
             for word in args:
                 if is_column_ref(word):
@@ -158,8 +160,7 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
                  functions: Mapping[str, Callable[..., Column]] | None = None,
                  commands: Mapping[str, RuleCommand] | None = None, strict: bool = False,
                  conform: bool = True, streaming: bool = False, sequence_order: Sequence[str] | None = None,
-                 unique_key: str | None = None, unique_order: Sequence[str] = (),
-                 code_rows: list[tuple] | None = None) -> DataFrame:
+                 unique_key: str | None = None, unique_order: Sequence[str] = ()) -> DataFrame:
     """The rows of one target built from its (already checked) rules.
 
     ``reader`` opens a logical ``(DB, TABLE)``; ``codes`` holds the code
@@ -173,8 +174,6 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
     minted numbers; by default that is left open. ``unique_key`` keeps one
     joined row per value of that logical column, the one with the greatest
     ``unique_order`` values (nulls oldest); it is off by default.
-    ``code_rows`` may give the code tables already read, as
-    ``(code_tbl_name, code_val, code_desc, seq_num)`` tuples.
 
     With ``streaming`` the frames may be streams: rules whose result depends
     on rows of other micro-batches are refused (full outer joins, newly
@@ -260,9 +259,7 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             if codes is None:
                 raise ValueError("LOOKUPREF needs code tables")
             out = f"_code_{i}"
-            entries = None if code_rows is None else [(c, d, o) for t, c, d, o in code_rows if t == args[1]]
-            df = code_tables.translate(df, column_name(args[0]), code_tables.code_table(codes, args[1]), out,
-                                       entries=entries)
+            df = code_tables.translate(df, column_name(args[0]), code_tables.code_table(codes, args[1]), out)
             expr = F.col(out)
         elif command == "DATE":
             df = df.filter(range_condition(col(args[0]), args[1], args[2], df.schema[column_name(args[0])].dataType))
@@ -346,17 +343,10 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
     if not rules:
         raise ValueError(f"mapping document has no rules for target {target_table}")
     resolved = alias_map(aliases, env)
-    code_rows = None
-    code_names: set[str] = set()
-    if codes is not None:
-        # Code tables are configuration: read them once when they are small.
-        read = codes.select("code_tbl_name", "code_val", "code_desc", "seq_num").limit(CONFIG_ROWS + 1).collect()
-        if len(read) <= CONFIG_ROWS:
-            code_rows = [tuple(r) for r in read]
-            code_names = {r[0] for r in code_rows if r[0] is not None}
-        else:
-            code_names = code_table_names(codes)
+    code_names = code_table_names(codes) if codes is not None else set()
     errors = find_errors(rules, set(resolved), code_names, (commands or {}).keys(), (functions or {}).keys())
+    bad = {id(r) for r, _ in errors}
+    errors += find_shape_errors([r for r in rules if id(r) not in bad], lambda db, table: read_by_alias(reader, resolved, db, table).columns)
     if errors and on_error == "raise":
         raise MappingError(errors)
     bad = {id(r) for r, _ in errors}
@@ -365,8 +355,7 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
         # One start time for the whole run, so recomputing the rows gives the same values.
         now = run_start(spark)
     rows = build_target(spark, good, lambda db, table: read_by_alias(reader, resolved, db, table), codes,
-                        precedence, now, functions, commands, strict, streaming=streaming, code_rows=code_rows,
-                        **build_options)
+                        precedence, now, functions, commands, strict, streaming=streaming, **build_options)
     if schema is not None:
         rows = conform_to_schema(rows, schema, strict)
     return (rows, errors) if on_error == "skip" else rows

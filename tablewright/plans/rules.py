@@ -12,14 +12,14 @@ to the driver whole; the data they describe never is.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tablewright.sources.catalog import alias_map, resolve_aliases
+from tablewright.sources.catalog import resolve_aliases
 
 # Commands and the fewest arguments each takes.
 MIN_ARGUMENTS = {"FROM": 1, "JOIN": 2, "LEFTJOIN": 2, "LOOKUP": 4, "LOOKUPREF": 2, "DATE": 3, "CUSTOM": 1}
@@ -28,11 +28,6 @@ BUILT_IN_FUNCTIONS = ("GENERATE_SEQ", "CONCATENATE_COLUMNS", "TEXT", "TIMESTAMP"
 
 THREE_PART = re.compile(r"^[^.]+\.[^.]+\.[^.]+$")
 
-ERROR_SCHEMA = T.StructType([
-    T.StructField("target_table", T.StringType()), T.StructField("target_column", T.StringType()),
-    T.StructField("merge_rule", T.StringType()), T.StructField("reason", T.StringType()),
-])
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -81,7 +76,7 @@ def read_rules(mapping: DataFrame, target_table: str | None = None) -> list[Rule
 
     A rule repeated word for word for the same target column is kept once.
     """
-    rows = mapping
+    rows = mapping = with_plain_names(mapping)
     if target_table is not None:
         rows = rows.filter(F.col("target_table") == target_table)
     cols = ["target_table", "target_column", "target_type", "merge_rule"]
@@ -124,12 +119,6 @@ def check_rule(rule: Rule, known_tables: set[tuple[str, str]], code_tables: set[
     return None
 
 
-def known_aliases(aliases: DataFrame, env: str) -> set[tuple[str, str]]:
-    """Logical tables that have an entry for ``env`` (alias tables are configuration)."""
-    rows = aliases.filter(F.col("env_cd") == env).select("alias_db", "alias_tbl").distinct().collect()
-    return {(r["alias_db"], r["alias_tbl"]) for r in rows}
-
-
 def code_table_names(codes: DataFrame, name_column: str = "code_tbl_name") -> set[str]:
     """Names of the code tables in a combined code-values table (one row per name reaches the driver)."""
     return {r[0] for r in codes.select(name_column).distinct().collect() if r[0] is not None}
@@ -146,12 +135,112 @@ def find_errors(rules: Iterable[Rule], known_tables: set[tuple[str, str]], code_
     return out
 
 
-def rule_errors(spark: SparkSession, mapping: DataFrame, aliases: DataFrame, codes: DataFrame,
-                env: str = "prod") -> DataFrame:
-    """One row per bad rule of any target, with the first reason; read before any data."""
-    errors = find_errors(read_rules(mapping), set(alias_map(aliases, env)), code_table_names(codes))
-    rows = [(r.target_table, r.target_column, r.merge_rule, reason) for r, reason in errors]
-    return spark.createDataFrame(rows, ERROR_SCHEMA)
+def _shape_fits(rule: Rule) -> bool:
+    """Whether the arguments of a known command are of the kinds it takes."""
+    args = rule.args
+    refs = lambda words: all(is_column_ref(w) for w in words)
+    if rule.command == "FROM":
+        return refs(args)
+    if rule.command in ("JOIN", "LEFTJOIN"):
+        return refs(args[:2])
+    if rule.command == "LOOKUP":
+        return refs(args[:1]) and args[1].count(".") == 1 and all(args[1].split("."))
+    if rule.command == "LOOKUPREF":
+        return refs(args[:1])
+    if rule.command == "DATE":
+        return refs(args[:1]) and all(_is_time(w) for w in args[1:3])
+    if rule.command == "CUSTOM":
+        function, fargs = args[0], args[1:]
+        if function == "GENERATE_SEQ":
+            return bool(fargs) and bool(re.fullmatch(r"-?[0-9]+", fargs[0])) and refs(fargs[1:])
+        if function == "CONCATENATE_COLUMNS":
+            return bool(fargs) and refs(fargs)
+        if function == "TEXT":
+            return bool(fargs) and not is_column_ref(fargs[-1]) and refs(fargs[:-1])
+        if function == "TIMESTAMP":
+            return refs(fargs)
+    return True
+
+
+def _is_time(word: str) -> bool:
+    try:
+        datetime.fromisoformat(word)
+    except ValueError:
+        return False
+    return True
+
+
+def find_shape_errors(rules: Iterable[Rule], columns: Callable[[str, str], Iterable[str]]) -> list[tuple[Rule, str]]:
+    """Rules that pass :func:`check_rule` but have an argument of the wrong kind or name a column that is not there.
+
+    ``columns`` gives the column names of a logical ``(DB, TABLE)``; each
+    table's schema is read once, its data never.
+    """
+    seen: dict[tuple[str, str], set[str]] = {}
+
+    def exists(db: str, table: str, column: str) -> bool:
+        if (db, table) not in seen:
+            seen[db, table] = {c.upper() for c in columns(db, table)}
+        return column in seen[db, table]
+
+    out = []
+    for rule in rules:
+        if not _shape_fits(rule):
+            out.append((rule, "arguments"))
+            continue
+        named = [tuple(w.split(".")) for w in rule.args if is_column_ref(w)]
+        if rule.command == "LOOKUP":
+            named += [(*rule.args[1].split("."), column) for column in rule.args[2:4]]
+        if not all(exists(*name) for name in named):
+            out.append((rule, "unknown column"))
+    return out
+
+
+def with_plain_names(mapping: DataFrame) -> DataFrame:
+    """A mapping document with lower-case column names and underscores, so files headed ``TARGET TABLE`` read like tables."""
+    return mapping.toDF(*[re.sub(r"\s+", "_", c.strip()).lower() for c in mapping.columns])
+
+
+def _words(rule: Column) -> Column:
+    return F.filter(F.split(F.upper(F.coalesce(rule, F.lit(""))), r"\s+"), lambda w: w != "")
+
+
+def _named_tables(words: Column) -> Column:
+    """The ``DB.TABLE`` names in a rule's words."""
+    args = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+    parts = F.transform(F.filter(args, lambda w: w.rlike(THREE_PART.pattern)), lambda w: F.substring_index(w, ".", 2))
+    lookup = F.when((F.get(words, 0) == "LOOKUP") & (F.size(words) >= 3) & F.get(words, 2).rlike(r"^[^.]+\.[^.]+$"),
+                    F.array(F.get(words, 2))).otherwise(F.array().cast("array<string>"))
+    return F.array_union(parts, lookup)
+
+
+def rule_errors(mapping: DataFrame, aliases: DataFrame, codes: DataFrame, env: str = "prod") -> DataFrame:
+    """One row per bad rule of any target, with the first reason; a rule repeated for one target column counts once.
+
+    The same checks as :func:`check_rule`, as one Spark job over the document.
+    """
+    rules = with_plain_names(mapping)
+    kind = F.lower("target_type") if "target_type" in rules.columns else F.lit(None).cast("string")
+    rules = rules.select("target_table", "target_column", "merge_rule", kind.alias("kind"), _words(F.col("merge_rule")).alias("words"), F.monotonically_increasing_id().alias("at"))
+    known = aliases.filter(F.col("env_cd") == env).select(F.concat_ws(".", "alias_db", "alias_tbl").alias("name")).distinct()
+    # Whether a rule's tables are known depends on its text alone.
+    lost = (rules.select("merge_rule", F.explode(_named_tables(F.col("words"))).alias("name")).join(known, "name", "left_anti")
+            .select(F.col("merge_rule").alias("lost_rule")).distinct())
+    names = codes.select(F.col("code_tbl_name").alias("code_name")).dropna().distinct()
+    command, size = F.get("words", 0), F.size("words")
+    least = F.create_map(*[F.lit(x) for item in MIN_ARGUMENTS.items() for x in item])
+    reason = (F.when(size == 0, "empty")
+              .when(~command.isin(*MIN_ARGUMENTS), "unknown command")
+              .when(size - 1 < F.try_element_at(least, command), "arguments")
+              .when((command == "CUSTOM") & ~F.get("words", 1).isin(*BUILT_IN_FUNCTIONS), "unknown function")
+              .when(F.col("lost_rule").isNotNull(), "unknown table")
+              .when((command == "LOOKUPREF") & F.col("code_name").isNull(), "unknown code table"))
+    bad = (rules.join(lost, F.col("merge_rule") == F.col("lost_rule"), "left")
+           .join(names, F.get("words", 2) == F.col("code_name"), "left")
+           .withColumn("reason", reason).filter("reason IS NOT NULL"))
+    once = bad.groupBy("target_table", F.upper("target_column").alias("_c"), "kind", "words", F.when(size == 0, F.col("at")).alias("_e"))
+    return (once.agg(F.min_by(F.struct("target_column", "merge_rule", "reason"), "at").alias("r"))
+            .select("target_table", "r.target_column", "r.merge_rule", "r.reason"))
 
 
 class MappingError(ValueError):
@@ -171,13 +260,7 @@ def source_tables(mapping: DataFrame, aliases: DataFrame, env: str = "prod") ->
     second word names a table. One row per distinct target and table, joined
     to the first matching alias entry of ``env``; no entry gives nulls.
     """
-    words = F.filter(F.split(F.upper(F.trim(F.col("merge_rule"))), r"\s+"), lambda w: w != "")
-    args = F.slice(words, 2, 1 << 20)
-    parts = F.transform(F.filter(args, lambda w: w.rlike(THREE_PART.pattern)),
-                        lambda w: F.substring_index(w, ".", 2))
-    lookup = F.when((F.get(words, 0) == "LOOKUP") & (F.size(words) >= 3) & F.get(words, 2).rlike(r"^[^.]+\.[^.]+$"),
-                    F.array(F.get(words, 2))).otherwise(F.array().cast("array<string>"))
-    named = (mapping.select("target_table", F.explode(F.array_union(parts, lookup)).alias("_t"))
+    named = (with_plain_names(mapping).select("target_table", F.explode(_named_tables(_words(F.col("merge_rule")))).alias("_t"))
              .select("target_table", F.substring_index("_t", ".", 1).alias("alias_db"),
                      F.substring_index("_t", ".", -1).alias("alias_tbl"))
              .distinct())

@@ -24,6 +24,7 @@ from tablewright.plans.attestation import (ATTESTATION_FIELD_MAPPING, ATTESTATIO
                                            build_audit, build_history, hot_actors, migrate)
 from tablewright.queries.tables import source_database, table, target_database, work
 from tablewright.functions.columns import range_condition
+from tablewright.sources.loads import LoadRecord, ensure_load_table, loaded_rows, stored_files
 from tablewright.sources.sinks import ensure_table, month_key, months_between, replace_window
 
 ATTESTATION_ORDER = ["updt_ts", "creat_ts"]
@@ -145,11 +146,10 @@ def _migration(spark: SparkSession, folder: str, source: str, target: str, schem
     src = source_database(spark, folder, names)
     tgt = target_database(spark, folder)
     target_name = f"`{tgt}`.`{target}`"
-    ensure_table(spark, target_name, schema, work(spark, folder, "targets", target))
-    migrate(spark, f"`{src}`.`{source}`", target_name, work(spark, folder, "ledger"), f"load_{target}",
+    ensure_load_table(spark, target_name, schema, work(spark, folder, "targets", target))
+    migrate(spark, f"`{src}`.`{source}`", target_name, work(spark, folder, "loads"), f"load_{target}",
             build, {k: f"`{src}`.`{v}`" for k, v in (static or {}).items()})
-    spark.catalog.refreshTable(target_name)
-    return spark.table(target_name)
+    return loaded_rows(spark, target_name)
 
 
 def migrate_attestations(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +180,8 @@ def attestation_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """One current row per attestation id in target form, replacing the whole table each run."""
     latest = latest_per_key(table(spark, folder, "attestation"), ["fac_atsttn_id"], ATTESTATION_ORDER)
     users = select_fields(table(spark, folder, "portal_users"), USER_FIELDS)
-    rows = build_attestations(latest, users, hot_actors(latest))
+    # Counting actors over all rows costs one narrow scan; over the latest rows it would repeat their aggregation.
+    rows = build_attestations(latest, users, hot_actors(table(spark, folder, "attestation")))
     name = f"`{target_database(spark, folder)}`.`mdcr_fac_atsttn_current`"
     ensure_table(spark, name, ATTESTATION_TARGET, work(spark, folder, "targets", "mdcr_fac_atsttn_current"))
     conform_to_schema(rows, ATTESTATION_TARGET).write.insertInto(name, overwrite=True)
@@ -206,12 +207,14 @@ def audit_window_reload(spark: SparkSession, folder: str, window: tuple[datetime
     name = f"`{tgt}`.`mdcr_fac_atsttn_audt_by_month`"
     audit = table(spark, folder, "attestation_audit")
     schema = T.StructType(AUDIT_TARGET.fields + [T.StructField(AUDIT_MONTH, T.StringType())])
-    if not spark.catalog.tableExists(f"{tgt}.mdcr_fac_atsttn_audt_by_month"):
-        ensure_table(spark, name, schema, work(spark, folder, "targets", "mdcr_fac_atsttn_audt_by_month"),
-                     partition_by=[AUDIT_MONTH])
-        rows = build_audit(audit)
-        conform_to_schema(rows.withColumn(AUDIT_MONTH, month_key(F.col("audt_time"))), schema) \
-            .write.insertInto(name)
+    ensure_table(spark, name, schema, work(spark, folder, "targets", "mdcr_fac_atsttn_audt_by_month"),
+                 partition_by=[AUDIT_MONTH])
+    record = LoadRecord(spark, work(spark, folder, "loads"), "fill_audit_by_month")
+    if not record.loads()[1]:
+        first = record.next_load(stored_files(audit), whole=True)
+        rows = build_audit(audit).withColumn(AUDIT_MONTH, month_key(F.col("audt_time")))
+        conform_to_schema(rows, schema).write.insertInto(name, overwrite=True)
+        record.finish(first)
     replace_window(spark, name, build_audit(audit), "audt_time", start, end, AUDIT_MONTH)
     # The month filter prunes partitions; the time filter trims the first and last month.
     window_rows = spark.table(name).filter(F.col(AUDIT_MONTH).isin(months_between(start, end))

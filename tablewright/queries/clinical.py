@@ -18,7 +18,9 @@ from tablewright.plans.mapping import build_target, migrate_by_mapping
 from tablewright.plans.rules import read_rules, tables_of
 from tablewright.queries.tables import table, target_database, work
 from tablewright.sources.catalog import parquet_folder_reader
-from tablewright.sources.sinks import append_to_table, ensure_table, write_parquet
+from tablewright.plans.rules import source_tables
+from tablewright.sources.loads import LoadRecord, ensure_load_table, load_whole, loaded_rows
+from tablewright.sources.sinks import write_parquet
 
 # The existing clinical target tables: column names, order and types.
 PTNT_CLNCL_TARGET = schema_of([
@@ -188,17 +190,17 @@ def mapped_rows(spark: SparkSession, folder: str, target: str, now: datetime | N
 
 
 def _load_mapped(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Build a mapped target, append it to its table and return the rows this run added.
-
-    The run's start time is fixed and minted keys come from stored data, so
-    the returned frame recomputes to exactly the rows that were appended.
-    """
-    rows = mapped_rows(spark, folder, target)
+    """Add a mapped target's rows to its table, once for each state of the source files, and return them as written."""
+    named = source_tables(table(spark, folder, "mapping_rules").filter(F.col("target_table") == target),
+                          table(spark, folder, "table_aliases"))
+    # One row per source table of one mapping document.
+    names = {r.phys_tbl for r in named.select("phys_tbl").dropna().collect()} | {"mapping_rules", "table_aliases", "code_values"}
     tgt = target_database(spark, folder)
     name = f"`{tgt}`.`{target.lower()}`"
-    ensure_table(spark, name, TARGETS[target], work(spark, folder, "targets", target.lower()))
-    append_to_table(rows, name)
-    return rows
+    ensure_load_table(spark, name, TARGETS[target], work(spark, folder, "targets", target.lower()))
+    record = LoadRecord(spark, work(spark, folder, "loads"), f"load_{target.lower()}")
+    load_id = load_whole([table(spark, folder, n) for n in sorted(names)], name, record, lambda: mapped_rows(spark, folder, target))
+    return loaded_rows(spark, name, load_id)
 
 
 def migrate_patient_clinical(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tablewright.queries.tables import table
 
 def mapping_rule_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule of the mapping document that cannot be applied, with the first reason."""
-    return rule_errors(spark, table(spark, folder, "mapping_rules"), table(spark, folder, "table_aliases"),
+    return rule_errors(table(spark, folder, "mapping_rules"), table(spark, folder, "table_aliases"),
                        table(spark, folder, "code_values"), env="prod")
 
 

@@ -1,6 +1,6 @@
 """Session settings and the shared working folder.
 
-Jobs that write (targets, ledgers, stream checkpoints) keep their files under
+Jobs that write (targets, load records, stream checkpoints) keep their files under
 the folder the cluster names in ``spark.checkpoint.dir``; on a cluster this
 must be shared storage reachable from every executor.
 """
@@ -8,7 +8,6 @@ must be shared storage reachable from every executor.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,26 +62,21 @@ def build_session(master: str | None = None, app_name: str = "tablewright",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared working folder.
+    """The shared working folder, the same in every session with the same settings.
 
-    Taken from the checkpoint folder of the running context, else from
-    ``spark.checkpoint.dir``. When neither is set and Spark runs in local mode,
-    a fresh folder is made and registered as the checkpoint folder; on a
-    cluster an unset folder is an error, because a machine-local folder would
-    not survive the loss of an executor.
+    This is the folder that ``spark.checkpoint.dir`` names, else the one set
+    on the running context. When neither is set and Spark runs in local mode,
+    a fresh folder is made; on a cluster an unset folder is an error, because
+    a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    folder = sc.getCheckpointDir()
-    if folder is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-        elif sc.master.startswith("local"):
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-        else:
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir() is None:
+        if not configured and not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        folder = sc.getCheckpointDir()
-    return folder.rstrip("/")
+        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tablewright-"))
+    # Spark keeps each session's checkpoints in a subfolder of its own.
+    return (configured or sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]).rstrip("/")
 
 
 def workspace(spark: SparkSession, *parts: str) -> str:
@@ -94,11 +88,3 @@ def tag(text: str) -> str:
     """A short stable identifier for a path or name, usable in table names."""
     return hashlib.sha1(text.encode()).hexdigest()[:10]
 
-
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used with ``os``."""
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return uri if uri.startswith("/") or "://" in uri else os.path.abspath(uri)

@@ -15,11 +15,6 @@ def sql_text(value: str) -> str:
     return value.replace("\\", "\\\\").replace("'", "\\'")
 
 
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """Read a whole catalog table by its (optionally database-qualified) name."""
-    return spark.table(name)
-
-
 def catalog_reader(spark: SparkSession) -> TableReader:
     """A reader that opens ``database.table`` from the session catalog."""
     return lambda database, table: spark.table(f"`{database}`.`{table}`" if database else f"`{table}`")

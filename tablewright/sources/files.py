@@ -15,21 +15,24 @@ def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = Non
     return df.select(*columns) if columns else df
 
 
-def read_csv_text(spark: SparkSession, path: str, underscore_spaces: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, underscore_spaces: bool = True, multi_line: bool = True) -> DataFrame:
     """Read a CSV with a header keeping every column as text.
 
     Cell text is returned unchanged and an empty cell is null. A space in a
     header name becomes an underscore, so the name works in SQL unquoted.
+    Quoted cells may hold doubled quotes and line breaks. A file with line
+    breaks in cells cannot be split, so one task reads it; ``multi_line=False``
+    lets Spark split large files whose cells have none.
     """
     df = _raising_missing(
-        lambda: spark.read.option("header", True).option("inferSchema", False).csv(path), path)
+        lambda: spark.read.csv(path, header=True, inferSchema=False, quote='"', escape='"', multiLine=multi_line), path)
     if underscore_spaces:
         df = df.toDF(*[re.sub(r"\s", "_", c) for c in df.columns])
     return df
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
-                   header_names: dict[str, str] | None = None) -> DataFrame:
+                   header_names: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read a CSV with a header against a declared schema.
 
     ``header_names`` maps header text (which may hold spaces) to the column
@@ -38,7 +41,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType,
     as its type becomes null. A missing path raises ``FileNotFoundError``.
     """
     header_names = header_names or {}
-    raw = read_csv_text(spark, path, underscore_spaces=False)
+    raw = read_csv_text(spark, path, underscore_spaces=False, multi_line=multi_line)
     by_target = {header_names.get(h, h).lower(): h for h in raw.columns}
     cols = []
     for field in schema.fields:

@@ -21,6 +21,9 @@ def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location:
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet{partitioned} LOCATION '{sql_text(location)}'")
+    if partition_by:  # find those that an earlier session wrote; the folder has to exist for that
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(location)
+        spark.catalog.recoverPartitions(name)
 
 
 def conform_to_table(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
@@ -80,24 +83,23 @@ def replace_window(spark: SparkSession, name: str, rows: DataFrame, time_column:
                    start: datetime, end: datetime, month_column: str) -> None:
     """Replace what a month-partitioned table holds for ``start <= time < end``.
 
-    Only the month partitions that overlap the window are read and
-    rewritten: their rows outside the window are kept, their rows inside are
-    replaced by ``rows``. Rows in other months are not touched. The new
-    content of the touched partitions is checkpointed to the shared folder
-    before the overwrite, so the write never reads the files it replaces.
+    Each month that the window touches is overwritten by name, so a month
+    without new rows is emptied. A month that lies wholly inside the window is
+    written straight from ``rows``; of one cut by an edge, the rows outside the
+    window are kept, and the month's new content is checkpointed to the shared
+    folder first, so the write never reads the files it replaces.
     """
+    from tablewright.sources.loads import replace_partition
+
     target = spark.table(name)
     in_window = in_range(F.col(time_column), start, end, target.schema[time_column].dataType)
-    months = months_between(start, end)
-    kept = target.filter(F.col(month_column).isin(months) & ~in_window)
-    window_rows = rows.filter(range_condition(F.col(time_column), start, end, rows.schema[time_column].dataType))
-    fresh = conform_to_schema(window_rows.withColumn(month_column, month_key(F.col(time_column))), target.schema)
-    replacement = kept.unionByName(fresh).checkpoint(eager=True)
-    # Insert-overwrite into a catalog table takes the mode from the session only.
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        replacement.write.insertInto(name, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    spark.catalog.refreshTable(name)
+    for month in months_between(start, end):
+        first = datetime.strptime(month, "%Y-%m")
+        following = (first + timedelta(days=32)).replace(day=1)
+        low, high = max(first, start), min(following, end)
+        fresh = conform_to_schema(rows.filter(range_condition(F.col(time_column), low, high, rows.schema[time_column].dataType))
+                                  .withColumn(month_column, F.lit(month)), target.schema)
+        if (low, high) != (first, following):
+            kept = target.filter((F.col(month_column) == month) & ~in_window)
+            fresh = kept.unionByName(fresh).checkpoint(eager=True)
+        replace_partition(fresh, name, month_column, month)

@@ -4,8 +4,9 @@ A load is a Structured Streaming query over a folder of files with a
 declared schema, run with ``trigger(availableNow=True)``: each run processes
 every file that arrived since the last run and then stops, so it can be
 scheduled like a batch job. Progress lives in the checkpoint folder; the
-target is written through Spark's file sink, whose commit log makes every
-micro-batch land exactly once even when a run is stopped and restarted.
+target keeps each micro-batch in a partition of its own, which a repeated
+batch replaces, so every row lands exactly once even when a run is stopped
+and restarted.
 
 Transforms must be row-by-row, or joins against static tables: anything whose
 result depends on rows of other batches (full outer joins, minted sequence
@@ -20,7 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablewright.operators.schema import conform_to_schema
+from tablewright.session import tag
+from tablewright.sources.loads import LOAD_COLUMN, loaded_rows, replace_partition
 
 
 def read_new_files(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
@@ -34,26 +36,24 @@ def read_new_files(spark: SparkSession, folder: str, schema: T.StructType, fmt:
 
 def load_available(stream: DataFrame, target_table: str, checkpoint: str,
                    transform: Callable[[DataFrame], DataFrame] | None = None, query_name: str | None = None) -> int:
-    """Append every not yet loaded row of ``stream`` to ``target_table``, then stop.
+    """Add every not yet loaded row of ``stream`` to ``target_table``, then stop.
 
-    Rows are conformed to the target's schema (names, order, types; null
-    where a value does not fit). Returns the input row count Spark reports
-    for the run (after filters pushed into the scan), 0 when nothing new
-    arrived.
+    The target is a load table (see :mod:`tablewright.sources.loads`) and may
+    hold other rows. Rows are conformed to its schema (names, order, types;
+    null where a value does not fit). Returns the number of rows added.
     """
     spark = stream.sparkSession
     out = transform(stream) if transform else stream
-    out = conform_to_schema(out, spark.table(target_table).schema)
-    writer = out.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    added = []
+
+    def store(batch: DataFrame, number: int) -> None:
+        load_id = f"stream-{tag(checkpoint)}-{number}"
+        replace_partition(batch, target_table, LOAD_COLUMN, load_id)
+        added.append(loaded_rows(batch.sparkSession, target_table, load_id).count())
+
+    writer = out.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(store)
     if query_name:
         writer = writer.queryName(query_name)
-    query = writer.toTable(target_table)
-    query.awaitTermination()
+    writer.start().awaitTermination()
     spark.catalog.refreshTable(target_table)
-    return sum(_input_rows(p) for p in query.recentProgress)
-
-
-def _input_rows(progress) -> int:
-    if isinstance(progress, dict):
-        return int(progress.get("numInputRows", 0))
-    return int(getattr(progress, "numInputRows", 0) or 0)
+    return sum(added)

@@ -46,18 +46,19 @@ def load_history(spark: SparkSession, landing: str, target_table: str, checkpoin
 def load_by_mapping(spark: SparkSession, landing: str, schema: T.StructType, streamed_table: str,
                     mapping: DataFrame, target: str, aliases: DataFrame, reader: TableReader,
                     codes: DataFrame | None, target_table: str, checkpoint: str, env: str = "prod",
-                    now: datetime | None = None, max_files_per_trigger: int | None = None) -> int:
+                    now: datetime | None = None, max_files_per_trigger: int | None = None,
+                    streamed_database: str | None = None) -> int:
     """Load newly landed files of one physical source through a target's mapping rules.
 
-    The physical table ``streamed_table`` is read as a stream from
-    ``landing``; every other source is opened by ``reader`` as a static
+    The physical table ``streamed_table`` (of ``streamed_database``, if given)
+    is read as a stream from ``landing``; every other source is opened by ``reader`` as a static
     table. Rules that cannot run batch by batch are refused before any data
     is read.
     """
     stream = read_new_files(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
 
     def open_table(database: str | None, table: str) -> DataFrame:
-        return stream if table == streamed_table else reader(database, table)
+        return stream if table == streamed_table and streamed_database in (None, database) else reader(database, table)
 
     rows = migrate_by_mapping(spark, mapping, target, aliases, open_table, codes, env=env, now=now,
                               streaming=True)

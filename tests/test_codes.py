@@ -1,4 +1,4 @@
-from pyspark.sql import functions as F
+from datetime import date
 
 from tablewright.functions.codes import translate
 
@@ -16,13 +16,15 @@ def test_translation_first_entry_wins_and_misses_are_unk(spark):
     assert [r.desc for r in out.collect()] == ["x", None, "O'Neil", "UNK", "UNK", "UNK"]
 
 
-def test_inline_and_joined_forms_agree(spark):
-    df = spark.createDataFrame([(i, c) for i, c in enumerate(["a", "b", "c", "A", None, "zz"] * 5)],
-                               "id int, cd string")
-    inline = translate(df, "cd", _codes(spark), "desc", inline_limit=1000)
-    joined = translate(df, "cd", _codes(spark), "desc", inline_limit=0)
-    assert sorted(inline.collect()) == sorted(joined.collect())
-    assert joined.count() == df.count()
+def test_long_tables_translate_like_short_ones(spark):
+    df = spark.createDataFrame([("5", 5, date(2020, 1, 5)), ("1_0", 10, date(2020, 1, 10)), (None, None, None)], "t string, n int, d date")
+    for column, fmt in (("t", "{}"), ("n", "{}"), ("d", "2020-01-{:02d}")):
+        codes = spark.range(1, 6).rdd.map(lambda r, f=fmt: (f.format(r.id), f"v{r.id}", r.id)).toDF("code_val string, code_desc string, seq_num long")
+        longer = codes.union(spark.range(1000, 20_000).selectExpr("concat('x', id)", "'other'", "id")).union(
+            spark.createDataFrame([("1_0", "never a number", 7)], codes.schema))
+        short, long = (translate(df, column, table, "out").collect() for table in (codes, longer))
+        assert [r.out for r in short] == ["v5", "UNK", "UNK"]
+        assert [r.out for r in long] == ["v5", "never a number" if column == "t" else "UNK", "UNK"]
 
 
 def test_numeric_column_matches_by_value(spark):
@@ -36,15 +38,3 @@ def test_empty_code_table_gives_unk(spark):
     codes = spark.createDataFrame([], "code_val string, code_desc string, seq_num int")
     df = spark.createDataFrame([("a",)], "cd string")
     assert translate(df, "cd", codes, "desc").first().desc == "UNK"
-    assert translate(df, "cd", codes, "desc", inline_limit=0).select(F.col("desc")).first().desc == "UNK"
-
-
-def test_preread_entries_give_the_same_translation(spark):
-    codes = _codes(spark)
-    df = spark.createDataFrame([(i, c) for i, c in enumerate(["a", "b", "c", "A", None])], "id int, cd string")
-    entries = [(r.code_val, r.code_desc, r.seq_num) for r in codes.collect()]
-    assert sorted(translate(df, "cd", codes, "d", entries=entries).collect()) == sorted(
-        translate(df, "cd", codes, "d").collect())
-    numeric = spark.createDataFrame([(1,), (2,)], "n int")
-    out = translate(numeric, "n", codes, "d", entries=[("01", "one", 1), ("x", "bad", 2)]).orderBy("n")
-    assert [r.d for r in out.collect()] == ["one", "UNK"]

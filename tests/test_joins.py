@@ -16,12 +16,17 @@ def test_full_join_keeps_null_keys_apart(spark):
     assert sum(1 for r in rows if r.ka is not None and r.kb is not None) == 1
 
 
-def test_join_order_starts_at_kept_table_and_defers_edges():
-    edges = [Edge("A", "x", "B", "x", FULL), Edge("A", "x", "C", "x", LEFT), Edge("B", "x", "D", "x", LEFT),
-             Edge("A", "x", "E", "x", LEFT), Edge("D", "x", "F", "x", FULL), Edge("F", "x", "G", "x", FULL)]
-    first, steps = join_order(list("ABCDEFG"), edges)
-    assert first == "A"
-    assert [e.right for e, _ in steps] == list("BCDEFG")
+def test_join_order_defers_an_edge_until_one_of_its_tables_is_joined():
+    # Made-up tables: the edge between shipments and carriers comes first but can't start the chain.
+    edges = [Edge("shipments", "carrier", "carriers", "id", LEFT), Edge("orders", "id", "shipments", "order", LEFT),
+             Edge("orders", "buyer", "buyers", "id", FULL)]
+    first, steps = join_order(["orders", "carriers", "buyers", "shipments"], edges)
+    joined = {first}
+    for edge, _ in steps:
+        assert edge.left in joined or edge.right in joined
+        joined |= {edge.left, edge.right}
+    assert first == "orders" and joined == {"orders", "carriers", "buyers", "shipments"}
+    assert [e.right for e, _ in steps].index("carriers") > [e.right for e, _ in steps].index("shipments")
 
 
 def test_join_order_errors():
@@ -64,23 +69,27 @@ def test_null_keys_spread_without_changing_the_join(spark):
     right = spark.range(0, 60).select(F.when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id")).alias("rk"),
                                       F.col("id").alias("b"))
     for how in ("full", "left"):
-        spread = equi_join(left, right, F.col("lk"), F.col("rk"), how, spread=16, spread_nulls=True)
+        spread = equi_join(left, right, F.col("lk"), F.col("rk"), how)
         plain = left.join(right, left["lk"] == right["rk"], how)
         assert Counter(map(tuple, spread.collect())) == Counter(map(tuple, plain.collect()))
 
 
-def test_full_join_with_a_hot_key_equals_plain_join(spark):
+def test_full_join_with_hot_keys_on_both_sides_equals_plain_join(spark):
     from tablewright.operators.joins import equi_join
-    # Made-up rows: key 7 holds half the left rows, some keys null, some unmatched on either side.
+    # Made-up rows: key 7 holds half the left rows, key 11 a third of the right ones; some keys are null or unmatched.
     left = spark.range(0, 4000, numPartitions=8).select(
         F.when(F.col("id") % 2 == 0, F.lit(7)).when(F.col("id") % 9 == 0, F.lit(None))
         .otherwise(F.col("id") % 300).alias("lk"), F.col("id").alias("a"))
     right = spark.range(0, 400).select(
-        F.when(F.col("id") < 3, F.lit(7)).when(F.col("id") % 13 == 0, F.lit(None))
+        F.when(F.col("id") < 3, F.lit(7)).when(F.col("id") % 3 == 0, F.lit(11)).when(F.col("id") % 13 == 0, F.lit(None))
         .otherwise(F.col("id")).alias("rk"), F.col("id").alias("b"))
     plain = Counter(map(tuple, left.join(right, left["lk"] == right["rk"], "full").collect()))
-    salted = equi_join(left, right, F.col("lk"), F.col("rk"), "full", spread=8)
+    salted = equi_join(left, right, F.col("lk"), F.col("rk"), "full")
     assert Counter(map(tuple, salted.collect())) == plain
-    left_salted = equi_join(left, right, F.col("lk"), F.col("rk"), "left", spread=8, hot_share=0.1)
-    assert Counter(map(tuple, left_salted.collect())) == Counter(
-        map(tuple, left.join(right, left["lk"] == right["rk"], "left").collect()))
+
+
+def test_full_join_leaves_no_join_that_cannot_be_split(spark):
+    from tablewright.operators.joins import equi_join
+    left, right = spark.range(10).toDF("a"), spark.range(5, 15).toDF("b")
+    plan = equi_join(left, right, F.col("a"), F.col("b"), "full")._jdf.queryExecution().optimizedPlan().toString()
+    assert "FullOuter" not in plan

@@ -1,4 +1,4 @@
-"""Sources, sinks, the run ledger, incremental loads and window reloads on small made-up rows."""
+"""Sources, sinks, exactly-once loads, incremental loads and window reloads on small made-up rows."""
 
 from datetime import datetime
 from decimal import Decimal
@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tablewright.plans.attestation import AUDIT_TARGET, build_audit
 from tablewright.plans.league import load_standings_csv, load_standings_csv_text
-from tablewright.sources.ledger import RunLedger
+from tablewright.sources.loads import LoadRecord, ensure_load_table, load_new_files, load_whole, loaded_rows, stored_files
 from tablewright.sources.sinks import append_to_table, ensure_table, month_key, replace_window, write_parquet
 from tablewright.operators.schema import conform_to_schema, schema_of
 from tablewright.streaming.incremental import load_available, read_new_files
@@ -19,16 +19,17 @@ def test_standings_csv(spark, tmp_path):
     path = tmp_path / "league.csv"
     # Made-up standings rows, one with an empty cell.
     path.write_text("Team,Games,Wins,Losses,Draws,Goals,Goals Allowed,Points,League,Season\n"
-                    "Arsenal,38,26,9,3,79,36,87,L1,2002\n"
-                    "Derby,38,8,6,24,33,63,30,L1,2002\n"
+                    "Red Kites,12,7,3,2,21,9,23,L1,2002\n"
+                    "\"FC \"\"Best\"\" Town\",12,2,8,2,8,25,8,L1,2002\n"
+                    "\"Two\nLines\",1,0,1,0,0,4,0,L1,2002\n"
                     "Empty,0,0,0,0,0,,0,L1,2002\n")
     typed = load_standings_csv(spark, str(path))
     assert typed.columns[:7] == ["team", "games", "wins", "losses", "draws", "goals", "goals_allowed"]
     rows = {r.team: r for r in typed.collect()}
-    assert rows["Arsenal"].goals_allowed == 36 and rows["Empty"].goals_allowed is None
+    assert len(rows) == 4 and rows["Red Kites"].goals_allowed == 9 and rows["Two\nLines"].losses == 1 and rows["Empty"].goals_allowed is None
     assert dict(typed.dtypes)["games"] == "bigint" and dict(typed.dtypes)["season_yr"] == "int"
     text = load_standings_csv_text(spark, str(path))
-    assert "Goals_Allowed" in text.columns and text.filter(F.col("Team") == "Derby").first().Games == "38"
+    assert "Goals_Allowed" in text.columns and text.filter(F.col("Team") == 'FC "Best" Town').first().Games == "12"
     assert text.filter(F.col("Team") == "Empty").first().Goals_Allowed is None
 
 
@@ -39,28 +40,86 @@ def test_missing_file_raises(spark, tmp_path):
         load_standings_csv_text(spark, str(tmp_path / "absent.csv"))
 
 
-def test_ledger_loads_each_file_once(spark, tmp_path):
-    source = tmp_path / "source"
-    spark.createDataFrame([(1, "a"), (2, "b")], "id long, v string").write.parquet(str(source))
-    spark.sql(f"CREATE TABLE IF NOT EXISTS ledger_src USING parquet LOCATION '{source}'")
-    ensure_table(spark, "ledger_tgt", schema_of([("id", "bigint"), ("v", "string")]), str(tmp_path / "target"))
-    ledger_path = str(tmp_path / "ledger")
+ROW = "id long, v string"
+
+
+def _write(spark, rows, path, mode="append"):
+    spark.createDataFrame(rows, ROW).coalesce(1).write.mode(mode).parquet(str(path))
+
+
+def _values(df):
+    return sorted((int(r.id), r.v) for r in df.collect())
+
+
+@pytest.fixture
+def target(spark, tmp_path):
+    """A load table that already holds a row that no load wrote."""
+    ensure_load_table(spark, "load_tgt", schema_of([("id", "bigint"), ("v", "string")]), str(tmp_path / "target"))
+    append_to_table(spark.createDataFrame([(0, "old")], ROW), "load_tgt")
+    yield "load_tgt"
+    spark.sql("DROP TABLE load_tgt")
+
+
+def test_loads_take_each_file_once_and_redo_replaced_ones(spark, tmp_path, target):
+    record = LoadRecord(spark, str(tmp_path / "record"), "job")
+    one, two = tmp_path / "in" / "part=1", tmp_path / "in" / "part=2"
+
+    def run():
+        load_new_files(spark.read.parquet(str(tmp_path / "in")), target, record, lambda rows: rows.select("id", "v"))
+        return _values(loaded_rows(spark, target))
+
+    _write(spark, [(1, "a")], one)
+    _write(spark, [(2, "b")], two)
+    assert run() == [(0, "old"), (1, "a"), (2, "b")]
+    assert run() == [(0, "old"), (1, "a"), (2, "b")]
+    # Replace the content of one file under its old name.
+    _write(spark, [(3, "c"), (4, "d"), (5, "e")], tmp_path / "new")
+    (old,), (new,) = one.glob("part-*.parquet"), (tmp_path / "new").glob("part-*.parquet")
+    old.write_bytes(new.read_bytes())
+    (old.parent / f".{old.name}.crc").unlink()
+    spark.catalog.clearCache()
+    assert run() == [(0, "old"), (2, "b"), (3, "c"), (4, "d"), (5, "e")]
+
+
+def test_a_load_that_stopped_before_its_commit_is_taken_up_again(spark, tmp_path, target, monkeypatch):
+    record = LoadRecord(spark, str(tmp_path / "record"), "job")
+    _write(spark, [(1, "a")], tmp_path / "in")
+    source = spark.read.parquet(str(tmp_path / "in"))
+    with monkeypatch.context() as patch:
+        def crash(load):
+            raise RuntimeError("stopped")
+        patch.setattr(record, "finish", crash)
+        with pytest.raises(RuntimeError):
+            load_new_files(source, target, record, lambda rows: rows)
+    assert _values(loaded_rows(spark, target)) == [(0, "old"), (1, "a")]
+    load_new_files(source, target, record, lambda rows: rows)
+    assert load_new_files(source, target, record, lambda rows: rows) is None
+    assert _values(loaded_rows(spark, target)) == [(0, "old"), (1, "a")]
+
+
+def test_whole_loads_replace_their_rows_when_any_source_changes(spark, tmp_path, target):
+    record = LoadRecord(spark, str(tmp_path / "record"), "job")
+    _write(spark, [(1, "a")], tmp_path / "in")
 
     def run():
-        ledger = RunLedger(spark, ledger_path, "job")
-        fresh = ledger.new_rows(spark.table("ledger_src"))
-        append_to_table(fresh, "ledger_tgt")
-        ledger.commit(fresh)
-        spark.catalog.refreshTable("ledger_tgt")
-        return spark.table("ledger_tgt").count()
-
-    assert run() == 2
-    assert run() == 2
-    spark.createDataFrame([(3, "c")], "id long, v string").write.mode("append").parquet(str(source))
-    spark.catalog.refreshTable("ledger_src")
-    assert run() == 3
-    spark.sql("DROP TABLE ledger_src")
-    spark.sql("DROP TABLE ledger_tgt")
+        source = spark.read.parquet(str(tmp_path / "in"))
+        return load_whole([source], target, record, lambda: source)
+
+    first = run()
+    assert run() == first
+    _write(spark, [(2, "b")], tmp_path / "in")
+    assert run() != first
+    assert _values(loaded_rows(spark, target)) == [(0, "old"), (1, "a"), (2, "b")]
+
+
+def test_a_table_registered_again_keeps_its_loads(spark, tmp_path, target):
+    record = LoadRecord(spark, str(tmp_path / "record"), "job")
+    _write(spark, [(1, "a")], tmp_path / "in")
+    load_new_files(spark.read.parquet(str(tmp_path / "in")), target, record, lambda rows: rows)
+    spark.sql(f"DROP TABLE {target}")  # as a new session with an empty catalog sees it
+    ensure_load_table(spark, target, schema_of([("id", "bigint"), ("v", "string")]), str(tmp_path / "target"))
+    assert _values(loaded_rows(spark, target)) == [(0, "old"), (1, "a")]
+    assert len(stored_files(spark.table(target))) == 2
 
 
 def test_parquet_export_modes(spark, tmp_path):
@@ -78,7 +137,7 @@ def test_parquet_export_modes(spark, tmp_path):
 def test_incremental_load_resumes_without_repeats(spark, tmp_path):
     schema = schema_of([("id", "bigint"), ("v", "string")])
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
-    ensure_table(spark, "inc_tgt", schema_of([("id", "decimal(19,0)"), ("v", "string")]), str(tmp_path / "t"))
+    ensure_load_table(spark, "inc_tgt", schema_of([("id", "decimal(19,0)"), ("v", "string")]), str(tmp_path / "t"))
     spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], schema).write.parquet(landing)
     upper = lambda rows: rows.withColumn("v", F.upper("v"))
     assert load_available(read_new_files(spark, landing, schema), "inc_tgt", checkpoint, upper) == 3
@@ -105,13 +164,19 @@ def test_window_reload_touches_only_the_window(spark, tmp_path):
     replace_window(spark, "audit_by_month", build_audit(audit), "audt_time", d(2024, 1, 1), d(2024, 2, 1), "audt_mo")
     got = sorted((int(r.audt_id), r.audt_oprtn_txt) for r in spark.table("audit_by_month").collect())
     assert got == [(1, "INSERT"), (2, "UPDATE"), (3, "STALE"), (4, "STALE")]
+    # A month without source rows is emptied; one cut by the window's edge keeps its other rows.
+    none = build_audit(audit.filter("audt_id = 4"))
+    replace_window(spark, "audit_by_month", none, "audt_time", d(2024, 1, 1), d(2024, 2, 1), "audt_mo")
+    assert sorted(int(r.audt_id) for r in spark.table("audit_by_month").collect()) == [3, 4]
+    replace_window(spark, "audit_by_month", none, "audt_time", d(2023, 12, 1), d(2023, 12, 20), "audt_mo")
+    assert sorted(int(r.audt_id) for r in spark.table("audit_by_month").collect()) == [3, 4]
     spark.sql("DROP TABLE audit_by_month")
 
 
 def test_incremental_load_in_bounded_batches(spark, tmp_path):
     schema = schema_of([("id", "bigint"), ("v", "string")])
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
-    ensure_table(spark, "inc_small", schema, str(tmp_path / "t"))
+    ensure_load_table(spark, "inc_small", schema, str(tmp_path / "t"))
     for i in range(3):
         spark.createDataFrame([(i, "x")], schema).write.mode("append").parquet(landing)
     stream = read_new_files(spark, landing, schema, max_files_per_trigger=1)
@@ -131,7 +196,7 @@ def test_migrate_incrementally_by_catalog_name(spark, tmp_path):
     spark.sql(f"CREATE TABLE att_src USING parquet LOCATION '{folder}'")
     spark.createDataFrame([("u1", "Ann", "One")], "user_name string, first_name string, last_name string") \
         .createOrReplaceTempView("att_users")
-    ensure_table(spark, "att_tgt", ATTESTATION_TARGET, str(tmp_path / "target"))
+    ensure_load_table(spark, "att_tgt", ATTESTATION_TARGET, str(tmp_path / "target"))
     checkpoint = str(tmp_path / "checkpoint")
 
     def run():

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.plans.mapping import RuleResult, build_target, migrate_by_mapping, target_schema
-from tablewright.plans.rules import MappingError, Rule, check_rule, find_errors, read_rules, source_tables, split_rule
+from tablewright.plans.rules import MappingError, Rule, check_rule, find_errors, read_rules, rule_errors, source_tables, split_rule
+from tablewright.sources.catalog import alias_map
+from tablewright.sources.files import read_csv_text
 
 RULE_SCHEMA = "target_table string, target_column string, target_type string, merge_rule string"
 ALIASES = [("SRC", "ORDERS", "prod", "db", "orders"), ("SRC", "PEOPLE", "prod", "db", "people"),
@@ -203,3 +205,44 @@ def test_date_rule_filters_half_open(spark, world):
              ("IN_2021", None, "DATE SRC.ORDERS.AT 2021-01-01 2022-01-01")]
     out = migrate_by_mapping(spark, _mapping(spark, rules), "T", aliases, lambda db, t: dated, codes)
     assert sorted(r.order_id for r in out.collect()) == [1, 2]
+
+
+BAD_SHAPES = ["FROM ID", "CUSTOM GENERATE_SEQ", "CUSTOM GENERATE_SEQ ABC", "CUSTOM TEXT", "FROM SRC.ORDERS.NOT_THERE",
+              "DATE SRC.ORDERS.HOME SOON LATER", "LOOKUP SRC.ORDERS.HOME SRC.PLACES PLACE_ID NOT_THERE"]
+
+
+def test_every_rule_with_unfit_arguments_is_listed(spark, world):
+    rules = [("ORDER_ID", "bigint", "FROM SRC.ORDERS.ORDER_ID")] + [(f"C{i}", "string", rule) for i, rule in enumerate(BAD_SHAPES)]
+    with pytest.raises(MappingError) as failed:
+        _run(spark, world, rules)
+    assert [r.merge_rule for r, _ in failed.value.errors] == BAD_SHAPES
+    rows, errors = _run(spark, world, rules, on_error="skip")
+    assert rows.columns == ["order_id"] and rows.count() == 4 and len(errors) == len(BAD_SHAPES)
+
+
+def test_any_order_of_rules_gives_the_same_rows(spark, world):
+    rules = [("HOME", "string", "LOOKUP SRC.ORDERS.HOME SRC.PLACES PLACE_ID PLACE"), (None, None, "LEFTJOIN SRC.ORDERS.HOME SRC.PLACES PLACE_ID".replace(" PLACE_ID", ".PLACE_ID")),
+             ("WORK", "string", "LOOKUP SRC.ORDERS.WORK SRC.PLACES PLACE_ID PLACE"), ("ID", "bigint", "FROM SRC.ORDERS.ORDER_ID")]
+    key = lambda r: r.id
+    forward = sorted(_run(spark, world, rules).select("id", "home", "work").collect(), key=key)
+    backward = sorted(_run(spark, world, rules[::-1]).select("id", "home", "work").collect(), key=key)
+    assert forward == backward and len(forward) == 4
+
+
+def test_mapping_files_with_spaced_headers(spark, world, tmp_path):
+    path = tmp_path / "t.csv"
+    path.write_text("TARGET TABLE,TARGET COLUMN,MERGE RULE\nT,ORDER_ID,FROM SRC.ORDERS.ORDER_ID\nT,BAD,FORM X\n")
+    document = read_csv_text(spark, str(path))
+    assert [r.command for r in read_rules(document, "T")] == ["FROM", "FORM"]
+    codes, aliases = world[1], world[2]
+    assert [tuple(r) for r in rule_errors(document, aliases, codes).collect()] == [("T", "BAD", "FORM X", "unknown command")]
+
+
+def test_rule_errors_in_spark_equal_the_checks_of_a_run(spark, world):
+    rules = [("A", "bigint", ""), ("B", "bigint", None), ("C", "int", "form x"), ("D", "int", "LOOKUP SRC.ORDERS.HOME"), ("E", "int", "custom nothing"),
+             ("F", "int", "FROM SRC.NOWHERE.X"), ("G", "int", "LOOKUPREF SRC.ORDERS.STATUS NONE"), ("H", "int", "from  src.orders.home"), ("F", "int", "FROM  SRC.NOWHERE.X")]
+    _, codes, aliases = world
+    document = _mapping(spark, rules)
+    listed = find_errors(read_rules(document), set(alias_map(aliases, "prod")), {"STATUS"})
+    assert sorted(tuple(r) for r in rule_errors(document, aliases, codes).fillna("null").collect()) == sorted(
+        (r.target_table, r.target_column, "null" if r.merge_rule is None else r.merge_rule, reason) for r, reason in listed)

@@ -8,7 +8,7 @@ import pytest
 from tablewright.operators.schema import schema_of
 from tablewright.plans.mapping import migrate_by_mapping
 from tablewright.plans.rules import MappingError
-from tablewright.sources.sinks import ensure_table
+from tablewright.sources.loads import ensure_load_table, loaded_rows
 from tablewright.streaming.jobs import load_by_mapping
 
 RULE_SCHEMA = "target_table string, target_column string, target_type string, merge_rule string"
@@ -45,7 +45,7 @@ def test_incremental_load_equals_batch_build(spark, tmp_path, setup):
     records, aliases, codes, first, second = setup
     mapping = spark.createDataFrame(RULES, RULE_SCHEMA)
     landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
-    ensure_table(spark, "answers_inc", TARGET, str(tmp_path / "target"))
+    ensure_load_table(spark, "answers_inc", TARGET, str(tmp_path / "target"))
     now = datetime(2027, 1, 2)
 
     def static(db, table):
@@ -56,13 +56,13 @@ def test_incremental_load_equals_batch_build(spark, tmp_path, setup):
                                "answers_inc", checkpoint, now=now)
 
     first.write.parquet(landing)
-    assert load() == 2
+    assert load() == 3  # one answer matches two records
     second.write.mode("append").parquet(landing)
     assert load() == 2
     assert load() == 0
     tables = {"answers": first.unionByName(second), "records": records}
     batch = migrate_by_mapping(spark, mapping, "A", aliases, lambda db, t: tables[t], codes, now=now, schema=TARGET)
-    got = Counter(map(tuple, spark.table("answers_inc").collect()))
+    got = Counter(map(tuple, loaded_rows(spark, "answers_inc").collect()))
     assert got == Counter(map(tuple, batch.collect()))
     assert sum(got.values()) == 5
     spark.sql("DROP TABLE answers_inc")
