@@ -160,7 +160,8 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
                  functions: Mapping[str, Callable[..., Column]] | None = None,
                  commands: Mapping[str, RuleCommand] | None = None, strict: bool = False,
                  conform: bool = True, streaming: bool = False, sequence_order: Sequence[str] | None = None,
-                 unique_key: str | None = None, unique_order: Sequence[str] = ()) -> DataFrame:
+                 unique_key: str | None = None, unique_order: Sequence[str] = (),
+                 last_numbers: Mapping[str, int] | None = None) -> DataFrame:
     """The rows of one target built from its (already checked) rules.
 
     ``reader`` opens a logical ``(DB, TABLE)``; ``codes`` holds the code
@@ -171,7 +172,9 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
     keep the types the rules give them.
 
     ``sequence_order`` (logical column names) fixes which rows get which
-    minted numbers; by default that is left open. ``unique_key`` keeps one
+    minted numbers; by default that is left open. ``last_numbers`` has the
+    largest number already given out per target column (lower case), from
+    which minting goes on. ``unique_key`` keeps one
     joined row per value of that logical column, the one with the greatest
     ``unique_order`` values (nulls oldest); it is off by default.
 
@@ -268,7 +271,8 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             function, fargs = args[0], args[1:]
             if function == "GENERATE_SEQ":
                 out = f"_seq_{i}"
-                sequences.append(_Sequence(out, int(fargs[0]), [column_name(a) for a in fargs[1:]]))
+                start = max(int(fargs[0]), (last_numbers or {}).get(name, int(fargs[0])))
+                sequences.append(_Sequence(out, start, [column_name(a) for a in fargs[1:]]))
                 expr = F.col(out)
             elif function == "CONCATENATE_COLUMNS":
                 expr = concat_columns([col(a) for a in fargs])

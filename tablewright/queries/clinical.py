@@ -14,12 +14,12 @@ from tablewright.operators.joins import FULL, LEFT, Edge, equi_join, join_chain,
 from tablewright.operators.rows import filter_date_range, latest_per_key
 from tablewright.operators.schema import prefix_columns, prune_to_target, schema_of
 from tablewright.operators.sequence import fill_sequence, number_rows
-from tablewright.plans.mapping import build_target, migrate_by_mapping
+from tablewright.plans.mapping import build_target
 from tablewright.plans.rules import read_rules, tables_of
+from tablewright.plans.runs import Migration, load_target
 from tablewright.queries.tables import table, target_database, work
-from tablewright.sources.catalog import parquet_folder_reader
-from tablewright.plans.rules import source_tables
-from tablewright.sources.loads import LoadRecord, ensure_load_table, load_whole, loaded_rows
+from tablewright.sources.catalog import TableReader, parquet_folder_reader
+from tablewright.sources.loads import LoadRecord, ensure_load_table, loaded_rows
 from tablewright.sources.sinks import write_parquet
 
 # The existing clinical target tables: column names, order and types.
@@ -180,26 +180,24 @@ def patient_clinical_unique_records(spark: SparkSession, folder: str) -> DataFra
     return latest_per_key(table(spark, folder, "patient_clinical"), ["ptnt_clncl_id"], ["updt_ts", "creat_ts"])
 
 
+def clinical_migration(spark: SparkSession, folder: str, reader: TableReader | None = None) -> Migration:
+    """The folder's mapping document; sources are the folder's files unless ``reader`` opens them elsewhere."""
+    return Migration(table(spark, folder, "mapping_rules"), table(spark, folder, "table_aliases"), table(spark, folder, "code_values"),
+                     reader or parquet_folder_reader(spark, folder))
+
+
 def mapped_rows(spark: SparkSession, folder: str, target: str, now: datetime | None = None,
                 **options) -> DataFrame:
     """The rows of a clinical target built from the folder's mapping document, not loaded anywhere."""
-    return migrate_by_mapping(spark, table(spark, folder, "mapping_rules"), target,
-                              table(spark, folder, "table_aliases"), parquet_folder_reader(spark, folder),
-                              table(spark, folder, "code_values"), env="prod", now=now, schema=TARGETS[target],
-                              **options)
+    return clinical_migration(spark, folder).rows(spark, target, TARGETS[target], now=now, **options)
 
 
 def _load_mapped(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Add a mapped target's rows to its table, once for each state of the source files, and return them as written."""
-    named = source_tables(table(spark, folder, "mapping_rules").filter(F.col("target_table") == target),
-                          table(spark, folder, "table_aliases"))
-    # One row per source table of one mapping document.
-    names = {r.phys_tbl for r in named.select("phys_tbl").dropna().collect()} | {"mapping_rules", "table_aliases", "code_values"}
-    tgt = target_database(spark, folder)
-    name = f"`{tgt}`.`{target.lower()}`"
+    name = f"`{target_database(spark, folder)}`.`{target.lower()}`"
     ensure_load_table(spark, name, TARGETS[target], work(spark, folder, "targets", target.lower()))
     record = LoadRecord(spark, work(spark, folder, "loads"), f"load_{target.lower()}")
-    load_id = load_whole([table(spark, folder, n) for n in sorted(names)], name, record, lambda: mapped_rows(spark, folder, target))
+    load_id = load_target(spark, clinical_migration(spark, folder), target, name, record, TARGETS[target])
     return loaded_rows(spark, name, load_id)
 
 
