@@ -8,8 +8,10 @@ threshold calibrated on held-out candidates selects some.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,6 +24,7 @@ from tablewright.llm.groups import id_and_text
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 TRAIN_DOCS = 20_000  # documents whose candidates the trees are fitted on, at most about
+TRAIN_SPANS = 50  # candidates of one document that take part in fitting, at most, so that none outweighs the rest
 PRECISION = 0.97  # of held-out candidates above the threshold
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -167,8 +170,12 @@ def calibrate(scores: np.ndarray, y: np.ndarray, precision: float) -> float:
     return float(ranked[good[-1]:good[-1] + 2].mean())
 
 
-def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_docs: int = TRAIN_DOCS, precision: float = PRECISION) -> Trees:
-    """Fit trees on the candidates of about ``train_docs`` documents at most, chosen by a hash of text and id.
+def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_docs: int = TRAIN_DOCS,
+                 train_spans: int = TRAIN_SPANS, precision: float = PRECISION) -> Trees:
+    """Fit trees on candidates of about ``train_docs`` documents at most, chosen by a hash of text and id.
+
+    Of a document with more than ``train_spans`` candidates that many are taken
+    from anywhere in it, chosen by a hash of their places.
 
     A candidate is right if a strict match or a field name confirms it; the
     features leave out what would give that away, so the trees also find spans
@@ -183,7 +190,7 @@ def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             x, y = [], []
             for text in batch["text"].to_pylist():
                 strict = strict_spans(text)
-                for span in candidates(text)[:50]:  # no document may outweigh the rest
+                for span in heapq.nsmallest(train_spans, candidates(text), key=lambda c: zlib.crc32(b"%d %d %d" % c)):
                     x.append([float(v) for v in describe(text, *span)])
                     y.append(_silver(text, *span, strict))
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_())], ["x", "y"])
@@ -200,21 +207,26 @@ def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def find_spans(texts: list[str], trees: Trees) -> list[list[tuple[int, int, int, bool]]]:
     """Per text its spans (start, kind number, end, strict) in order; selected candidates never overlap a strict span."""
-    out, x, owner = [], [], []
+    out, taken, x, owner = [], [], [], []
     for i, text in enumerate(texts):
         strict = strict_spans(text)
         out.append([(*span, True) for span in strict])
-        if trees.threshold < math.inf:
-            for start, kind, end in candidates(text):
-                if not any(s < end and start < e for s, _, e in strict):
+        proposed = candidates(text) if trees.threshold < math.inf else []
+        taken.append(bytearray(len(text) if proposed else 0))  # 1 for each code point inside a span
+        if proposed:
+            for start, _, end in strict:
+                taken[i][start:end] = b"\1" * (end - start)
+            for start, kind, end in proposed:
+                if taken[i].find(1, start, end) < 0:
                     x.append(describe(text, start, kind, end))
                     owner.append((i, start, kind, end))
     if x:
         scores = trees.scores(np.array(x, float))
         for at in np.argsort(-scores, kind="stable"):
             i, start, kind, end = owner[at]
-            if scores[at] >= trees.threshold and not any(s < end and start < e for s, _, e, _ in out[i]):
+            if scores[at] >= trees.threshold and taken[i].find(1, start, end) < 0:
                 out[i].append((start, kind, end, False))
+                taken[i][start:end] = b"\1" * (end - start)
     return [sorted(spans) for spans in out]
 
 

@@ -20,7 +20,7 @@ WINDOW = 13  # words in a row that count as a copied passage
 GRAM = 6
 # A fingerprint holds a hash in its upper bits and a word position in these lower ones.
 POSITION_BITS = 30
-# Item-side tables of at most this many rows are broadcast; larger ones are joined by a shuffle.
+# Item-side tables of at most this many rows and listed items are broadcast; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 500_000
 
 
@@ -53,10 +53,11 @@ def _digest(start: Column, length: Column) -> Column:
     return F.struct(F.xxhash64(part, length).alias("a"), F.hash(part, length).alias("b"))
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """Store ``df`` and mark it for broadcast if its counted rows allow that."""
+def _bounded(df: DataFrame, size: Column | None = None) -> DataFrame:
+    """Store ``df`` and mark it for broadcast if the sum of its rows' sizes (each 1 by default) allows that."""
     df = stored(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    total = df.agg(F.sum(F.lit(1) if size is None else size)).first()[0] or 0
+    return F.broadcast(df) if total <= BROADCAST_ROWS else df
 
 
 def _covered(spans: Column) -> Column:
@@ -94,7 +95,7 @@ def copied_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     length = F.least(F.col("n"), F.lit(WINDOW))
     windows = _bounded(known.select("id", length.alias("length"), "h", F.explode(F.sequence(F.lit(0), F.col("n") - length)).alias("start"))
                        .select(F.col("id").cast("string").alias("item"), _digest(F.col("start"), F.col("length")).alias("d"))
-                       .groupBy("d.a", "d.b").agg(F.collect_set("item").alias("items")))
+                       .groupBy("d.a", "d.b").agg(F.collect_set("item").alias("items")), F.size("items") + 1)
 
     # Fingerprint hits, as ranges of window starts to look at.
     marks = _bounded(_fingerprints(known).select("f").distinct())
