@@ -2,7 +2,8 @@
 
 Words and word stems that mark toxic texts are learned from labelled rows and
 put into a trie. A Levenshtein automaton runs along the trie, so one pass over
-a word finds every term within the allowed number of edits. Hits are weighed by
+a word finds every term within the allowed number of edits; a stem takes any
+ending, also when it is misspelled itself. Hits are weighed by
 their surroundings: a term inside quotation marks, or among reporting words,
 counts apart from one that is used.
 """
@@ -48,7 +49,7 @@ class TermAutomaton:
     def __init__(self, words: list[str], stems: list[str]):
         self.children: list[dict[str, int]] = [{}]
         self.ends: dict[int, tuple[str, int]] = {}  # node: term, edits allowed
-        self.stems: dict[int, str] = {}
+        self.stems: dict[int, tuple[str, int]] = {}  # the same for terms that any ending may follow
         for term, is_stem in [(w, False) for w in words] + [(s, True) for s in stems]:
             node = 0
             for letter in term:
@@ -56,15 +57,13 @@ class TermAutomaton:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
                 node = self.children[node][letter]
-            if is_stem:
-                self.stems[node] = term
-            else:
-                self.ends[node] = term, allowed_edits(term)
-        self.most = max([0, *(edits for _, edits in self.ends.values())])
+            (self.stems if is_stem else self.ends)[node] = term, allowed_edits(term)
+        self.most = max([0, *(edits for _, edits in [*self.ends.values(), *self.stems.values()])])
         self.states: list[dict[int, int]] = []
         self.numbers: dict[tuple, int] = {}
         self.moves: list[dict[str, int]] = []
-        self.results: list[tuple[str, int] | None] = []
+        self.results: list[tuple[int, str] | None] = []  # the closest term if the word ends here
+        self.begun: list[tuple[int, str] | None] = []  # the closest stem that what was read amounts to
         self.start = self._number({0: 0})
 
     def _number(self, nodes: dict[int, int]) -> int:
@@ -82,8 +81,8 @@ class TermAutomaton:
             self.numbers[key] = len(self.states)
             self.states.append(nodes)
             self.moves.append({})
-            found = [(edits, self.ends[n][0]) for n, edits in nodes.items() if n in self.ends and edits <= self.ends[n][1]]
-            self.results.append(min(found)[::-1] if found else None)
+            for closest, terms in ((self.results, self.ends), (self.begun, self.stems)):
+                closest.append(min(((edits, terms[n][0]) for n, edits in nodes.items() if n in terms and edits <= terms[n][1]), default=None))
         return self.numbers[key]
 
     def _step(self, state: int, letter: str) -> int:
@@ -98,23 +97,20 @@ class TermAutomaton:
         return self._number(after)
 
     def match(self, word: str) -> tuple[str, int] | None:
-        """The closest term and its distance; a stem matches exactly, with any ending."""
-        node = 0
-        for letter in word:
-            node = self.children[node].get(letter, -1)
-            if node < 0:
-                break
-            if node in self.stems:
-                return self.stems[node], 0
-        state = self.start
+        """The closest term and its distance; of a stem, the distance to the closest beginning of the word."""
+        state, found = self.start, []
         for letter in word:
             moves = self.moves[state]
             if letter not in moves:
                 moves[letter] = self._step(state, letter)
             state = moves[letter]
+            if self.begun[state]:
+                found.append(self.begun[state])
             if not self.states[state]:
-                return None
-        return self.results[state]
+                break
+        if self.results[state]:
+            found.append(self.results[state])
+        return min(found)[::-1] if found else None
 
 
 @dataclass
@@ -258,7 +254,8 @@ def _lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[list[str],
             stem = longer[0][:-1]  # as long as hardly a text is lost
         if stem not in stems:
             stems.append(stem)
-    return [t for t in chosen if t[-1] != "*" and not any(t.startswith(s) for s in stems)], stems
+    # Words that a stem covers stay: being longer, they allow more edits, also in their endings.
+    return [t for t in chosen if t[-1] != "*"], stems
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",

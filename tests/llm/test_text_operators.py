@@ -217,6 +217,27 @@ def test_automaton_equals_edit_distance(word):
     assert automaton.match(word) == (min(near)[::-1] if near else None)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.text("abcde", max_size=12))
+def test_automaton_finds_misspelled_stems_with_any_ending(word):
+    words, stems = ["abcde", "bcdeabcde"], ["abc", "bcdea", "ccddeeaab"]
+    near = [(d, t) for t in words if (d := distance(word, t)) <= toxicity.allowed_edits(t)]
+    near += [(d, t) for t in stems if (d := min(distance(word[:k], t) for k in range(len(word) + 1))) <= toxicity.allowed_edits(t)]
+    assert toxicity.TermAutomaton(words, stems).match(word) == (min(near)[::-1] if near else None)
+
+
+def test_toxicity_finds_misspelled_inflected_terms(spark):
+    # Made-up terms: a stem with many endings, one of which is frequent.
+    draw = random.Random(5)
+    ending = lambda i: "en" if i % 2 else "".join(draw.choices("aeiou", k=4))
+    texts = [prose(i, 30) + (f" zorpgrib{ending(i // 3)}" if i % 3 == 0 else "") for i in range(900)] + ["zorgribuiae", "zorpgrben", "plain"]
+    table = docs(spark, texts)
+    model = toxicity.fit_toxicity(table, spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(900)], "doc_id long, toxic int"))
+    assert model.words == ["zorpgriben"] and model.stems == ["zorpgrib"]
+    finder = toxicity._Finder(model)
+    assert finder["zorgribuiae"][:2] == ("zorpgrib", 1) and finder["zpgriben"][:2] == ("zorpgriben", 2) and finder["plain"] is None
+
+
 def test_toxicity_learns_words_stems_and_misspellings(spark, empty):
     draw = random.Random(9)
     texts, labels = [], []
