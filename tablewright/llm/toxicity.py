@@ -29,7 +29,8 @@ STEM_LETTERS = range(4, 9)
 WINDOW_WORDS = 8
 REPORTING = {"said", "says", "called", "calls", "word", "term", "wrote", "quote", "quoted", "dit", "mot", "sagte", "wort", "dijo", "palabra"}
 _INNER = re.compile(r"[^\W_]+(?:[*@$!|][^\W_]+)*", re.UNICODE)
-_QUOTES = "\"'«»“”„‘’‹›`"
+# Opening quotation marks and the marks that close them.
+_QUOTES = {'"': '"', "'": "'", "`": "`'", "“": "”", "”": "”", "„": "“”", "‘": "’", "’": "’", "‚": "‘’", "«": "»", "»": "«", "‹": "›", "›": "‹"}
 _CACHE_WORDS = 1_000_000
 
 
@@ -139,28 +140,43 @@ class _Finder(dict):
         return best
 
 
+def quoted_places(chunks: list[str]) -> set[int]:
+    """Places of chunks inside quotation marks whose closing mark follows within the window.
+
+    A mark that is not closed, as in ``'90s`` or before a further paragraph of a quotation, quotes nothing.
+    """
+    places: set[int] = set()
+    begun: dict[str, int] = {}  # opening mark: its last place
+    for at, chunk in enumerate(chunks):
+        bare = chunk.rstrip(".,;:!?") or chunk
+        if len(bare) > 1 and bare[0] in _QUOTES:
+            begun[bare[0]] = at
+        closed = [mark for mark in begun if bare[-1] in _QUOTES[mark]]
+        if closed:
+            places.update(range(max(begun.pop(max(closed, key=begun.__getitem__)), at - WINDOW_WORDS), at + 1))
+        elif len(bare) == 1 and bare in _QUOTES:
+            begun[bare] = at
+    return places
+
+
 def features(text: str, finder: _Finder) -> np.ndarray | None:
     """A constant, any used term, log counts of used, misspelled and quoted terms, and the most used terms in a window; None without a hit."""
     chunks = text.lower().split()
     if not any(map(finder.__getitem__, set(chunks))):
         return None
     used, misspelled, quoted, places = 0, 0, 0, []
-    open_quote = False
+    inside = quoted_places(chunks)
     for at, chunk in enumerate(chunks):
         hit = finder[chunk]
-        begins, ends = chunk[0] in _QUOTES, chunk.rstrip(".,;:!?")[-1:] in _QUOTES
-        open_quote = open_quote or begins
         if hit:
             around = chunks[max(0, at - WINDOW_WORDS):at]
             if hit[1]:
                 misspelled += 1
-            elif open_quote or not REPORTING.isdisjoint(around):
+            elif at in inside or not REPORTING.isdisjoint(around):
                 quoted += 1
             else:
                 used += 1
                 places.append(at)
-        if ends and (len(chunk) > 1 or not begins):
-            open_quote = False
     dense = max((sum(p <= q < p + WINDOW_WORDS for q in places[i:i + WINDOW_WORDS]) for i, p in enumerate(places)), default=0)
     return np.array([1.0, used > 0, math.log1p(used), math.log1p(misspelled), math.log1p(quoted), math.log1p(dense)])
 

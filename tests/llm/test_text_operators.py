@@ -238,6 +238,16 @@ def test_toxicity_finds_misspelled_inflected_terms(spark):
     assert finder["zorgribuiae"][:2] == ("zorpgrib", 1) and finder["zpgriben"][:2] == ("zorpgriben", 2) and finder["plain"] is None
 
 
+def test_only_closed_quotation_marks_quote():
+    finder = toxicity._Finder(toxicity.ToxicityModel(["gribblix"]))  # a made-up term
+    used = lambda text: bool(toxicity.features(text, finder)[1])
+    rest = " and so on" * 5
+    for text in ("the '90s gribblix", 'token = "ab12"### you gribblix', f'"first part\n"you gribblix{rest}" he', f'"a gribblix{rest} "b"', "« a » gribblix", "“a gribblix'"):
+        assert used(text), text
+    for text in ('"gribblix"', 'a "you gribblix", b', "« gribblix »", "„du gribblix“!", "»gribblix«", "the '90s “old gribblix” song", '" gribblix " b'):
+        assert not used(text), text
+
+
 def test_toxicity_learns_words_stems_and_misspellings(spark, empty):
     draw = random.Random(9)
     texts, labels = [], []
