@@ -2,18 +2,17 @@
 
 Strict patterns with checks (dotted quads, Luhn sums, digit counts) give spans
 that always count. Beside them, loose generators propose further spans, also
-overlapping ones; boosted trees score these by their format and context, and a
-threshold calibrated on held-out candidates selects some.
+overlapping ones; boosted trees score these by their format and context, and
+thresholds calibrated on held-out candidates of each kind select some.
 """
 
 from __future__ import annotations
 
 import heapq
-import math
 import re
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +32,11 @@ _QUAD = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"\(?[0-9][0-9 ().\-/]{5,40}[0-9]")
-_SPELLED = re.compile(r"[A-Za-z0-9._-]{2,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{2,64} ?(?:[\[(]dot[\])]|\.) ?[A-Za-z]{2,24}")
+_AT = re.compile(r"(?i)[\[(]at[\])]")
+_DOT = re.compile(r"(?i)[\[(]dot[\])]")
+_SPELLED = re.compile(r"(?i)[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63} ?(?:[\[(]dot[\])]|\.) ?[a-z0-9-]{2,63}(?:(?: ?[\[(]dot[\])] ?|\.)[a-z0-9-]{2,63})*")
+_PROSE_AT = re.compile(r"[A-Za-z0-9._%+-]{1,64} at [A-Za-z0-9-]{1,63} ?\. ?[A-Za-z0-9-]{2,63}")
+_SPELLINGS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", "."), ("(at)", "."))
 _TOKEN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{16,128}(?![A-Za-z0-9])")
 _NAMED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|api.?key|access.?key)[\"']? ?[=:] ?[\"']?$")
 _CALL = re.compile(r"(?i)\b(?:tel|phone|call|mobile|fax|handy|telefon|tél|móvil|whatsapp)")
@@ -73,7 +76,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of anything that might be personal; overlaps are wanted."""
     found = []
-    if "at" in text:
+    if _AT.search(text):
         found += [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)]
     for m in _NUMBER.finditer(text):
         digits = sum(c.isdigit() for c in m[0])
@@ -96,29 +99,46 @@ def describe(text: str, start: int, kind: int, end: int) -> list[float]:
             bool(_CALL.search(before)), bool(_PAY.search(before)), (before[-1:] or " ").isspace()]
 
 
-def _silver(text: str, start: int, kind: int, end: int, strict: list[tuple[int, int, int]]) -> bool:
-    """Whether a strict match of the kind, or a field name before a secret, confirms a candidate."""
+def _silver(text: str, start: int, kind: int, end: int, strict: list[tuple[int, int, int]]) -> bool | None:
+    """Whether a strict match of the kind, or a field name before a secret, confirms a candidate.
+
+    No strict match has the form of a spelled-out address. One with a spelled-out dot is right, others are unknown (None).
+    """
+    if kind == 0:
+        return bool(_DOT.search(text, start, end)) or None
     if kind == 4:
         return bool(_NAMED.search(text[max(0, start - 24):start]))
     return any(k == kind and s < end and start < e for s, k, e in strict)
 
 
+def spelled_examples(text: str, strict: list[tuple[int, int, int]], most: int) -> Iterator[tuple[str, int, int, bool]]:
+    """(text, start, end, right) of spelled-out addresses made from the strict ones of a text, and of prose put into the same form."""
+    places = [(s, e, True) for s, k, e in strict if k == 0] + [(m.start(), m.end(), False) for m in _PROSE_AT.finditer(text)]
+    for start, end, right in heapq.nsmallest(most, places, key=lambda p: zlib.crc32(b"%d %d" % p[:2])):
+        at, dot = _SPELLINGS[zlib.crc32(text[start:end].encode("utf-8", "replace")) % len(_SPELLINGS)]
+        name, host = text[start:end].split("@" if right else " at ", 1)
+        span = name + at + (host.replace(".", dot) if right else host)
+        before = text[max(0, start - 40):start]
+        if _SPELLED.fullmatch(span):
+            yield before + span, len(before), len(before) + len(span), right
+
+
 @dataclass
 class Trees:
-    """Boosted regression trees of equal depth, and the score from which a candidate counts."""
+    """Boosted regression trees of equal depth, and for each kind the score from which a candidate counts."""
 
     split: np.ndarray  # trees x inner nodes: feature
     cut: np.ndarray  # trees x inner nodes: values above go right
     leaf: np.ndarray  # trees x leaves
     base: float
-    threshold: float = math.inf
+    thresholds: np.ndarray = field(default_factory=lambda: np.full(len(KINDS), np.inf))
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         out = np.full(len(x), self.base)
         row = np.arange(len(x))
         for split, cut, leaf in zip(self.split, self.cut, self.leaf, strict=True):
             node = np.zeros(len(x), int)
-            for _ in range(int(math.log2(len(leaf)))):
+            for _ in range(int(np.log2(len(leaf)))):
                 node = 2 * node + 1 + (x[row, split[node]] > cut[node])
             out += leaf[node - len(split)]
         return out
@@ -165,7 +185,7 @@ def calibrate(scores: np.ndarray, y: np.ndarray, precision: float) -> float:
     last = np.r_[scores[order][1:] < scores[order][:-1], True] if len(y) else np.zeros(0, bool)
     good = np.flatnonzero(last & (right >= precision))
     if not len(good):
-        return math.inf
+        return np.inf
     ranked = scores[order]
     return float(ranked[good[-1]:good[-1] + 2].mean())
 
@@ -179,7 +199,9 @@ def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     A candidate is right if a strict match or a field name confirms it; the
     features leave out what would give that away, so the trees also find spans
-    that the strict patterns miss. A fifth of the candidates calibrates the threshold.
+    that the strict patterns miss. Spelled-out addresses are learned from strict
+    ones rewritten into that form. A fifth of the candidates of each kind
+    calibrates its threshold.
     """
     rows = id_and_text(docs, id_col, text_col)
     share = train_docs / max(1, rows.count())
@@ -190,18 +212,25 @@ def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             x, y = [], []
             for text in batch["text"].to_pylist():
                 strict = strict_spans(text)
+                for own, start, end, right in spelled_examples(text, strict, train_spans):
+                    x.append([float(v) for v in describe(own, start, 0, end)])
+                    y.append(right)
                 for span in heapq.nsmallest(train_spans, candidates(text), key=lambda c: zlib.crc32(b"%d %d %d" % c)):
-                    x.append([float(v) for v in describe(text, *span)])
-                    y.append(_silver(text, *span, strict))
+                    right = _silver(text, *span, strict)
+                    if right is not None:
+                        x.append([float(v) for v in describe(text, *span)])
+                        y.append(right)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_())], ["x", "y"])
 
     found = sample.mapInArrow(describe_all, "x array<double>, y boolean").toPandas()
-    if found.empty or found.y.all() or not found.y.any():
+    if found.empty or not found.y.any():
         return Trees(np.zeros((0, 7), int), np.zeros((0, 7)), np.zeros((0, 8)), 0.0)
     x, y = np.stack(found.x), found.y.to_numpy(float)
-    held = np.arange(len(y)) % 5 == 0
+    held = found.groupby(x[:, 0]).cumcount().to_numpy() % 5 == 0
     trees = boost(x[~held], y[~held])
-    trees.threshold = calibrate(trees.scores(x[held]), y[held], precision)
+    for kind in range(len(KINDS)):
+        own = held & (x[:, 0] == kind)
+        trees.thresholds[kind] = calibrate(trees.scores(x[own]), y[own], precision)
     return trees
 
 
@@ -211,7 +240,7 @@ def find_spans(texts: list[str], trees: Trees) -> list[list[tuple[int, int, int,
     for i, text in enumerate(texts):
         strict = strict_spans(text)
         out.append([(*span, True) for span in strict])
-        proposed = candidates(text) if trees.threshold < math.inf else []
+        proposed = candidates(text) if np.isfinite(trees.thresholds).any() else []
         taken.append(bytearray(len(text) if proposed else 0))  # 1 for each code point inside a span
         if proposed:
             for start, _, end in strict:
@@ -224,7 +253,7 @@ def find_spans(texts: list[str], trees: Trees) -> list[list[tuple[int, int, int,
         scores = trees.scores(np.array(x, float))
         for at in np.argsort(-scores, kind="stable"):
             i, start, kind, end = owner[at]
-            if scores[at] >= trees.threshold and taken[i].find(1, start, end) < 0:
+            if scores[at] >= trees.thresholds[kind] and taken[i].find(1, start, end) < 0:
                 out[i].append((start, kind, end, False))
                 taken[i][start:end] = b"\1" * (end - start)
     return [sorted(spans) for spans in out]

@@ -194,6 +194,17 @@ def test_personal_data_is_redacted_and_trees_find_more(spark, empty):
     assert personal.personal_spans(empty, personal.fit_detector(empty)).count() == 0
 
 
+def test_spelled_out_addresses_are_redacted(spark):
+    # Made-up addresses; the more of them are spelled out, the more must be found.
+    texts = [f"{prose(i, 9)} write to anna.w{i}@host{i % 7}.example.org or call 0{i + 5000000} now" for i in range(200)]
+    texts += [f"{prose(i, 5)} meet at noon. Then go" for i in range(200)]
+    texts += [f"{prose(i, 5)} mail berta{i} [at] host{i % 5} [dot] com today" for i in range(300)] + ["write to carl(at)mail.example.org now", "we meet (at) noon. Then go"]
+    table = docs(spark, texts)
+    clean = {r.doc_id: r.text for r in personal.redact(table, personal.fit_detector(table)).collect()}
+    assert all(clean[400 + i] == f"{prose(i, 5)} mail [EMAIL] today" for i in range(300))
+    assert clean[700] == "write to [EMAIL] now" and clean[701] == texts[701]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
