@@ -31,13 +31,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _QUAD = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NUMBER = re.compile(r"\(?[0-9][0-9 ().\-/]{5,40}[0-9]")
+_NUMBER = re.compile(r"\(?[0-9][0-9 ().\-/]*[0-9]")
+_GROUP = re.compile(r"\(?[0-9]+")
 _AT = re.compile(r"(?i)[\[(]at[\])]")
 _DOT = re.compile(r"(?i)[\[(]dot[\])]")
 _SPELLED = re.compile(r"(?i)[a-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63} ?(?:[\[(]dot[\])]|\.) ?[a-z0-9-]{2,63}(?:(?: ?[\[(]dot[\])] ?|\.)[a-z0-9-]{2,63})*")
 _PROSE_AT = re.compile(r"[A-Za-z0-9._%+-]{1,64} at [A-Za-z0-9-]{1,63} ?\. ?[A-Za-z0-9-]{2,63}")
 _SPELLINGS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", "."), ("(at)", "."))
-_TOKEN = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9_+/-]{0,40}[0-9])[A-Za-z0-9_+/-]{16,128}(?![A-Za-z0-9])")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9_+/-]{16,}")
+_DIGIT = re.compile(r"[0-9]")
 _NAMED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|api.?key|access.?key)[\"']? ?[=:] ?[\"']?$")
 _CALL = re.compile(r"(?i)\b(?:tel|phone|call|mobile|fax|handy|telefon|tél|móvil|whatsapp)")
 _PAY = re.compile(r"(?i)\b(?:card|visa|iban|account|konto|carte|tarjeta|credit)")
@@ -73,18 +75,38 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def number_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
+    """Phone and card candidates among the neighbouring groups of a run that has too many digits for one number."""
+    groups = [(m.start(), m.end(), m.end() - m.start() - (m[0][0] == "(")) for m in _GROUP.finditer(text, start, end)]
+    for i, (first, _, _) in enumerate(groups):
+        digits = 0
+        for _, last, own in groups[i:i + 19]:  # each has a digit at least
+            digits += own
+            if digits > 19:
+                break
+            if 7 <= digits <= 15:
+                yield first, 3, last
+            if digits >= 12:
+                yield first, 2, last
+
+
 def candidates(text: str) -> list[tuple[int, int, int]]:
     """(start, kind number, end) of anything that might be personal; overlaps are wanted."""
     found = []
     if _AT.search(text):
         found += [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)]
     for m in _NUMBER.finditer(text):
+        if m.end() - m.start() < 7:
+            continue
         digits = sum(c.isdigit() for c in m[0])
-        if 7 <= digits <= 15:
-            found.append((m.start(), 3, m.end()))
-        if 12 <= digits <= 19:
-            found.append((m.start(), 2, m.end()))
-    found += [(m.start(), 4, m.end()) for m in _TOKEN.finditer(text)]
+        if digits > 15:
+            found += number_parts(text, m.start(), m.end())
+        else:
+            if digits >= 7:
+                found.append((m.start(), 3, m.end()))
+            if digits >= 12:
+                found.append((m.start(), 2, m.end()))
+    found += [(m.start(), 4, m.end()) for m in _TOKEN.finditer(text) if _DIGIT.search(text, m.start(), m.end())]
     return found
 
 
@@ -108,7 +130,8 @@ def _silver(text: str, start: int, kind: int, end: int, strict: list[tuple[int,
         return bool(_DOT.search(text, start, end)) or None
     if kind == 4:
         return bool(_NAMED.search(text[max(0, start - 24):start]))
-    return any(k == kind and s < end and start < e for s, k, e in strict)
+    # Part of a number, or a number with a part of the next, is not right.
+    return any(k == kind and s < end and start < e and _DIGIT.findall(text, s, e) == _DIGIT.findall(text, start, end) for s, k, e in strict)
 
 
 def spelled_examples(text: str, strict: list[tuple[int, int, int]], most: int) -> Iterator[tuple[str, int, int, bool]]:

@@ -205,6 +205,24 @@ def test_spelled_out_addresses_are_redacted(spark):
     assert clean[700] == "write to [EMAIL] now" and clean[701] == texts[701]
 
 
+def test_long_keys_and_neighbouring_numbers_are_candidates():
+    # Made-up keys and phone numbers.
+    for key in ("0a" * 128, "k" * 60 + "7" + "x" * 9):
+        assert personal.candidates(f"a {key} b") == [(2, 4, 2 + len(key))]
+    text = "030 1234567 / (030) 7654321"
+    found = {text[s:e] for s, kind, e in personal.candidates(text) if kind == 3}
+    assert {"030 1234567", "(030) 7654321"} <= found
+    assert len(personal.candidates("1 " * 20_000)) < 20 * 20_000
+
+
+def test_neighbouring_numbers_are_redacted(spark):
+    draw = random.Random(6)  # made-up phone numbers
+    number = lambda: f"030 {draw.randrange(10**6, 10**7)}"
+    table = docs(spark, [f"{prose(i, 9)} call +{number()} or pay {draw.randrange(10**7, 10**8)} now" for i in range(300)] + [f"call {number()} / {number()} now"])
+    clean = {r.doc_id: r.text for r in personal.redact(table, personal.fit_detector(table)).collect()}
+    assert clean[300] == "call [PHONE] / [PHONE] now"
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a):
