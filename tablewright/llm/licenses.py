@@ -18,7 +18,7 @@ from tablewright.llm.groups import id_and_text
 
 # Known sentences of common licences, as patterns over normalised text (lower case, single spaces, no comment signs).
 SENTENCES = {
-    "spdx": r"spdx-license-identifier: ?(?P<name>[a-z0-9.+-]+)",
+    "spdx": r"spdx-license-identifier: ?(?P<name>(\( ?)*[a-z0-9.:+-]+( ?\))*( (and|or|with) (\( ?)*[a-z0-9.:+-]+( ?\))*)*)",
     "apache-2": r"licensed under the apache license,? version 2(\.0)?",
     "apache-use": r"you may not use this file except in compliance with the license",
     "apache-basis": r"distributed on an \"?as is\"? basis,? without warranties or conditions of any kind",
@@ -73,6 +73,7 @@ _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 _HINT = re.compile(r"licen[sc]e|permission|redistribut|software|copyright|public domain|all rights|neither the name", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"[.;!?](?=\s+[A-Z*/#\"(]|\s*$)|\n\s*(?:\W{0,4}\s*)?\n")
 _COMMENT = re.compile(r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--|;+|>+)[ \t]?")
+_SPDX_LINE = re.compile(r"(?i)(spdx-license-identifier:[^\n]*)\n")
 # A sentence is looked for within this many characters before and after a hint.
 _REACH = 400
 
@@ -88,7 +89,7 @@ def sentences(text: str) -> Iterator[tuple[int, str]]:
         start = ends[-1] if ends else low
         end = _SENTENCE_END.search(text, hint.end(), hint.end() + _REACH)
         done = end.end() if end else min(len(text), hint.end() + _REACH)
-        plain = _COMMENT.sub("", text[start:done]).replace("“", '"').replace("”", '"').replace("``", '"').replace("''", '"')
+        plain = _COMMENT.sub("", _SPDX_LINE.sub(r"\1 ;\n", text[start:done])).replace("“", '"').replace("”", '"').replace("``", '"').replace("''", '"')
         yield start, " ".join(plain.lower().split())
 
 
@@ -96,7 +97,10 @@ def sentence_ids(text: str) -> list[tuple[int, str, dict[str, str]]]:
     """(start, identifier, named parts) of the known sentences of a text in order."""
     found = []
     for start, sentence in sentences(text):
-        own = [(m.start(), name, {k: v for k, v in m.groupdict().items() if v}) for name, pattern in _KNOWN if (m := pattern.search(sentence))]
+        own = [(m.start(), name, {k: v for k, v in m.groupdict().items() if v}) for name, pattern in _KNOWN for m in pattern.finditer(sentence)]
+        for _, name, parts in own:
+            while name == "spdx" and parts["name"].count(")") > parts["name"].count("("):  # the bracket was opened before the notice
+                parts["name"] = parts["name"][:parts["name"].rindex(")")].rstrip()
         found += [(start, name, parts) for _, name, parts in sorted(own, key=lambda x: x[0])]
     return found
 
@@ -128,7 +132,7 @@ def recognise(ids: list[tuple[int, str, dict[str, str]]]) -> list[tuple[int, str
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``licenses`` (sorted names, each once), ``sentence_ids`` in order and ``starts`` of the recognised licences.
 
-    Positions count code points. Null and empty texts, and texts without known
+    An SPDX expression, such as ``MIT OR APACHE-2.0``, is one name. Positions count code points. Null and empty texts, and texts without known
     sentences, have empty arrays. Documents stay where they are; no row moves.
     """
     rows = id_and_text(docs, id_col, text_col)

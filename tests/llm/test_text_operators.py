@@ -333,3 +333,12 @@ def test_licences_by_sentence_rules(spark, empty):
     assert [found[i].licenses for i in range(8)] == [["Apache-2.0"], ["MIT"], ["CC-BY-NC-4.0"], ["BSL-1.0"], [], [], [], ["MIT"]]
     assert found[1].sentence_ids == ["mit-grant", "mit-notice", "as-is"]
     assert licenses.scan_licenses(empty).count() == 0
+
+
+def test_every_notice_of_a_stretch_counts():
+    names = lambda text: [name for _, name in licenses.recognise(licenses.sentence_ids(text))]
+    assert names("// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: BSL-1.0\n// SPDX-License-Identifier: ISC\nor code") == ["BSL-1.0", "ISC", "MIT"]
+    assert names("Text licensed under CC BY 4.0, images licensed under CC BY-SA 3.0.") == ["CC-BY-4.0", "CC-BY-SA-3.0"]
+    assert names("SPDX-License-Identifier: MIT OR Apache-2.0\nand more") == ["MIT OR APACHE-2.0"]
+    assert names("# SPDX-License-Identifier: (GPL-2.0 WITH x-note) AND (MIT)\n") == ["(GPL-2.0 WITH X-NOTE) AND (MIT)"]
+    assert names("(SPDX-License-Identifier: MIT)") == ["MIT"]
