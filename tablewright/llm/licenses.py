@@ -74,12 +74,15 @@ _HINT = re.compile(r"licen[sc]e|permission|redistribut|software|copyright|public
 _SENTENCE_END = re.compile(r"[.;!?](?=\s+[A-Z*/#\"(]|\s*$)|\n\s*(?:\W{0,4}\s*)?\n")
 _COMMENT = re.compile(r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--|;+|>+)[ \t]?")
 _SPDX_LINE = re.compile(r"(?i)(spdx-license-identifier:[^\n]*)\n")
-# A sentence is looked for within this many characters before and after a hint.
+# A sentence is looked for within this many characters before and after a hint; known sentences are shorter.
 _REACH = 400
 
 
 def sentences(text: str) -> Iterator[tuple[int, str]]:
-    """(start, normalised sentence) of every sentence with a hint in it."""
+    """(start, normalised sentence) of every sentence with a hint in it.
+
+    Where no sentence ends, the surroundings of neighbouring hints stay together, so none is cut through a known sentence.
+    """
     done = 0
     for hint in _HINT.finditer(text):
         if hint.start() < done:
@@ -87,8 +90,14 @@ def sentences(text: str) -> Iterator[tuple[int, str]]:
         low = max(done, hint.start() - _REACH)
         ends = [m.end() for m in _SENTENCE_END.finditer(text, low, hint.start())]
         start = ends[-1] if ends else low
-        end = _SENTENCE_END.search(text, hint.end(), hint.end() + _REACH)
-        done = end.end() if end else min(len(text), hint.end() + _REACH)
+        last = hint
+        while last:
+            done = min(len(text), last.end() + _REACH)
+            end = _SENTENCE_END.search(text, last.end(), done)
+            if end and (end.end() < done or done == len(text)):
+                done = end.end()
+                break
+            last = _HINT.search(text, last.end(), min(len(text), done + _REACH))
         plain = _COMMENT.sub("", _SPDX_LINE.sub(r"\1 ;\n", text[start:done])).replace("“", '"').replace("”", '"').replace("``", '"').replace("''", '"')
         yield start, " ".join(plain.lower().split())
 

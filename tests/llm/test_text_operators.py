@@ -342,3 +342,10 @@ def test_every_notice_of_a_stretch_counts():
     assert names("SPDX-License-Identifier: MIT OR Apache-2.0\nand more") == ["MIT OR APACHE-2.0"]
     assert names("# SPDX-License-Identifier: (GPL-2.0 WITH x-note) AND (MIT)\n") == ["(GPL-2.0 WITH X-NOTE) AND (MIT)"]
     assert names("(SPDX-License-Identifier: MIT)") == ["MIT"]
+
+
+def test_known_sentences_in_text_without_sentence_ends():
+    notice = "licensed under the apache license, version 2.0"
+    for gap in range(300, 900, 7):
+        text = "a software " + "x " * (gap // 2) + notice + " y" * 900 + " " + notice
+        assert [name for _, name in licenses.recognise(licenses.sentence_ids(text))] == ["Apache-2.0"] * 2, gap
