@@ -45,6 +45,21 @@ def communication_matrix(counts: list[int], sizes: list[int], seed: int) -> np.n
     return matrix
 
 
+def hypergeometric(draw: np.random.Generator, places: int, rest: int, count: int) -> int:
+    """How many of ``count`` rows, drawn without replacement, fall to ``places`` and not to the ``rest``."""
+    if max(places, rest) < 10 ** 9:
+        return int(draw.hypergeometric(places, rest, count))
+    # numpy takes no larger numbers; the probabilities follow from their ratios, and 40 deviations from the mode they are below any float's precision.
+    total = places + rest
+    mode = (places + 1) * (count + 1) // (total + 2)
+    width = 100 + int(40 * (count * (places / total) * (rest / total) * ((total - count) / total)) ** 0.5)
+    k = np.arange(max(0, count - rest, mode - width), min(places, count, mode + width) + 1)
+    less = k[:-1].astype(float)
+    logs = np.r_[0, np.cumsum(np.log((places - less) / (less + 1)) + np.log((count - less) / (rest - count + less + 1)))]
+    chances = np.exp(logs - logs.max())
+    return int(draw.choice(k, p=chances / chances.sum()))
+
+
 def draw_counts(draw: np.random.Generator, left: np.ndarray, count: int) -> np.ndarray:
     """How many of ``count`` rows, drawn without replacement, fall to each block that has ``left`` places."""
     taken = np.zeros_like(left)
@@ -53,7 +68,7 @@ def draw_counts(draw: np.random.Generator, left: np.ndarray, count: int) -> np.n
         if not count:
             break
         rest -= places
-        taken[k] = draw.hypergeometric(places, rest, count) if rest else count
+        taken[k] = hypergeometric(draw, places, rest, count) if rest else count
         count -= int(taken[k])
     return taken
 

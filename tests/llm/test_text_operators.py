@@ -349,3 +349,14 @@ def test_known_sentences_in_text_without_sentence_ends():
     for gap in range(300, 900, 7):
         text = "a software " + "x " * (gap // 2) + notice + " y" * 900 + " " + notice
         assert [name for _, name in licenses.recognise(licenses.sentence_ids(text))] == ["Apache-2.0"] * 2, gap
+
+
+def test_shards_of_more_than_a_billion_rows():
+    counts, sizes = [2 * 10**9, 7, 10**9], [10**9 + 7, 200_000, 2 * 10**9 - 200_000]
+    matrix = sharding.communication_matrix(counts, sizes, 1)
+    assert matrix.sum(1).tolist() == counts and matrix.sum(0).tolist() == sizes and matrix.min() >= 0
+    draw, places, rest, count = np.random.default_rng(2), 200_000, 3 * 10**9, 10**9
+    drawn = np.array([sharding.hypergeometric(draw, places, rest, count) for _ in range(2000)])
+    share = count / (places + rest)
+    deviation = (places * share * (1 - share)) ** 0.5
+    assert abs(drawn.mean() - places * share) < deviation / 8 and abs(drawn.std() / deviation - 1) < 0.1
