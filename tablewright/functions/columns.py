@@ -45,19 +45,33 @@ def concat_columns(columns: Sequence[Column]) -> Column:
     return F.concat(*[c.cast(T.StringType()) for c in columns])
 
 
+def merge_then_cast(columns: Sequence[Column], types: Sequence[T.DataType], target: T.DataType | None, precedence: str = LISTED) -> Column:
+    """The value that ``precedence`` picks, cast to ``target``; null if that value doesn't fit, whatever the other columns hold.
+
+    Columns of different ``types`` merge as text.
+    """
+    if len(set(types)) > 1:
+        columns = [c.cast(T.StringType()) for c in columns]
+    merged = first_non_null(columns, precedence)
+    return merged if target is None else merged.try_cast(target)
+
+
 def default_timestamp(columns: Sequence[Column], now: datetime | Column | None = None,
-                      data_type: T.DataType = T.TimestampType()) -> Column:
-    """First non-null column in listed order, else the run's start time.
+                      data_type: T.DataType = T.TimestampType(), types: Sequence[T.DataType] = ()) -> Column:
+    """First non-null column in listed order as a time, else the run's start time.
 
     ``now`` defaults to the query's start time; pass a fixed value to make
-    results repeatable. Every input is cast to ``data_type`` first, so a value
-    without zone keeps its wall-clock reading.
+    results repeatable. A value without zone keeps its wall-clock reading; one
+    that is no time becomes null. ``types`` has the columns' types if they differ.
     """
     if now is None:
         fallback = F.current_timestamp().cast(data_type)
     else:
         fallback = wall_clock(now, data_type)
-    return F.coalesce(*[c.cast(data_type) for c in columns], fallback)
+    if not columns:
+        return fallback
+    value = merge_then_cast(columns, types, None)
+    return F.when(value.isNull(), fallback).otherwise(value.try_cast(data_type))
 
 
 def default_text(columns: Sequence[Column], literal: str) -> Column:

@@ -16,7 +16,7 @@ offsets are summed per group and partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +72,7 @@ def number_rows(df: DataFrame, start: int = 0, column: str = "row_id",
 
 
 def fill_sequence(df: DataFrame, id_columns: Sequence[str], start: int, column: str,
-                  order_by: Sequence[Column] | None = None) -> DataFrame:
+                  order_by: Sequence[Column] | None = None, mint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Keep the first non-null existing id; mint ``start+1 ... start+M`` for the M rows with none.
 
     Minted values follow ``order_by`` when given, else their assignment is
@@ -81,11 +81,12 @@ def fill_sequence(df: DataFrame, id_columns: Sequence[str], start: int, column:
 
     Only the rows that need a number are stored and numbered; their filter
     (all ids null) usually reaches the scan of the table the ids come from,
-    so rows that keep their id are never written out.
+    so rows that keep their id are never written out. ``mint`` numbers those
+    rows in another way, such as by a record of earlier numbers.
     """
     existing = F.coalesce(*[F.col(f"`{c}`") for c in id_columns]).cast(T.LongType()) if id_columns else None
     minted_rows = df if existing is None else df.filter(existing.isNull())
-    minted = number_rows(minted_rows, start, column, order_by=order_by)
+    minted = mint(minted_rows) if mint else number_rows(minted_rows, start, column, order_by=order_by)
     if existing is None:
         return minted
     return df.filter(existing.isNotNull()).withColumn(column, existing).unionByName(minted)

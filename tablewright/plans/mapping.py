@@ -15,6 +15,7 @@ Rule commands (arguments are ``DB.TABLE.COLUMN`` names unless noted):
     ``precedence="listed"``.
 ``JOIN a b`` / ``LEFTJOIN a b``
     Full outer / left join of the tables of ``a`` and ``b`` on ``a = b``.
+    Several such rules for the same two tables must all hold for a pair of rows.
 ``LOOKUP c DB.TABLE KEY VALUE``
     ``VALUE`` of the dimension row whose ``KEY`` equals ``c``; null on a miss.
 ``LOOKUPREF c NAME``
@@ -47,13 +48,14 @@ from pyspark.sql import types as T
 
 from tablewright.functions import codes as code_tables
 from tablewright.functions.columns import (CODED, concat_columns, default_text, default_timestamp,
-                                           first_non_null, range_condition)
+                                           merge_then_cast, range_condition)
 from tablewright.operators.joins import FULL, LEFT, Edge, join_chain
 from tablewright.operators.schema import conform_to_schema, find_column, prefix_columns, type_of
 from tablewright.operators.rows import latest_per_key
 from tablewright.operators.sequence import fill_sequence
 from tablewright.plans.rules import MappingError, Rule, code_table_names, find_errors, find_shape_errors, is_column_ref, read_rules
 from tablewright.sources.catalog import TableReader, alias_map, read_by_alias
+from tablewright.sources.numbers import lasting_numbers
 
 SEP = "__"
 
@@ -124,8 +126,7 @@ class _Plan:
             return self.lookup_nodes[wanted]
         src_node, src_col = self.ref(source)
         taken = [e for e in self.edges if base in (e.left, e.right)]
-        same = any(e.left == src_node and e.left_column == src_col and e.right == base and e.right_column == key
-                   for e in taken)
+        same = [(e.left, e.left_column, e.right_column) for e in taken if src_node in (e.left, e.right)] == [(src_node, src_col, key)]
         if not taken or same:
             node = base
         else:
@@ -161,7 +162,7 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
                  commands: Mapping[str, RuleCommand] | None = None, strict: bool = False,
                  conform: bool = True, streaming: bool = False, sequence_order: Sequence[str] | None = None,
                  unique_key: str | None = None, unique_order: Sequence[str] = (),
-                 last_numbers: Mapping[str, int] | None = None) -> DataFrame:
+                 last_numbers: Mapping[str, int] | None = None, number_table: str | None = None) -> DataFrame:
     """The rows of one target built from its (already checked) rules.
 
     ``reader`` opens a logical ``(DB, TABLE)``; ``codes`` holds the code
@@ -176,13 +177,18 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
     largest number already given out per target column (lower case), from
     which minting goes on. ``unique_key`` keeps one
     joined row per value of that logical column, the one with the greatest
-    ``unique_order`` values (nulls oldest); it is off by default.
+    ``unique_order`` values (nulls oldest); it is off by default. With
+    ``number_table`` (see :mod:`tablewright.sources.numbers`), which needs a
+    ``unique_key``, each value of that column keeps its minted number from run
+    to run.
 
     With ``streaming`` the frames may be streams: rules whose result depends
     on rows of other micro-batches are refused (full outer joins, newly
     minted sequence numbers), and a sequence rule only keeps existing ids,
     failing the batch if a row has none.
     """
+    if number_table and not unique_key:
+        raise ValueError("numbers last for records that unique_key tells apart")
     if streaming and unique_key:
         raise MappingError([(r, "cannot run batch by batch") for r in rules[:1]])
     if streaming:
@@ -240,6 +246,9 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
     def col(word: str) -> Column:
         return F.col(f"`{column_name(word)}`")
 
+    def types_of(words: Sequence[str]) -> list[T.DataType]:
+        return [df.schema[column_name(w)].dataType for w in words]
+
     outputs: list[tuple[str, Column, str | None]] = []
     sequences: list[_Sequence] = []
     for i, rule in enumerate(rules):
@@ -248,13 +257,7 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
         name = (rule.target_column or "").lower()
         expr: Column | None = None
         if command == "FROM":
-            cols = [col(a) for a in args]
-            if target_type is not None and conform:
-                cols = [c.try_cast(target_type) for c in cols]
-            elif len({df.schema[column_name(a)].dataType for a in args}) > 1:
-                # Without a target type, inputs of different types merge as text.
-                cols = [c.cast(T.StringType()) for c in cols]
-            expr = first_non_null(cols, precedence)
+            expr = merge_then_cast([col(a) for a in args], types_of(args), target_type if conform else None, precedence)
         elif command == "LOOKUP":
             node = plan.lookup_nodes[(args[0], args[1], args[2])]
             expr = F.col(f"`{stored(node, args[3])}`")
@@ -281,12 +284,8 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
                     raise ValueError(f"{rule.merge_rule!r}: TEXT needs a literal last")
                 expr = default_text([col(a) for a in fargs[:-1]], fargs[-1])
             elif function == "TIMESTAMP":
-                cols = [col(a) for a in fargs]
-                if conform or not fargs:
-                    kind = target_type or T.TimestampType()
-                else:
-                    kind = df.schema[column_name(fargs[0])].dataType
-                expr = default_timestamp(cols, now, kind)
+                kind = (target_type or T.TimestampType()) if conform or not fargs else types_of(fargs)[0]
+                expr = default_timestamp([col(a) for a in fargs], now, kind, types_of(fargs))
             else:
                 fn = plan.functions[function]
                 expr = fn(*[col(a) if is_column_ref(a) else a for a in fargs])
@@ -307,7 +306,11 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             df = df.withColumn(seq.column, F.when(kept.isNotNull(), kept).otherwise(
                 F.raise_error(F.lit("a streamed row has no existing id and numbers cannot be minted per batch"))))
         else:
-            df = fill_sequence(df, seq.ids, seq.start, seq.column, order)
+            mint = None
+            if number_table:
+                def mint(rows: DataFrame, seq: _Sequence = seq) -> DataFrame:
+                    return lasting_numbers(rows, [column_name(unique_key.upper())], number_table, seq.start, seq.column)
+            df = fill_sequence(df, seq.ids, seq.start, seq.column, order, mint)
 
     def typed(expr: Column, type_name: str | None) -> Column:
         if not type_name or not conform:
@@ -341,7 +344,7 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
     ``(rows, errors)``. With ``schema`` (the existing target's) the rows are
     conformed to it: its names and order, its types, typed nulls for target
     columns no rule fills. Other options (``sequence_order``, ``unique_key``,
-    ``unique_order``, ``conform``) pass to :func:`build_target`.
+    ``unique_order``, ``number_table``, ``conform``) pass to :func:`build_target`.
     """
     rules = read_rules(mapping, target_table)
     if not rules:
@@ -350,7 +353,7 @@ def migrate_by_mapping(spark: SparkSession, mapping: DataFrame, target_table: st
     code_names = code_table_names(codes) if codes is not None else set()
     errors = find_errors(rules, set(resolved), code_names, (commands or {}).keys(), (functions or {}).keys())
     bad = {id(r) for r, _ in errors}
-    errors += find_shape_errors([r for r in rules if id(r) not in bad], lambda db, table: read_by_alias(reader, resolved, db, table).columns)
+    errors += find_shape_errors([r for r in rules if id(r) not in bad], lambda db, table: read_by_alias(reader, resolved, db, table).columns, functions or {})
     if errors and on_error == "raise":
         raise MappingError(errors)
     bad = {id(r) for r, _ in errors}

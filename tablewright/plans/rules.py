@@ -12,9 +12,10 @@ to the driver whole; the data they describe never is.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
+from inspect import signature
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,8 +136,19 @@ def find_errors(rules: Iterable[Rule], known_tables: set[tuple[str, str]], code_
     return out
 
 
-def _shape_fits(rule: Rule) -> bool:
-    """Whether the arguments of a known command are of the kinds it takes."""
+def _takes(function: Callable, count: int) -> bool:
+    """Whether a function can be called with ``count`` arguments; one that doesn't tell its arguments may."""
+    try:
+        signature(function).bind(*range(count))
+    except TypeError:
+        return False
+    except ValueError:
+        return True
+    return True
+
+
+def _shape_fits(rule: Rule, functions: Mapping[str, Callable]) -> bool:
+    """Whether the arguments of a known command are of the kinds it takes, and as many as a user's function takes."""
     args = rule.args
     refs = lambda words: all(is_column_ref(w) for w in words)
     if rule.command == "FROM":
@@ -159,6 +171,8 @@ def _shape_fits(rule: Rule) -> bool:
             return bool(fargs) and not is_column_ref(fargs[-1]) and refs(fargs[:-1])
         if function == "TIMESTAMP":
             return refs(fargs)
+        if function in functions:
+            return _takes(functions[function], len(fargs))
     return True
 
 
@@ -170,12 +184,15 @@ def _is_time(word: str) -> bool:
     return True
 
 
-def find_shape_errors(rules: Iterable[Rule], columns: Callable[[str, str], Iterable[str]]) -> list[tuple[Rule, str]]:
+def find_shape_errors(rules: Iterable[Rule], columns: Callable[[str, str], Iterable[str]],
+                      functions: Mapping[str, Callable] | None = None) -> list[tuple[Rule, str]]:
     """Rules that pass :func:`check_rule` but have an argument of the wrong kind or name a column that is not there.
 
-    ``columns`` gives the column names of a logical ``(DB, TABLE)``; each
-    table's schema is read once, its data never.
+    So are rules that give one of the user's CUSTOM ``functions`` too few or too
+    many arguments. ``columns`` gives the column names of a logical
+    ``(DB, TABLE)``; each table's schema is read once, its data never.
     """
+    functions = {name.upper(): function for name, function in (functions or {}).items()}
     seen: dict[tuple[str, str], set[str]] = {}
 
     def exists(db: str, table: str, column: str) -> bool:
@@ -185,7 +202,7 @@ def find_shape_errors(rules: Iterable[Rule], columns: Callable[[str, str], Itera
 
     out = []
     for rule in rules:
-        if not _shape_fits(rule):
+        if not _shape_fits(rule, functions):
             out.append((rule, "arguments"))
             continue
         named = [tuple(w.split(".")) for w in rule.args if is_column_ref(w)]

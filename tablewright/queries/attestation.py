@@ -25,7 +25,7 @@ from tablewright.plans.attestation import (ATTESTATION_FIELD_MAPPING, ATTESTATIO
 from tablewright.queries.tables import source_database, table, target_database, work
 from tablewright.functions.columns import range_condition
 from tablewright.sources.loads import LoadRecord, ensure_load_table, loaded_rows, stored_files
-from tablewright.sources.sinks import ensure_table, month_key, months_between, replace_window
+from tablewright.sources.sinks import ensure_table, month_key, months_between, replace_window, write_to_table
 
 ATTESTATION_ORDER = ["updt_ts", "creat_ts"]
 
@@ -184,8 +184,7 @@ def attestation_current_state(spark: SparkSession, folder: str) -> DataFrame:
     rows = build_attestations(latest, users, hot_actors(table(spark, folder, "attestation")))
     name = f"`{target_database(spark, folder)}`.`mdcr_fac_atsttn_current`"
     ensure_table(spark, name, ATTESTATION_TARGET, work(spark, folder, "targets", "mdcr_fac_atsttn_current"))
-    conform_to_schema(rows, ATTESTATION_TARGET).write.insertInto(name, overwrite=True)
-    spark.catalog.refreshTable(name)
+    write_to_table(rows, name, "overwrite")
     return spark.table(name)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tablewright.plans.attestation import ANSWER_FIELDS, AUDIT_FIELDS, COMMON_FIELDS, HISTORY_FIELDS, SYSTEM_FIELDS, last_actor
 from tablewright.queries.tables import table, target_database, work
-from tablewright.sources.sinks import ensure_table
+from tablewright.sources.sinks import ensure_table, write_to_table
 
 WIDE_ID = "decimal(38,0)"
 
@@ -109,8 +109,7 @@ def patient_clinical_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     for name, part in parts.items():
         target = f"`{database}`.`patient_clinical_{name}`"
         ensure_table(spark, target, T.StructType(part.schema.fields), work(spark, folder, "targets", f"patient_clinical_{name}"))
-        part.write.insertInto(target, overwrite=True)
-        spark.catalog.refreshTable(target)
+        write_to_table(part, target, "overwrite")
     return spark.table(f"`{database}`.`patient_clinical_quarantine`")
 
 

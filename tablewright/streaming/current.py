@@ -18,10 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.rows import latest_per_key
-from tablewright.session import shared_dir, tag
-from tablewright.sources.loads import LOAD_COLUMN, loaded_rows, replace_partition
-
-FOLD_AFTER = 50  # micro-batches
+from tablewright.session import tag
+from tablewright.sources.loads import LOAD_COLUMN, loaded_rows, replace_loads
+from tablewright.streaming.incremental import FOLD_AFTER
 
 
 def last_changes(spark: SparkSession, table: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,14 +29,9 @@ def last_changes(spark: SparkSession, table: str, keys: Sequence[str], order: Se
 
 
 def _fold(spark: SparkSession, table: str, load_id: str, keys: Sequence[str], order: Sequence[str]) -> None:
-    """Keep the last changes in one partition and empty the others; a stop in between leaves repeats, which merge away."""
+    """Keep the last changes in one partition and remove all others."""
     folded = [r[0] for r in spark.table(table).select(LOAD_COLUMN).distinct().collect()]
-    shared_dir(spark)
-    replace_partition(last_changes(spark, table, keys, order).checkpoint(), table, LOAD_COLUMN, load_id)
-    nothing = spark.createDataFrame([], spark.table(table).schema)
-    for old in folded:
-        if old != load_id:
-            replace_partition(nothing, table, LOAD_COLUMN, old)
+    replace_loads(spark, table, {**{old: None for old in folded}, load_id: last_changes(spark, table, keys, order)})
 
 
 def follow_changes(stream: DataFrame, table: str, checkpoint: str, keys: Sequence[str], order: Sequence[str],
@@ -52,7 +46,7 @@ def follow_changes(stream: DataFrame, table: str, checkpoint: str, keys: Sequenc
 
     def store(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
-        replace_partition(latest_per_key(batch, keys, order), table, LOAD_COLUMN, f"changes-{name}-{number}")
+        replace_loads(spark, table, {f"changes-{name}-{number}": latest_per_key(batch, keys, order)})
         if number % fold_after == fold_after - 1:
             _fold(spark, table, f"folded-{name}-{number}", keys, order)
 

@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tablewright.session import tag
-from tablewright.sources.loads import LOAD_COLUMN, loaded_rows, replace_partition
+from tablewright.sources.loads import STREAMED, fold_loads, loaded_rows, replace_loads
+
+FOLD_AFTER = 50  # micro-batches
 
 
 def read_new_files(spark: SparkSession, folder: str, schema: T.StructType, fmt: str = "parquet",
@@ -35,21 +37,26 @@ def read_new_files(spark: SparkSession, folder: str, schema: T.StructType, fmt:
 
 
 def load_available(stream: DataFrame, target_table: str, checkpoint: str,
-                   transform: Callable[[DataFrame], DataFrame] | None = None, query_name: str | None = None) -> int:
+                   transform: Callable[[DataFrame], DataFrame] | None = None, query_name: str | None = None,
+                   fold_after: int = FOLD_AFTER) -> int:
     """Add every not yet loaded row of ``stream`` to ``target_table``, then stop.
 
     The target is a load table (see :mod:`tablewright.sources.loads`) and may
     hold other rows. Rows are conformed to its schema (names, order, types;
-    null where a value does not fit). Returns the number of rows added.
+    null where a value does not fit). Every ``fold_after`` micro-batches, the
+    small files of earlier ones are gathered into few. Returns the number of
+    rows added.
     """
     spark = stream.sparkSession
     out = transform(stream) if transform else stream
     added = []
 
     def store(batch: DataFrame, number: int) -> None:
-        load_id = f"stream-{tag(checkpoint)}-{number}"
-        replace_partition(batch, target_table, LOAD_COLUMN, load_id)
+        load_id = f"{STREAMED}{tag(checkpoint)}-{number}"
+        replace_loads(batch.sparkSession, target_table, {load_id: batch})
         added.append(loaded_rows(batch.sparkSession, target_table, load_id).count())
+        if number % fold_after == fold_after - 1:
+            fold_loads(batch.sparkSession, target_table)
 
     writer = out.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True).foreachBatch(store)
     if query_name:

@@ -22,11 +22,11 @@ def test_join_order_defers_an_edge_until_one_of_its_tables_is_joined():
              Edge("orders", "buyer", "buyers", "id", FULL)]
     first, steps = join_order(["orders", "carriers", "buyers", "shipments"], edges)
     joined = {first}
-    for edge, _ in steps:
-        assert edge.left in joined or edge.right in joined
-        joined |= {edge.left, edge.right}
+    for step in steps:
+        assert {table for table, _ in step.joined_columns} <= joined
+        joined.add(step.table)
     assert first == "orders" and joined == {"orders", "carriers", "buyers", "shipments"}
-    assert [e.right for e, _ in steps].index("carriers") > [e.right for e, _ in steps].index("shipments")
+    assert [s.table for s in steps].index("carriers") > [s.table for s in steps].index("shipments")
 
 
 def test_join_order_errors():
@@ -34,8 +34,25 @@ def test_join_order_errors():
         join_order(["A", "B", "C"], [Edge("A", "x", "C", "x", LEFT), Edge("B", "x", "C", "x", LEFT)])
     with pytest.raises(JoinPlanError):
         join_order(["A", "B"], [])
-    with pytest.raises(JoinPlanError):
-        join_order(["A", "B"], [Edge("A", "x", "B", "x", FULL), Edge("B", "y", "A", "y", FULL)])
+    with pytest.raises(JoinPlanError):  # a cycle over three tables
+        join_order(["A", "B", "C"], [Edge("A", "x", "B", "x", FULL), Edge("B", "y", "C", "y", FULL), Edge("C", "z", "A", "z", FULL)])
+    with pytest.raises(JoinPlanError):  # the same tables joined in two ways
+        join_order(["A", "B"], [Edge("A", "x", "B", "x", FULL), Edge("A", "y", "B", "y", LEFT)])
+
+
+@pytest.mark.parametrize("how", [LEFT, FULL])
+def test_two_edges_between_tables_are_one_join(spark, how):
+    # Made-up rows: ids and days match apart and together, and some are null or repeated.
+    a = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (None, 1), (3, None), (1, 1)], "ai int, ad int")
+    b = spark.createDataFrame([(1, 1), (1, 1), (2, 2), (None, 1), (3, None)], "bi int, bd int")
+    names = {("A", "i"): "ai", ("A", "d"): "ad", ("B", "i"): "bi", ("B", "d"): "bd"}
+    plain = Counter(map(tuple, a.join(b, (a.ai == b.bi) & (a.ad == b.bd), how).collect()))
+    edges = [Edge("A", "i", "B", "i", how), Edge("A", "d", "B", "d", how)]
+    if how == FULL:  # full joins may be written from either side
+        edges[1] = Edge("B", "d", "A", "d", how)
+    for order in (edges, edges[::-1]):
+        out = join_chain({"A": a, "B": b}, order, names).select("ai", "ad", "bi", "bd")
+        assert Counter(map(tuple, out.collect())) == plain
 
 
 def test_join_actor_last_actor_without_fallback(spark):
@@ -48,7 +65,16 @@ def test_join_actor_last_actor_without_fallback(spark):
                    5: (None, None), 6: (None, None)}
 
 
-def test_salted_join_equals_plain_join(spark):
+@pytest.fixture
+def no_broadcast(spark):
+    """Make every table too large to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_salted_join_equals_plain_join(spark, no_broadcast):
     big = spark.range(0, 4000, numPartitions=8).select(
         F.when(F.col("id") % 3 == 0, F.lit("svc")).when(F.col("id") % 7 == 0, F.lit(None))
         .otherwise(F.concat(F.lit("u"), (F.col("id") % 50).cast("string"))).alias("who"), F.col("id"))
@@ -88,8 +114,29 @@ def test_full_join_with_hot_keys_on_both_sides_equals_plain_join(spark):
     assert Counter(map(tuple, salted.collect())) == plain
 
 
-def test_full_join_leaves_no_join_that_cannot_be_split(spark):
+def test_full_join_reads_each_side_once(spark, tmp_path):
     from tablewright.operators.joins import equi_join
-    left, right = spark.range(10).toDF("a"), spark.range(5, 15).toDF("b")
-    plan = equi_join(left, right, F.col("a"), F.col("b"), "full")._jdf.queryExecution().optimizedPlan().toString()
-    assert "FullOuter" not in plan
+    for name in "ab":
+        spark.range(100).select(F.when(F.col("id") < 50, F.lit(7)).otherwise(F.col("id")).alias(name)).write.parquet(str(tmp_path / name))
+    left, right = (spark.read.parquet(str(tmp_path / name)) for name in "ab")
+    plan = equi_join(left, right, F.col("a"), F.col("b"), "full")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2
+
+
+def test_a_small_user_table_is_broadcast_as_it_is(spark):
+    # Made-up users and changes.
+    users = spark.range(20).select(F.concat(F.lit("u"), F.col("id").cast("string")).alias("user_name"), F.lit("Ann").alias("first_name"), F.lit("One").alias("last_name"))
+    rows = spark.range(1000).select(F.concat(F.lit("u"), (F.col("id") % 10).cast("string")).alias("creat_by_name"),
+                                    F.lit(None).cast("string").alias("updt_by_name"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "400000")
+        joined = join_actor(rows, users, hot=[f"u{i}" for i in range(10)])
+        plan = joined._jdf.queryExecution().optimizedPlan().toString()
+        assert "explode" not in plan and joined.filter("first_name = 'Ann'").count() == 1000
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert "explode" in join_actor(rows, users, hot=["u1"])._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
