@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.chat import conversation_digests, format_conversations
+from tablewright.llm.collocations import collocations
 from tablewright.llm.embeddings import near_duplicate_vectors
 from tablewright.llm.jaccard import near_duplicates
 from tablewright.llm.language import fit_languages, predict_languages
@@ -15,6 +16,8 @@ from tablewright.llm.licenses import scan_licenses
 from tablewright.llm.packing import pack_documents
 from tablewright.llm.personal import KINDS, fit_detector, personal_spans
 from tablewright.llm.sharding import shuffle_into_shards
+from tablewright.llm.spelling import count_words, group_spellings
+from tablewright.llm.substrings import remove_repeats
 from tablewright.llm.toxicity import fit_toxicity, score_toxicity
 from tablewright.llm.winnowing import copied_passages, is_contaminated
 
@@ -105,3 +108,18 @@ def shard_slots(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = _table(spark, folder, "documents").select("doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     return shuffle_into_shards(rows, SHARDS).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def spelling_groups(docs: DataFrame) -> DataFrame:
+    """The usual form of each longer word that documents use at least twice."""
+    return group_spellings(count_words(docs).filter("n > 1"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document are passages of 35 words or more that also stand elsewhere, and a digest of the rest."""
+    return remove_repeats(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases per language that hold together best."""
+    return collocations(_table(spark, folder, "documents"))
