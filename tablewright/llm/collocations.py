@@ -100,7 +100,7 @@ def _phrases(chunk: _Words, words: HashFilter, pairs: HashFilter) -> tuple[pa.Ar
     first, first_at = np.unique(columns[0] * size + columns[1], return_inverse=True)
     last, last_at = np.unique(columns[2] * size + columns[3], return_inverse=True)
     found, n = np.unique(first_at * max(len(last), 1) + last_at, return_counts=True)
-    spaced = pa.array([b"", *[word + b" " for word in chunk.words.to_pylist()[1:]]], pa.large_binary())
+    spaced = pa.array([b"", *[word + b" " for word in chunk.words[1:].to_numpy(zero_copy_only=False).tolist()]], pa.large_binary())
     a, b = first[found // max(len(last), 1)], last[found % max(len(last), 1)]
     texts = pc.binary_join_element_wise(*[spaced.take(pa.array(x)) for x in (a // size, a % size, b // size, b % size)], pa.scalar(b"", pa.large_binary()))
     rest = int(chunk.present.sum()) - len(begins)

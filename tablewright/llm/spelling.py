@@ -166,7 +166,7 @@ def near_words(words: DataFrame, shortest: int = SHORTEST, shard_words: int = SH
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in batches_by(["bucket", "block"], batches):
             for ending in (False, True):
-                rows = [r for r in zip(*[shard[c].to_pylist() for c in ("ending", "word", "n", "asks", "listed")]) if r[0] == ending]
+                rows = [r for r in zip(*[shard[c].to_numpy().tolist() for c in ("ending", "word", "n", "asks", "listed")]) if r[0] == ending]
                 # Searches run from the end of a word, so words that share their first half are written backwards.
                 turn = (lambda w: w) if ending else (lambda w: w[::-1])
                 held = {turn(word): n for _, word, n, _, listed in rows if listed}

@@ -144,7 +144,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[_Chunk]:
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*[column.to_pylist() for column in batch.columns])
+    return zip(batch["run"].to_numpy().tolist(), batch["id"].to_pylist(), batch["start"].to_numpy().tolist(), batch["words"].to_numpy(zero_copy_only=False).tolist())
 
 
 def repeated_spans(docs: DataFrame, size: int = 35, most_passages: int = MOST_PASSAGES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
