@@ -15,7 +15,6 @@ keeps the stream smaller than the text.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +27,10 @@ from pyspark.sql import functions as F
 from tablewright.llm.groups import stored
 from tablewright.llm.membership import HashFilter
 from tablewright.llm.shingles import mix
-from tablewright.session import shared_dir
 
 LONGEST = 4
 CHUNK_CHARS = 4_000_000
+_SHORT = np.uint64((1 << 40) - 1)  # hashes are sent with so many bits
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 # One byte for each sign that ends a piece, one for blanks, and lower-case letters.
 _PLAIN = bytes.maketrans(_ENDS + b"\t" + bytes(range(65, 91)), b"." * len(_ENDS) + b" " + bytes(range(97, 123)))
@@ -77,7 +76,7 @@ def _frequent(docs: DataFrame, least: int, words: HashFilter | None = None) -> H
         for batch in batches:
             for chunk in _chunks(batch):
                 found = chunk.hashes[chunk.present] if words is None else chunk.pairs(chunk.present & words.has(chunk.hashes))[1]
-                hashes, n = np.unique(found, return_counts=True)
+                hashes, n = np.unique(found & _SHORT, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     counts = docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
@@ -157,10 +156,9 @@ def count_phrases(docs: DataFrame, least: int = 30, lang_col: str = "lang", text
                 texts, n = _phrases(chunk, words, pairs)
                 yield pa.RecordBatch.from_arrays([pa.array([chunk.lang] * len(n)), texts.cast(pa.large_string()).cast(pa.string()), pa.array(n)], ["lang", "phrase", "n"])
 
-    # Stored once, as sorting into ranges reads the stream twice.
-    stream = f"{shared_dir(docs.sparkSession)}/phrases-{uuid.uuid4().hex}"
-    rows.mapInArrow(write, "lang string, phrase string, n long").write.parquet(stream)
-    ordered = docs.sparkSession.read.parquet(stream).repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase")
+    # Finding the ranges runs the stream twice, which costs less than storing it.
+    ordered = (rows.mapInArrow(write, "lang string, phrase string, n long")
+               .repartitionByRange("lang", "phrase").sortWithinPartitions("lang", "phrase"))
     counts = ordered.mapInArrow(_count_beginnings(least), "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return stored(counts.filter((F.col("n") >= least) | (F.col("phrase") == "")))
 
