@@ -10,7 +10,8 @@ occurs twice, its words go.
 
 An automaton thus holds one shard of a reference that would be too large to send
 to every task: the corpus itself. A run that very many places share would make
-its automaton too large; there, windows are counted one by one.
+its automaton too large; there, equal passages are counted, and the windows of those
+that have no equal.
 """
 
 from __future__ import annotations
@@ -213,16 +214,27 @@ def repeated_spans(docs: DataFrame, size: int = 35, most_passages: int = MOST_PA
             at = np.flatnonzero(crowded.has(chunk.run))
             for i in range(0, len(at), 2000):
                 part = at[i:i + 2000]
-                doc = np.repeat(chunk.doc[part], chunk.windows[part])
-                start = np.concatenate([np.arange(s, s + n) for s, n in zip(chunk.start[part], chunk.windows[part])])
-                words = chunk.words[(chunk.offset[doc] + start)[:, None] + np.arange(size)]
-                one, two = (mix((words * w).sum(1, dtype=np.uint64)).view(np.int64) for w in weights)
-                yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two), pa.array([chunk.ids[d] for d in doc.tolist()], id_arrow(id_type)), pa.array(start)],
-                                                 ["one", "two", "id", "first"])
-
-    windows = rows.mapInArrow(list_windows, f"one long, two long, id {id_type.simpleString()}, first long")
-    twice = windows.groupBy("one", "two").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    return matched.unionByName(windows.join(twice, ["one", "two"]).select("id", "first", (F.col("first") + size).alias("after")))
+                ends = np.cumsum(chunk.windows[part])
+                begins = ends - chunk.windows[part]
+                place = np.arange(ends[-1]) - np.repeat(begins, chunk.windows[part])
+                start = np.repeat((chunk.offset[chunk.doc] + chunk.start)[part], chunk.windows[part]) + place
+                words = chunk.words[start[:, None] + np.arange(size)]
+                windows = [mix((words * w).sum(1, dtype=np.uint64)) for w in weights]
+                passages = [np.add.reduceat(mix(w + weights[0][place]), begins) for w in windows]
+                yield pa.RecordBatch.from_arrays([
+                    *[pa.array(p.view(np.int64)) for p in passages], pa.array([chunk.ids[d] for d in chunk.doc[part].tolist()], id_arrow(id_type)), pa.array(chunk.start[part]),
+                    pa.ListArray.from_arrays(pa.array(np.append(begins, ends[-1]).astype(np.int32)), pa.StructArray.from_arrays([pa.array(w.view(np.int64)) for w in windows], ["a", "b"]))],
+                    ["one", "two", "id", "first", "windows"])
+
+    # Equal passages are counted first; only the windows of different ones are then compared.
+    passages = rows.mapInArrow(list_windows, f"one long, two long, id {id_type.simpleString()}, first long, windows array<struct<a: long, b: long>>")
+    kinds = stored(passages.groupBy("one", "two").agg(F.count(F.lit(1)).alias("n"), F.any_value(F.struct("id", "first", "windows")).alias("p")))
+    copied = (passages.join(kinds.filter("n > 1").select("one", "two"), ["one", "two"])
+              .select("id", "first", (F.col("first") + F.size("windows") + (size - 1)).alias("after")))
+    windows = kinds.select("n", "p.id", "p.first", F.posexplode("p.windows").alias("place", "w")).select("n", "id", (F.col("first") + F.col("place")).alias("first"), "w.a", "w.b")
+    twice = windows.groupBy("a", "b").agg(F.sum("n").alias("times")).filter("times > 1")
+    shared_windows = windows.filter("n = 1").join(twice, ["a", "b"]).select("id", "first", (F.col("first") + size).alias("after"))
+    return matched.unionByName(copied).unionByName(shared_windows)
 
 
 def id_arrow(id_type) -> pa.DataType:
