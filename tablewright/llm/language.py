@@ -26,8 +26,6 @@ _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(2, 28)
 _SYMBOL[128:192] = 28 + np.arange(64) % 32
 _SYMBOL[192:] = 60 + np.arange(64) // 4
 SYMBOLS = 76
-# Contexts of three symbols that get costs of their own; rarer ones use the two last symbols.
-LONG_CONTEXTS = 20_000
 
 
 def _symbols(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,20 +102,19 @@ def _escaped(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
     return np.where(total == 0, shorter, np.where(counts > 0, counts / seen, kinds / seen * shorter))
 
 
-def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", long_contexts: int = LONG_CONTEXTS) -> LanguageModel:
+def fit_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> LanguageModel:
     """Count contexts over all rows with a language and freeze their costs.
 
-    What reaches the driver has at most ``SYMBOLS``^4 counts per language,
-    whatever the size of ``docs``. A context that a language lacks falls back
-    to shorter ones.
+    Every context of three symbols that occurs has costs of its own; one that a
+    language lacks falls back to shorter ones. What reaches the driver has at
+    most ``SYMBOLS``^4 counts per language, whatever the size of ``docs``.
+    Repeated rows count each time.
     """
     counted = count_grams(docs.select(docs[lang_col].alias("lang"), docs[text_col].alias("text")).dropna()).toPandas()
     languages = sorted(counted.lang.unique())
     size = SYMBOLS
     history = counted.gram.to_numpy(np.int64) // size
-    weight = np.bincount(history, counted.n.to_numpy(float), size ** 3) if len(counted) else np.zeros(size ** 3)
-    chosen = np.argsort(-weight, kind="stable")[:long_contexts]
-    chosen = np.sort(chosen[weight[chosen] > 0])
+    chosen = np.unique(history)
     nodes = (np.arange(size ** 3) % size ** 2).astype(np.int32)  # by default the last two symbols
     nodes[chosen] = size ** 2 + np.arange(len(chosen))
     costs = np.zeros((size ** 2 + len(chosen), size, len(languages)), np.float32)

@@ -76,7 +76,7 @@ def strict_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def number_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int, int]]:
-    """Phone and card candidates among the neighbouring groups of a run that has too many digits for one number."""
+    """Phone and card candidates among the neighbouring groups of a run with digits enough for two numbers."""
     groups = [(m.start(), m.end(), m.end() - m.start() - (m[0][0] == "(")) for m in _GROUP.finditer(text, start, end)]
     for i, (first, _, _) in enumerate(groups):
         digits = 0
@@ -99,7 +99,7 @@ def candidates(text: str) -> list[tuple[int, int, int]]:
         if m.end() - m.start() < 7:
             continue
         digits = sum(c.isdigit() for c in m[0])
-        if digits > 15:
+        if digits >= 14:
             found += number_parts(text, m.start(), m.end())
         else:
             if digits >= 7:

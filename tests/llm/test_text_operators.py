@@ -344,6 +344,27 @@ def test_every_notice_of_a_stretch_counts():
     assert names("(SPDX-License-Identifier: MIT)") == ["MIT"]
 
 
+def test_common_notices():
+    names = lambda text: [name for _, name in licenses.recognise(licenses.sentence_ids(text))]
+    owner = "the made-up Society for Very Long Names and Other Matters of Record " * 3
+    bsd = ("Copyright (c) 2020. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without modification, are permitted.\n"
+           "* Redistributions of source code must retain the above copyright notice.\n* Redistributions in binary form must reproduce the above copyright notice.\n"
+           f"* Neither the name of {owner}nor the names of its contributors may be used to endorse or promote products.\n")
+    assert names(bsd) == ["BSD-3-Clause"] and names("Copyright 2020 X. All rights reserved.") == ["proprietary"]
+    for text, name in (("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "CC-BY-SA-4.0"), ("It is licensed under GPLv3.", "GPL-3.0"),
+                       ("Released under the GNU GPL, version 2.", "GPL-2.0"), ("licensed under the Apache 2.0 License", "Apache-2.0"),
+                       ("made available under the terms of the Eclipse Public License 2.0", "EPL-2.0"),
+                       ("This is free and unencumbered software released into the public domain.", "Unlicense")):
+        assert names(text) == [name], text
+    assert len(names("SPDX-License-Identifier: MIT\n" * 20_000)) == 20_000  # in linear time
+
+
+def test_two_short_numbers_side_by_side():
+    text = "call 555 1234 / 555 9876 now"  # made-up numbers
+    found = {text[start:end] for start, _, end in personal.candidates(text)}
+    assert {"555 1234", "555 9876"} <= found
+
+
 def test_known_sentences_in_text_without_sentence_ends():
     notice = "licensed under the apache license, version 2.0"
     for gap in range(300, 900, 7):
