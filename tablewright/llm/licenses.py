@@ -93,7 +93,7 @@ RULES = (
 )
 _KNOWN = [(name, re.compile(pattern)) for name, pattern in SENTENCES.items()]
 # Words of which each known sentence has one; other stretches of a text are not looked at closely.
-_HINT = re.compile(r"licen[sc]e|permission|redistribut|software|copyright|public domain|all rights|neither the name", re.IGNORECASE)
+_HINT = re.compile(r"licen[sc]e|permission|redistribut|software|copyright|public domain|all rights|neither the name|\bgpl", re.IGNORECASE)
 _SENTENCE_END = re.compile(r"[.;!?](?=\s+[A-Z*/#\"(]|\s*$)|\n\s*(?:\W{0,4}\s*)?\n")
 _COMMENT = re.compile(r"(?m)^[ \t]*(?:/\*+|\*+/?|//+|#+|--|;+|>+)[ \t]?")
 _SPDX_LINE = re.compile(r"(?i)(spdx-license-identifier:[^\n]*)\n")
