@@ -24,7 +24,7 @@ class HashFilter:
         while size < wanted:
             size *= 2
         bit = F.col("hash").bitwiseAND(F.lit(size - 1))
-        words = members.select(F.shiftright(bit, 6).alias("word"), F.expr(f"shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
+        words = members.select(F.shiftright(bit, 6).alias("word"), F.expr("shiftleft(1L, cast(hash & 63 as int))").alias("bit"))
         found = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
         bitmap = np.zeros(size // 64, np.uint64)
         bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)

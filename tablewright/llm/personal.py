@@ -224,7 +224,8 @@ def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     features leave out what would give that away, so the trees also find spans
     that the strict patterns miss. Spelled-out addresses are learned from strict
     ones rewritten into that form. A fifth of the candidates of each kind
-    calibrates its threshold.
+    calibrates its threshold. Where no confirmed candidate is left to learn from,
+    only strict matches will be found.
     """
     rows = id_and_text(docs, id_col, text_col)
     share = train_docs / max(1, rows.count())
@@ -246,10 +247,10 @@ def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_())], ["x", "y"])
 
     found = sample.mapInArrow(describe_all, "x array<double>, y boolean").toPandas()
-    if found.empty or not found.y.any():
-        return Trees(np.zeros((0, 7), int), np.zeros((0, 7)), np.zeros((0, 8)), 0.0)
-    x, y = np.stack(found.x), found.y.to_numpy(float)
+    x, y = np.stack(found.x) if len(found) else np.zeros((0, 1)), found.y.to_numpy(float)
     held = found.groupby(x[:, 0]).cumcount().to_numpy() % 5 == 0
+    if not y[~held].any():
+        return Trees(np.zeros((0, 7), int), np.zeros((0, 7)), np.zeros((0, 8)), 0.0)
     trees = boost(x[~held], y[~held])
     for kind in range(len(KINDS)):
         own = held & (x[:, 0] == kind)
