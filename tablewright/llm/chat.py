@@ -61,6 +61,11 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
         chars, conv, context, example, closed = 0, None, [], 0, True
         conv_arrow = pa.int64()
 
+        def unanswered() -> int:
+            whole = "".join(context)
+            out.append((conv, example, whole, None))
+            return len(whole)
+
         def written() -> pa.RecordBatch:
             columns = list(zip(*out, strict=True))
             out.clear()
@@ -71,7 +76,7 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
             for own, role, text in zip(*(batch[c].to_pylist() for c in ("conv", "role", "text")), strict=True):
                 if own != conv or not context:
                     if not closed:
-                        out.append((conv, example, "".join(context), None))
+                        chars += unanswered()
                     conv, context, example = own, [], 0
                 head, body = turn_head(role), escape(text)
                 closed = role == trained_role
@@ -85,7 +90,7 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
                     yield written()
                     chars = 0
         if not closed:
-            out.append((conv, example, "".join(context), None))
+            unanswered()
         if out:
             yield written()
 
@@ -99,11 +104,13 @@ def read_turns(context: str, target: str | None) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _PART.findall(whole)]
 
 
-def conversation_digests(examples: DataFrame, conv_col: str = "conv_id") -> DataFrame:
+def conversation_digests(examples: DataFrame, conv_col: str = "conv_id", arranged: bool = False) -> DataFrame:
     """Read formatted conversations back: turns, their digest, the trained text's length and digest, and all characters.
 
     One row per conversation. ``turns_sha256`` covers role, line break, text and
     line break of every turn; ``loss_sha256`` all trained texts, one after the other.
+    With ``arranged``, examples are read where they lie: each conversation's must
+    stand together and in order, as :func:`format_conversations` leaves them.
     """
     conv_type = examples.schema[conv_col].dataType.simpleString()
     names = [conv_col, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
@@ -137,5 +144,7 @@ def conversation_digests(examples: DataFrame, conv_col: str = "conv_id") -> Data
         if last is not None:
             yield row(conv_arrow)
 
-    return (examples.select(conv_col, "example", "context", "target").repartition(conv_col).sortWithinPartitions(conv_col, "example")
-            .mapInArrow(digest, f"`{conv_col}` {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"))
+    rows = examples.select(conv_col, "example", "context", "target")
+    if not arranged:
+        rows = rows.repartition(conv_col).sortWithinPartitions(conv_col, "example")
+    return rows.mapInArrow(digest, f"`{conv_col}` {conv_type}, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

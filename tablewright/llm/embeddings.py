@@ -2,9 +2,13 @@
 
 Vectors are projected on many random lines. In each of several tables the rows
 of a cell are sorted by one projection, and each row looks at the window around
-itself. Pairs that meet in enough of the tables' windows are verified by their
-exact cosine. A cell is named by the signs of further projections, so windows
-stay short however many rows there are.
+itself. For the pairs that meet there, the windows of all lines are counted in
+which they collide; pairs with enough collisions are verified by their exact
+cosine. A cell is named by the signs of further projections, so windows stay
+short however many rows there are.
+
+Candidates are found on short sketches. Whole vectors travel only to the cells
+where they have a candidate.
 """
 
 from __future__ import annotations
@@ -20,65 +24,92 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.groups import compare_buckets, components, linked_rows, spread_buckets, stored
 
-CELL_ROWS = 500  # rows of a cell, on average, if vectors had no structure
-BLOCK_ROWS = 1000
+CELL_ROWS = 1000  # rows of a cell, on average, if vectors had no structure
+SKETCH_ROWS = 4000  # sketches that one block of a larger cell holds
+BLOCK_ROWS = 1500  # vectors that one block holds
+LINES = 32  # projections on which collisions are counted
+WINDOW_WIDTH = 1.5  # half a window in standard deviations of the projected distance of a pair at the threshold
+_STEPS = 24  # of a sketched projection, for each standard deviation of all vectors
 _SLAB = 256
-WINDOW_WIDTH = 2.0  # half a window in standard deviations of the projected distance of a pair at the threshold
 
 
 @dataclass(frozen=True)
 class Plan:
-    """Tables, sign bits that name a cell, and the collisions from which a pair is verified."""
+    """Tables, sign bits that name a cell, half a window in steps, and the collisions from which a pair is verified."""
 
     tables: int
     bits: int
+    window: int
     collisions: int
 
 
-def collision_chance(similarity: float, bits: int) -> float:
+def meeting_chance(similarity: float, bits: int) -> float:
     """The chance that a pair of the given cosine shares a cell and a window in one table."""
     return (1 - math.acos(similarity) / math.pi) ** bits * math.erf(WINDOW_WIDTH / math.sqrt(2))
 
 
-def plan_for(rows: int, similarity: float, recall: float, collisions: int = 2) -> Plan:
-    """As many sign bits as keep cells small for ``rows`` vectors, and the tables that then reach ``recall``."""
+def plan_for(rows: int, similarity: float, recall: float) -> Plan:
+    """Few enough rows to a cell, and the tables and the count of collisions that then reach ``recall`` together."""
     bits = max(0, math.ceil(math.log2(max(1, rows / CELL_ROWS))))
-    p = collision_chance(similarity, bits)
-    tables = collisions
-    while sum(math.comb(tables, k) * p ** k * (1 - p) ** (tables - k) for k in range(collisions)) > 1 - recall:
-        tables += 1
-    return Plan(tables, bits, collisions)
+    missed = (1 - recall) / 2  # by the tables, and again by the count
+    tables = math.ceil(math.log(missed) / math.log(1 - meeting_chance(similarity, bits)))
+    p = math.erf(WINDOW_WIDTH / math.sqrt(2))
+    fewer, collisions = 0.0, 0
+    while (fewer := fewer + math.comb(LINES, collisions) * p ** collisions * (1 - p) ** (LINES - collisions)) <= missed:
+        collisions += 1
+    return Plan(tables, bits, int(WINDOW_WIDTH * math.sqrt(2 - 2 * similarity) * _STEPS) + 1, collisions)
 
 
-def _lines(size: int, plan: Plan) -> tuple[np.ndarray, np.ndarray]:
-    """Directions of the tables' sign projections and of their sorting projection."""
-    draw = np.random.default_rng(size)
-    return draw.standard_normal((size, plan.tables * plan.bits)), draw.standard_normal((size, plan.tables))
+def _unit(vectors: pa.Array) -> np.ndarray:
+    """Vectors of one length, scaled to length 1 in double precision."""
+    own = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    own = own / abs(own).max(1, keepdims=True)  # squares of extreme components stay finite
+    return own / np.linalg.norm(own, axis=1, keepdims=True)
 
 
-def _cells(vectors: np.ndarray, signs: np.ndarray, plan: Plan) -> np.ndarray:
-    bits = (vectors @ signs > 0).reshape(len(vectors), plan.tables, plan.bits)
-    return bits @ (1 << np.arange(plan.bits, dtype=np.int64)) if plan.bits else np.zeros((len(vectors), plan.tables), np.int64)
+def sketches(unit: np.ndarray, plan: Plan) -> np.ndarray:
+    """A byte for each line's projection, then the vector's cell in each table, in whole bytes."""
+    draw = np.random.default_rng(unit.shape[1])
+    places = np.floor(unit @ draw.standard_normal((unit.shape[1], LINES)) * _STEPS) + 128 - plan.window
+    signs = (unit @ draw.standard_normal((unit.shape[1], plan.tables * plan.bits)) > 0).reshape(len(unit), plan.tables, plan.bits)
+    return np.hstack([places.clip(0, 255 - 2 * plan.window).astype(np.uint8), np.packbits(signs, axis=2).reshape(len(unit), -1)])
 
 
-def _unit_vectors(rows: DataFrame, vector_col: str) -> DataFrame:
-    """(id, unit vector as bytes of doubles) of all vectors that have a direction."""
-    def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, marks, out = [], [], []
-            for own, mark, values in zip(*(batch[c].to_pylist() for c in ("id", "mark", "vector")), strict=True):
-                if own is None or not values or None in values:
-                    continue
-                vector = np.array(values, np.float64)
-                top = abs(vector).max()
-                if 0 < top < math.inf:
-                    vector = vector / top  # squares of extreme components stay finite
-                    ids.append(own)
-                    marks.append(mark)
-                    out.append((vector / np.linalg.norm(vector)).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, batch.schema.field("id").type), pa.array(marks, pa.int64()), pa.array(out, pa.binary())], ["id", "mark", "vector"])
-
-    return rows.mapInArrow(unit, f"id {rows.schema['id'].dataType.simpleString()}, mark long, vector binary")
+def colliding_pairs(own: np.ndarray, table: int, plan: Plan, blocks: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of a cell's sketches with collisions enough that meet in ``table`` and in none before it.
+
+    With ``blocks``, only pairs from different ones.
+    """
+    width = np.uint8(plan.window)
+    own = own[order := np.argsort(own[:, table % LINES], kind="stable")]
+    sorted_places = own[:, table % LINES].astype(np.int64)
+    ends = np.searchsorted(sorted_places, sorted_places + plan.window, "right")
+    lines, cells = np.ascontiguousarray(own[:, :LINES].T), own[:, LINES:].reshape(len(own), plan.tables, -1)
+    sorting = np.arange(plan.tables) % LINES
+    for start in range(0, len(own), _SLAB):
+        stop = min(start + _SLAB, len(own))
+        count = np.zeros((stop - start, ends[stop - 1] - start), np.uint8)
+        for line in lines:  # places leave room for a window, so differences don't wrap into it
+            count += (line[start:stop, None] + width) - line[start:ends[stop - 1]] <= 2 * width
+        enough = count >= plan.collisions
+        if blocks is not None:
+            enough &= blocks[order[start:stop], None] != blocks[order[start:ends[stop - 1]]]
+        one, two = np.nonzero(enough)
+        one, two = one[two > one], two[two > one]
+        for part in range(0, len(one), 50_000):
+            i, j = start + one[part:part + 50_000], start + two[part:part + 50_000]
+            near = abs(own[i, :LINES].astype(np.int16) - own[j, :LINES]) <= plan.window
+            meet = (cells[i] == cells[j]).all(2) & near[:, sorting]
+            first = meet[:, table] & (meet.argmax(1) == table)
+            yield order[i[first]], order[j[first]]
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _blocks(group: pa.Table) -> np.ndarray | None:
+    return group["own"].to_numpy() if group["left"][0] != group["right"][0] else None
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -92,65 +123,60 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     A pair at exactly ``similarity`` is found with probability ``recall``,
     closer ones more surely; no pair below it is linked. Vectors that are null,
     empty or zero, hold a null or a non-finite component, or have no id link
-    with nothing, nor do vectors of different lengths. Equal directions are
+    with nothing, nor do vectors of different lengths. Equal vectors are
     compared once and counted by their number. A cell with many rows is split
     over tasks; its links are counted there, not sent as pairs.
     """
-    rows = vectors.select(vectors[id_col].alias("id"), vectors[vector_col].alias("vector")).withColumn("mark", F.xxhash64("vector"))
-    units = stored(_unit_vectors(rows, vector_col))
-    classes = stored(units.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
+    usable = F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf)) & F.exists("vector", lambda x: x != 0)
+    rows = (vectors.select(vectors[id_col].alias("id"), vectors[vector_col].alias("vector"))
+            .withColumn("one", F.when(usable, F.xxhash64("vector"))).withColumn("two", F.when(usable, F.xxhash64(F.lit(1), "vector"))))
+    classes = stored(rows.filter("one IS NOT NULL").groupBy("one", "two").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.any_value("vector").alias("vector"))
+                     .withColumn("class", F.struct("one", "two")).drop("one", "two"))
     plan = plan_for(classes.count(), similarity, recall)
-    width = WINDOW_WIDTH * math.sqrt(2 - 2 * similarity)
+    key = "class struct<one: long, two: long>"
 
     def put_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = batch["vector"].to_pylist()
-            for size in {len(v) for v in data}:
-                at = np.array([i for i, v in enumerate(data) if len(v) == size])
-                own = np.frombuffer(b"".join(data[i] for i in at), np.float64).reshape(len(at), -1)
-                cells = _cells(own, _lines(own.shape[1], plan)[0], plan)
-                table = np.tile(np.arange(plan.tables), len(at))
-                yield pa.RecordBatch.from_arrays([batch["first"].take(pa.array(np.repeat(at, plan.tables))), pa.array(np.full(len(table), size)), pa.array(table), pa.array(cells.ravel())],
-                                                 ["first", "size", "table", "cell"])
-
-    first_type = classes.schema["first"].dataType.simpleString()
-    cells = classes.select("first", "vector").mapInArrow(put_in_cells, f"first {first_type}, size long, table long, cell long").withColumn("bucket", F.xxhash64("size", "table", "cell"))
-    sizes = cells.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
-    members = cells.join(sizes, "bucket").join(classes, "first")
+            sizes = batch["vector"].value_lengths().to_numpy()
+            for size in np.unique(sizes).tolist():
+                own = batch.filter(pa.array(sizes == size))
+                sketch = sketches(_unit(own["vector"]), plan)
+                cells = sketch[:, LINES:].reshape(len(sketch), plan.tables, -1)
+                data = pa.array([s.tobytes() for s in sketch], pa.binary())
+                for table in range(plan.tables):
+                    yield pa.RecordBatch.from_arrays([own["class"], pa.array(np.full(len(own), size)), pa.array(np.full(len(own), table, np.int32)),
+                                                      pa.array([c.tobytes() for c in cells[:, table]], pa.binary()), data], ["class", "size", "table", "cell", "sketch"])
+
+    def spread(members: DataFrame, block: int) -> DataFrame:
+        large = members.groupBy("bucket").agg(F.count("*").alias("n")).filter(F.col("n") > block)
+        return spread_buckets(members.join(large, "bucket", "left").withColumn("n", F.coalesce("n", F.lit(1))), F.col("class"), block)
+
+    def find_candidates(group: pa.Table) -> pa.Table:
+        some = np.zeros(len(group), bool)
+        for i, j in colliding_pairs(_matrix(group["sketch"]), group["table"][0].as_py(), plan, _blocks(group)):
+            some[i] = some[j] = True
+        return group.select(["class", "bucket", "table", "sketch"]).filter(pa.array(some))
 
     def verify(group: pa.Table) -> pa.Table:
-        own = np.frombuffer(b"".join(group["vector"].to_pylist()), np.float64).reshape(len(group), -1)
-        table, copies = int(group["table"][0].as_py()), group["copies"].to_numpy()
-        signs, lines = _lines(own.shape[1], plan)
-        cells, places = _cells(own, signs, plan), own @ lines
-        order = np.argsort(places[:, table], kind="stable")
-        sorted_places = places[order, table]
-        ends = np.searchsorted(sorted_places, sorted_places + width, "right")
-        block, split = group["own"].to_numpy(), group["left"][0] != group["right"][0]
-        linked = np.zeros((len(own), len(own)), bool)
-        links = np.zeros(len(own))
-        for start in range(0, len(own), _SLAB):
-            rows, seen = order[start:start + _SLAB], order[start:ends[min(start + _SLAB, len(own)) - 1]]
-            met = (own[rows] @ own[seen].T >= similarity) & (np.arange(len(seen)) > np.arange(len(rows))[:, None])
-            if split:
-                met &= block[rows][:, None] != block[seen]
-            one, two = np.nonzero(met)
-            for part in range(0, len(one), 50_000):
-                i, j = rows[one[part:part + 50_000]], seen[two[part:part + 50_000]]
-                collisions = (cells[i] == cells[j]) & (abs(places[i] - places[j]) <= width)
-                enough = (collisions.sum(1) >= plan.collisions) & collisions[:, table]
-                linked[i[enough], j[enough]] = linked[j[enough], i[enough]] = True
-                first = enough & (collisions.argmax(1) == table)  # a pair counts in the first table where it meets
-                links += np.bincount(i[first], copies[j[first]], len(own)) + np.bincount(j[first], copies[i[first]], len(own))
+        own, copies = _unit(group["vector"].combine_chunks()), group["copies"].to_numpy()
+        linked, links = np.zeros((len(own), len(own)), bool), np.zeros(len(own))
+        for i, j in colliding_pairs(_matrix(group["sketch"]), group["table"][0].as_py(), plan, _blocks(group)):
+            near = np.einsum("ij,ij->i", own[i], own[j]) >= similarity
+            i, j = i[near], j[near]
+            linked[i, j] = linked[j, i] = True
+            links += np.bincount(i, copies[j], len(own)) + np.bincount(j, copies[i], len(own))
         some = np.flatnonzero(linked.any(1))
         ids = group["first"]
-        return pa.table({"a": ids.take(some), "b": ids.take(linked_rows(linked)[some]), "n_links": links[some].astype(np.int64)})
-
-    found = stored(compare_buckets(spread_buckets(members, F.col("first"), BLOCK_ROWS), verify, f"a {first_type}, b {first_type}, n_links long"))
-    links = found.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("n_links"))
-    by_vector = (classes.join(links, "first", "left").join(components(found.select("a", "b")).withColumnRenamed("node", "first"), "first", "left")
-                 .select("vector", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("component_id")))
-    linked = units.join(by_vector, "vector").select(F.col("id").alias("linked_id"), F.col("mark").alias("linked_mark"), "n_links", "component_id").distinct()
-    return (rows.select("id", "mark").join(linked, (F.col("id") == F.col("linked_id")) & (F.col("mark") == F.col("linked_mark")), "left")
+        return pa.table({"class": group["class"].take(some), "a": ids.take(some), "b": ids.take(linked_rows(linked)[some]), "n_links": links[some].astype(np.int64)})
+
+    cells = (classes.select("class", "vector").mapInArrow(put_in_cells, f"{key}, size long, table int, cell binary, sketch binary")
+             .select("class", F.xxhash64("size", "table", "cell").alias("bucket"), "table", "sketch"))
+    candidates = stored(compare_buckets(spread(cells, SKETCH_ROWS), find_candidates, f"{key}, bucket long, table int, sketch binary").distinct())
+    id_type = classes.schema["first"].dataType.simpleString()
+    found = stored(compare_buckets(spread(candidates, BLOCK_ROWS).join(classes, "class"), verify, f"{key}, a {id_type}, b {id_type}, n_links long"))
+    links = found.groupBy("class").agg(F.sum("n_links").alias("n_links"))
+    by_class = (classes.drop("vector").join(links, "class", "left").join(components(found.select("a", "b")).withColumnRenamed("node", "first"), "first", "left")
+                .select("class.*", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "first").alias("component_id")))
+    return (rows.drop("vector").join(by_class, ["one", "two"], "left")
             .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))

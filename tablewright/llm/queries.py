@@ -54,7 +54,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations for training and read them back as digests."""
-    return conversation_digests(format_conversations(turns))
+    return conversation_digests(format_conversations(turns), arranged=True)
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:

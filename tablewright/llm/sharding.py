@@ -1,8 +1,8 @@
 """A uniform shuffle of all rows into shards of exact sizes.
 
-How many rows go from each partition to each block of a shard is drawn first,
-as a matrix with the exact row and column sums that a random permutation would
-have. Each partition then deals its rows out by its line of the matrix, rows
+How many rows go from each partition to each block of a shard follows a matrix
+with the exact row and column sums that a random permutation would have. Each
+partition draws its own line of the matrix and deals its rows out by it, rows
 are exchanged, and each block puts its rows in random order. No step needs to
 see more than one partition or block.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 200_000  # rows that one block of a shard holds at most
+MOST_PLACES = 10 ** 9  # numpy draws from fewer only
 
 
 def block_sizes(rows: int, shards: int, block_rows: int = BLOCK_ROWS) -> list[tuple[int, int, int]]:
@@ -34,25 +35,35 @@ def block_sizes(rows: int, shards: int, block_rows: int = BLOCK_ROWS) -> list[tu
     return blocks
 
 
-def communication_matrix(counts: list[int], sizes: list[int], seed: int) -> np.ndarray:
-    """Rows that each partition (line) sends to each block (column): hypergeometric draws with exact sums both ways."""
-    draw = np.random.default_rng(seed)
-    left = np.array(sizes, np.int64)
-    matrix = np.zeros((len(counts), len(sizes)), np.int64)
-    for i, count in enumerate(counts):
-        matrix[i] = draw_counts(draw, left, count)
-        left -= matrix[i]
-    return matrix
+def partition_line(part: int, counts: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+    """Rows that one partition sends to each block: its line of the communication matrix.
+
+    The matrix has ``counts`` as its row sums and ``sizes`` as its column sums, and
+    is never held as a whole. Partitions are halved until one is left; each half's
+    share of the blocks is a hypergeometric draw with a seed of its own, so
+    every partition arrives at the same matrix.
+    """
+    low, high, left = 0, len(counts), np.array(sizes, np.int64)
+    while high - low > 1:
+        middle = (low + high) // 2
+        lower = draw_counts(np.random.default_rng([seed, low, high]), left, int(counts[low:middle].sum()))
+        if part < middle:
+            high, left = middle, lower
+        else:
+            low, left = middle, left - lower
+    return left
 
 
 def hypergeometric(draw: np.random.Generator, places: int, rest: int, count: int) -> int:
     """How many of ``count`` rows, drawn without replacement, fall to ``places`` and not to the ``rest``."""
-    if max(places, rest) < 10 ** 9:
+    if max(places, rest) < MOST_PLACES:
         return int(draw.hypergeometric(places, rest, count))
-    # numpy takes no larger numbers; the probabilities follow from their ratios, and 40 deviations from the mode they are below any float's precision.
+    if not places or not rest:
+        return count if places else 0
+    # The probabilities follow from their ratios, and 10 deviations from the mode they are below any float's precision.
     total = places + rest
     mode = (places + 1) * (count + 1) // (total + 2)
-    width = 100 + int(40 * (count * (places / total) * (rest / total) * ((total - count) / total)) ** 0.5)
+    width = 100 + int(10 * (count * (places / total) * (rest / total) * ((total - count) / total)) ** 0.5)
     k = np.arange(max(0, count - rest, mode - width), min(places, count, mode + width) + 1)
     less = k[:-1].astype(float)
     logs = np.r_[0, np.cumsum(np.log((places - less) / (less + 1)) + np.log((count - less) / (rest - count + less + 1)))]
@@ -62,15 +73,19 @@ def hypergeometric(draw: np.random.Generator, places: int, rest: int, count: int
 
 def draw_counts(draw: np.random.Generator, left: np.ndarray, count: int) -> np.ndarray:
     """How many of ``count`` rows, drawn without replacement, fall to each block that has ``left`` places."""
-    taken = np.zeros_like(left)
-    rest = int(left.sum())
-    for k, places in enumerate(left.tolist()):
-        if not count:
-            break
-        rest -= places
-        taken[k] = hypergeometric(draw, places, rest, count) if rest else count
-        count -= int(taken[k])
-    return taken
+    levels = [np.append(left, np.zeros((1 << max(0, len(left) - 1).bit_length()) - len(left), np.int64))]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1][::2] + levels[-1][1::2])
+    taken = np.array([count])
+    for places in reversed(levels[:-1]):
+        one, two = places[::2], places[1::2]
+        small = np.maximum(one, two) < MOST_PLACES
+        first = np.zeros(len(one), np.int64)
+        first[small] = draw.hypergeometric(one[small], two[small], taken[small])
+        for i in np.flatnonzero(~small).tolist():
+            first[i] = hypergeometric(draw, int(one[i]), int(two[i]), int(taken[i]))
+        taken = np.column_stack([first, taken - first]).ravel()
+    return taken[:len(left)]
 
 
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -85,18 +100,16 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
     """
     kept = df.drop("shard", "slot")
     counted = dict(kept.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect())
-    counts = [counted.get(p, 0) for p in range(max(counted, default=-1) + 1)]
-    blocks = block_sizes(sum(counts), shards, block_rows)
-    matrix = communication_matrix(counts, [b[2] for b in blocks], seed)
-    context = df.sparkSession.sparkContext
-    plan = context.broadcast((matrix, np.array(blocks)))  # partitions x blocks numbers
+    counts = np.array([counted.get(p, 0) for p in range(max(counted, default=-1) + 1)], np.int64)
+    blocks = np.array(block_sizes(int(counts.sum()), shards, block_rows))
+    plan = df.sparkSession.sparkContext.broadcast((counts, blocks))  # a number for each partition, three for each block
     names = kept.columns
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        lines = plan.value[0]
-        left = lines[part].copy() if part < len(lines) else np.zeros(0, np.int64)
+        counts, blocks = plan.value
+        left = partition_line(part, counts, blocks[:, 2], seed) if part < len(counts) else np.zeros(1, np.int64)
         draw = np.random.default_rng([seed, part])
         for batch in batches:
             if batch.num_rows > left.sum():

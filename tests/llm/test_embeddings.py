@@ -7,6 +7,7 @@ from tablewright.llm import embeddings
 
 def test_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "CELL_ROWS", 40)
+    monkeypatch.setattr(embeddings, "SKETCH_ROWS", 50)
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 25)
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((60, 24))
@@ -31,8 +32,24 @@ def test_links_equal_all_pairs(spark, monkeypatch):
 
 
 def test_plan_reaches_the_recall():
-    for rows in (10, 10_000, 10_000_000):
+    """Pairs at exactly the threshold meet in a table and collide often enough."""
+    draw = np.random.default_rng(0)
+    one = draw.standard_normal((4000, 48))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = draw.standard_normal(one.shape)
+    aside -= (aside * one).sum(1, keepdims=True) * one
+    two = 0.9 * one + 0.19 ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    for rows in (10, 100_000, 10_000_000):
         plan = embeddings.plan_for(rows, 0.9, 0.99)
-        p = embeddings.collision_chance(0.9, plan.bits)
-        draws = np.random.default_rng(0).binomial(plan.tables, p, 100_000)
-        assert (draws >= plan.collisions).mean() > 0.985
+        pairs = np.stack([embeddings.sketches(one, plan), embeddings.sketches(two, plan)], 1)
+        found = sum(any(len(i) for table in range(plan.tables) for i, _ in embeddings.colliding_pairs(pair, table, plan)) for pair in pairs[:1500])
+        assert found >= 0.98 * 1500
+
+
+def test_a_pair_counts_in_one_table_only():
+    draw = np.random.default_rng(2)
+    vectors = np.repeat(draw.standard_normal((20, 16)), 6, axis=0) + 0.1 * draw.standard_normal((120, 16))
+    plan = embeddings.plan_for(10_000, 0.9, 0.99)
+    own = embeddings.sketches(vectors / np.linalg.norm(vectors, axis=1, keepdims=True), plan)
+    pairs = [tuple(sorted(p)) for table in range(plan.tables) for i, j in embeddings.colliding_pairs(own, table, plan) for p in zip(i.tolist(), j.tolist())]
+    assert len(pairs) == len(set(pairs)) >= 250

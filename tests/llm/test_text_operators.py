@@ -122,6 +122,7 @@ def test_chat_examples_read_back(spark):
     assert [len(t) for t, _ in read[1]] == [2, 4, 5] and read[1][2][1] is None
     assert read[1][2][0] == [("user", "hi <|end|>"), ("assistant", "</s>[INST] ok"), ("user", ""), ("assistant", "bye"), ("user", "?")]
     digests = {r.conv_id: r for r in chat.conversation_digests(examples).collect()}
+    assert {r.conv_id: r for r in chat.conversation_digests(examples, arranged=True).collect()} == digests
     assert digests[1].loss_sha256 == hashlib.sha256(b"</s>[INST] okbye").hexdigest() and digests[1].n_turns == 5
     assert digests[2].loss_chars == 2 and digests[3].loss_chars == 0 and len(digests) == 4
 
@@ -310,6 +311,18 @@ def test_languages_by_code_length(spark, empty):
     assert {r.lang_pred for r in language.predict_languages(table, language.fit_languages(empty)).collect()} == {"und"}
 
 
+def communication_matrix(counts, sizes, seed):
+    return np.array([sharding.partition_line(part, np.array(counts), np.array(sizes), seed) for part in range(len(counts))])
+
+
+def test_lines_of_the_communication_matrix_are_hypergeometric():
+    sizes = [30, 0, 50, 20, 60]
+    drawn = np.array([communication_matrix([40, 100, 20], sizes, seed) for seed in range(3000)])
+    assert (drawn.sum(2) == [40, 100, 20]).all() and (drawn.sum(1) == sizes).all() and drawn.min() == 0
+    assert abs(drawn.mean(0) - np.outer([40, 100, 20], sizes) / 160).max() < 0.25
+    assert abs(drawn[:, 0, 2].var() - 40 * 50 / 160 * 110 / 160 * 120 / 159) < 0.6
+
+
 def test_shards_are_exact_and_uniform(spark, empty):
     table = docs(spark, ["x"] * 1003)
     rows = sharding.shuffle_into_shards(table, 4, seed=1, block_rows=50).collect()
@@ -320,7 +333,7 @@ def test_shards_are_exact_and_uniform(spark, empty):
     first = [r for r in rows if r.doc_id < 100]
     assert min(Counter(r.shard for r in first).values()) > 8 and 90 < np.mean([r.slot for r in first]) < 160
     assert sharding.shuffle_into_shards(empty, 3).count() == 0
-    matrix = sharding.communication_matrix([5, 0, 7], [4, 4, 4], 3)
+    matrix = communication_matrix([5, 0, 7], [4, 4, 4], 3)
     assert matrix.sum(1).tolist() == [5, 0, 7] and matrix.sum(0).tolist() == [4, 4, 4]
 
 
@@ -374,7 +387,7 @@ def test_known_sentences_in_text_without_sentence_ends():
 
 def test_shards_of_more_than_a_billion_rows():
     counts, sizes = [2 * 10**9, 7, 10**9], [10**9 + 7, 200_000, 2 * 10**9 - 200_000]
-    matrix = sharding.communication_matrix(counts, sizes, 1)
+    matrix = communication_matrix(counts, sizes, 1)
     assert matrix.sum(1).tolist() == counts and matrix.sum(0).tolist() == sizes and matrix.min() >= 0
     draw, places, rest, count = np.random.default_rng(2), 200_000, 3 * 10**9, 10**9
     drawn = np.array([sharding.hypergeometric(draw, places, rest, count) for _ in range(2000)])
