@@ -9,10 +9,12 @@ thresholds calibrated on held-out candidates of each kind select some.
 from __future__ import annotations
 
 import heapq
+import math
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 TRAIN_DOCS = 20_000  # documents whose candidates the trees are fitted on, at most about
 TRAIN_SPANS = 50  # candidates of one document that take part in fitting, at most, so that none outweighs the rest
 PRECISION = 0.97  # of held-out candidates above the threshold
+BATCH_SPANS = 20_000  # candidates described at a time
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -40,6 +43,8 @@ _PROSE_AT = re.compile(r"[A-Za-z0-9._%+-]{1,64} at [A-Za-z0-9-]{1,63} ?\. ?[A-Za
 _SPELLINGS = ((" [at] ", " [dot] "), ("[at]", "[dot]"), (" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", "."), ("(at)", "."))
 _TOKEN = re.compile(r"(?<![A-Za-z0-9])[A-Za-z0-9_+/-]{16,}")
 _DIGIT = re.compile(r"[0-9]")
+_BETWEEN = re.compile(r"[^0-9]+")
+_HEX = re.compile(r"[0-9a-f]+")
 _NAMED = re.compile(r"(?i)(?:token|secret|passw(?:or)?d|api.?key|access.?key)[\"']? ?[=:] ?[\"']?$")
 _CALL = re.compile(r"(?i)\b(?:tel|phone|call|mobile|fax|handy|telefon|tél|móvil|whatsapp)")
 _PAY = re.compile(r"(?i)\b(?:card|visa|iban|account|konto|carte|tarjeta|credit)")
@@ -90,35 +95,39 @@ def number_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int, in
                 yield first, 2, last
 
 
-def candidates(text: str) -> list[tuple[int, int, int]]:
+def candidates(text: str) -> Iterator[tuple[int, int, int]]:
     """(start, kind number, end) of anything that might be personal; overlaps are wanted."""
-    found = []
     if _AT.search(text):
-        found += [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text)]
+        yield from ((m.start(), 0, m.end()) for m in _SPELLED.finditer(text))
     for m in _NUMBER.finditer(text):
         if m.end() - m.start() < 7:
             continue
-        digits = sum(c.isdigit() for c in m[0])
+        digits = sum(map(str.isdigit, m[0]))
         if digits >= 14:
-            found += number_parts(text, m.start(), m.end())
+            yield from number_parts(text, m.start(), m.end())
         else:
             if digits >= 7:
-                found.append((m.start(), 3, m.end()))
+                yield m.start(), 3, m.end()
             if digits >= 12:
-                found.append((m.start(), 2, m.end()))
-    found += [(m.start(), 4, m.end()) for m in _TOKEN.finditer(text) if _DIGIT.search(text, m.start(), m.end())]
-    return found
+                yield m.start(), 2, m.end()
+    yield from ((m.start(), 4, m.end()) for m in _TOKEN.finditer(text) if _DIGIT.search(text, m.start(), m.end()))
 
 
-def describe(text: str, start: int, kind: int, end: int) -> list[float]:
+def surroundings(text: str, start: int) -> tuple[bool, bool, bool]:
+    """Whether words before a candidate speak of calling or of paying, and whether a blank precedes it."""
+    before = text[max(0, start - 40):start].rstrip("+")
+    return bool(_CALL.search(before)), bool(_PAY.search(before)), (before[-1:] or " ").isspace()
+
+
+def describe(text: str, start: int, kind: int, end: int, context: tuple[bool, bool, bool] | None = None) -> list[float]:
     """Format and context of a candidate. What makes the strict patterns match (a leading plus, a Luhn sum, a field name) is left out."""
-    span, before = text[start:end], text[max(0, start - 40):start].rstrip("+")
-    digits = sum(c.isdigit() for c in span)
-    groups = re.split(r"[^0-9]+", span.strip("()"))
-    counts = np.array([span.count(c) for c in set(span)]) / len(span)
-    return [kind, len(span), digits, digits / len(span), len(groups), len(groups[0]), len(groups[-1]), span.count("("), span.count("."), span.count("-"),
-            span.count(" "), sum(c.isupper() for c in span), float(-(counts * np.log2(counts)).sum()), bool(re.fullmatch(r"[0-9a-f]+", span)),
-            bool(_CALL.search(before)), bool(_PAY.search(before)), (before[-1:] or " ").isspace()]
+    span = text[start:end]
+    size, digits = len(span), sum(map(str.isdigit, span))
+    groups = _BETWEEN.split(span.strip("()"))
+    shares = [span.count(c) / size for c in set(span)]
+    return [kind, size, digits, digits / size, len(groups), len(groups[0]), len(groups[-1]), span.count("("), span.count("."), span.count("-"),
+            span.count(" "), sum(map(str.isupper, span)), -sum(p * math.log2(p) for p in shares), _HEX.fullmatch(span) is not None,
+            *(context or surroundings(text, start))]
 
 
 def _silver(text: str, start: int, kind: int, end: int, strict: list[tuple[int, int, int]]) -> bool | None:
@@ -258,26 +267,34 @@ def fit_detector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return trees
 
 
+def _likely(proposed: Iterator[tuple[int, int, int, int]], texts: list[str], trees: Trees) -> Iterator[tuple[float, int, int, int, int]]:
+    """(score, text number, start, kind number, end) of the candidates that reach their kind's threshold; few are held at a time."""
+    place, context = None, None
+    for part in batched(proposed, BATCH_SPANS):
+        x = []
+        for i, start, kind, end in part:
+            if (i, start) != place:  # candidates that start together come together
+                place, context = (i, start), surroundings(texts[i], start)
+            x.append(describe(texts[i], start, kind, end, context))
+        x = np.array(x, float)
+        scores = trees.scores(x)
+        for at in np.flatnonzero(scores >= trees.thresholds[x[:, 0].astype(int)]).tolist():
+            yield float(scores[at]), *part[at]
+
+
 def find_spans(texts: list[str], trees: Trees) -> list[list[tuple[int, int, int, bool]]]:
     """Per text its spans (start, kind number, end, strict) in order; selected candidates never overlap a strict span."""
-    out, taken, x, owner = [], [], [], []
-    for i, text in enumerate(texts):
+    out, taken = [], []
+    for text in texts:
         strict = strict_spans(text)
         out.append([(*span, True) for span in strict])
-        proposed = candidates(text) if np.isfinite(trees.thresholds).any() else []
-        taken.append(bytearray(len(text) if proposed else 0))  # 1 for each code point inside a span
-        if proposed:
-            for start, _, end in strict:
-                taken[i][start:end] = b"\1" * (end - start)
-            for start, kind, end in proposed:
-                if taken[i].find(1, start, end) < 0:
-                    x.append(describe(text, start, kind, end))
-                    owner.append((i, start, kind, end))
-    if x:
-        scores = trees.scores(np.array(x, float))
-        for at in np.argsort(-scores, kind="stable"):
-            i, start, kind, end = owner[at]
-            if scores[at] >= trees.thresholds[kind] and taken[i].find(1, start, end) < 0:
+        taken.append(bytearray(len(text)))  # 1 for each code point inside a span
+        for start, _, end in strict:
+            taken[-1][start:end] = b"\1" * (end - start)
+    if np.isfinite(trees.thresholds).any():
+        proposed = ((i, *span) for i, text in enumerate(texts) for span in candidates(text) if taken[i].find(1, span[0], span[2]) < 0)
+        for _, i, start, kind, end in sorted(_likely(proposed, texts, trees), key=lambda c: -c[0]):
+            if taken[i].find(1, start, end) < 0:
                 out[i].append((start, kind, end, False))
                 taken[i][start:end] = b"\1" * (end - start)
     return [sorted(spans) for spans in out]

@@ -209,11 +209,11 @@ def test_spelled_out_addresses_are_redacted(spark):
 def test_long_keys_and_neighbouring_numbers_are_candidates():
     # Made-up keys and phone numbers.
     for key in ("0a" * 128, "k" * 60 + "7" + "x" * 9):
-        assert personal.candidates(f"a {key} b") == [(2, 4, 2 + len(key))]
+        assert list(personal.candidates(f"a {key} b")) == [(2, 4, 2 + len(key))]
     text = "030 1234567 / (030) 7654321"
     found = {text[s:e] for s, kind, e in personal.candidates(text) if kind == 3}
     assert {"030 1234567", "(030) 7654321"} <= found
-    assert len(personal.candidates("1 " * 20_000)) < 20 * 20_000
+    assert len(list(personal.candidates("1 " * 20_000))) < 20 * 20_000
 
 
 def test_neighbouring_numbers_are_redacted(spark):
