@@ -17,10 +17,10 @@ MOST_BITS = 1 << 29  # 64 MB
 class HashFilter:
     """A broadcast bitmap of the ``hash`` column (bigint, evenly spread) of ``members``; built from the rows that ``where`` picks."""
 
-    def __init__(self, members: DataFrame, where: Column | None = None):
+    def __init__(self, members: DataFrame, where: Column | None = None, bits_per_member: int = BITS_PER_MEMBER):
         members = members if where is None else members.filter(where)
         size = 1 << 12
-        wanted = min(members.count() * BITS_PER_MEMBER, MOST_BITS)
+        wanted = min(members.count() * bits_per_member, MOST_BITS)
         while size < wanted:
             size *= 2
         bit = F.col("hash").bitwiseAND(F.lit(size - 1))

@@ -10,7 +10,10 @@ occurs twice, its words go.
 
 An automaton thus holds one shard of a reference that would be too large to send
 to every task: the corpus itself. A run that very many places share would make
-its automaton too large; there, windows are counted one by one.
+its automaton too large. There, windows are counted, and every task gets the most
+frequent ones to find them in its own texts, so that a passage which stands in
+very many documents never has to meet in one place. Windows beyond that table are
+rare; they alone are brought together.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.llm.groups import id_and_text, stored
@@ -32,6 +35,7 @@ from tablewright.llm.shingles import gram_hashes, mix
 
 CHUNK_CHARS = 4_000_000
 MOST_PASSAGES = 2000  # in one automaton
+MOST_KNOWN = 1 << 20  # repeated windows that every task holds (16 MB)
 
 
 class SuffixAutomaton:
@@ -94,6 +98,35 @@ class SuffixAutomaton:
             yield start, len(words)
 
 
+class FrequentWindows:
+    """A broadcast table of the most frequent windows of ``counts`` (``one`` and ``two``, their hashes, and ``n``).
+
+    It holds all that occur ``least`` times or more, a power of two chosen so that
+    they are at most ``most``.
+    """
+
+    def __init__(self, counts: DataFrame, most: int):
+        tally = Counter(dict(counts.groupBy(F.length(F.bin("n"))).count().collect()))
+        bits, held = 63, 0
+        while bits > 1 and held + tally[bits] <= most:
+            held += tally[bits]
+            bits -= 1
+        self.least = 1 << bits
+        found = counts.filter(F.col("n") >= self.least).select("one", "two").toArrow()
+        one, two = found["one"].to_numpy(), found["two"].to_numpy()
+        order = np.argsort(one)
+        self.table = counts.sparkSession.sparkContext.broadcast((one[order], two[order]))
+        self.same = int(np.unique(one, return_counts=True)[1].max(initial=0))  # windows with the same first hash
+
+    def has(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        ones, twos = self.table.value
+        at, found = np.searchsorted(ones, one), np.zeros(len(one), bool)
+        for step in range(self.same):
+            near = np.minimum(at + step, len(ones) - 1)
+            found |= (ones[near] == one) & (twos[near] == two)
+        return found
+
+
 class _Chunk:
     """Some documents' words, and their windows gathered into passages that are filed under the same run."""
 
@@ -147,7 +180,8 @@ def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(batch["run"].to_numpy().tolist(), batch["id"].to_pylist(), batch["start"].to_numpy().tolist(), batch["words"].to_numpy(zero_copy_only=False).tolist())
 
 
-def repeated_spans(docs: DataFrame, size: int = 35, most_passages: int = MOST_PASSAGES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, size: int = 35, most_passages: int = MOST_PASSAGES, id_col: str = "doc_id", text_col: str = "text",
+                   most_known: int = MOST_KNOWN) -> DataFrame:
     """Spans of words (``id``, ``first``, ``after``) whose every window of ``size`` words also starts somewhere else.
 
     Words are what stands between blanks and line breaks. Spans of a document may
@@ -163,7 +197,8 @@ def repeated_spans(docs: DataFrame, size: int = 35, most_passages: int = MOST_PA
             yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(n)], ["hash", "n"])
 
     runs = stored(rows.mapInArrow(count_runs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter("n > 1"))
-    shared, crowded = HashFilter(runs), HashFilter(runs, F.col("n") > most_passages)
+    # Crowded runs are few, so their bitmap can be sparse and hardly lets others through.
+    shared, crowded = HashFilter(runs), HashFilter(runs, F.col("n") > most_passages, bits_per_member=512)
 
     def file_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, size):
@@ -208,21 +243,55 @@ def repeated_spans(docs: DataFrame, size: int = 35, most_passages: int = MOST_PA
 
     weights = mix(np.arange(1, 2 * size + 1, dtype=np.uint64)).reshape(2, size) | np.uint64(1)
 
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def crowded_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in _chunks(batches, size):
-            at = np.flatnonzero(crowded.has(chunk.run))
+            at = np.flatnonzero(shared.has(chunk.run) & crowded.has(chunk.run))
             for i in range(0, len(at), 2000):
                 part = at[i:i + 2000]
-                doc = np.repeat(chunk.doc[part], chunk.windows[part])
-                start = np.concatenate([np.arange(s, s + n) for s, n in zip(chunk.start[part], chunk.windows[part])])
+                n = chunk.windows[part]
+                doc = np.repeat(chunk.doc[part], n)
+                start = np.arange(len(doc)) + np.repeat(chunk.start[part] - np.cumsum(n) + n, n)
                 words = chunk.words[(chunk.offset[doc] + start)[:, None] + np.arange(size)]
                 one, two = (mix((words * w).sum(1, dtype=np.uint64)).view(np.int64) for w in weights)
-                yield pa.RecordBatch.from_arrays([pa.array(one), pa.array(two), pa.array([chunk.ids[d] for d in doc.tolist()], id_arrow(id_type)), pa.array(start)],
-                                                 ["one", "two", "id", "first"])
+                yield chunk.ids, doc, start, one, two
+
+    def count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, _, one, two in crowded_windows(batches):
+            order = np.lexsort((two, one))
+            one, two = one[order], two[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (one[1:] != one[:-1]) | (two[1:] != two[:-1])
+            first = np.flatnonzero(new)
+            yield pa.RecordBatch.from_arrays([pa.array(one[first]), pa.array(two[first]), pa.array(np.diff(first, append=len(order)))], ["one", "two", "n"])
+
+    twice = stored(rows.mapInArrow(count_windows, "one long, two long, n long").groupBy("one", "two").agg(F.sum("n").alias("n")).filter("n > 1"))
+    frequent = FrequentWindows(twice, most_known)
+
+    def find_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, doc, start, one, two in crowded_windows(batches):
+            at = np.flatnonzero(frequent.has(one, two))
+            doc, start = doc[at], start[at]
+            new = np.ones(len(at) + 1, bool)  # where a window doesn't follow the one before
+            new[1:-1] = (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)
+            first, last = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+            yield pa.RecordBatch.from_arrays([pa.array([ids[d] for d in doc[first].tolist()], id_arrow(id_type)), pa.array(start[first]), pa.array(start[last] + size)],
+                                             ["id", "first", "after"])
+
+    matched = matched.unionByName(rows.mapInArrow(find_frequent, spans))
+    if frequent.least == 2:
+        return matched
+
+    rare = HashFilter(twice.filter(F.col("n") < frequent.least).withColumnRenamed("one", "hash"))
+
+    def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, doc, start, one, two in crowded_windows(batches):
+            at = np.flatnonzero(rare.has(one.view(np.uint64)) & ~frequent.has(one, two))
+            yield pa.RecordBatch.from_arrays([pa.array(one[at]), pa.array(two[at]), pa.array([ids[d] for d in doc[at].tolist()], id_arrow(id_type)), pa.array(start[at])],
+                                             ["one", "two", "id", "first"])
 
-    windows = rows.mapInArrow(list_windows, f"one long, two long, id {id_type.simpleString()}, first long")
-    twice = windows.groupBy("one", "two").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    return matched.unionByName(windows.join(twice, ["one", "two"]).select("id", "first", (F.col("first") + size).alias("after")))
+    windows = rows.mapInArrow(list_rare, f"one long, two long, id {id_type.simpleString()}, first long")
+    again = windows.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("one", "two"))).filter("n > 1")
+    return matched.unionByName(again.select("id", "first", (F.col("first") + size).alias("after")))
 
 
 def id_arrow(id_type) -> pa.DataType:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tablewright.llm.substrings import SuffixAutomaton, remove_repeats
+from tablewright.llm.substrings import SuffixAutomaton, remove_repeats, repeated_spans
 
 
 def _plain(rows, size):
@@ -66,6 +66,25 @@ def test_repeats_equal_a_plain_count(spark, most_passages):
     assert remove_repeats(df.filter("doc_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("most_known", [0, 200, 1 << 20])
+def test_common_passages_are_found_in_place(spark, most_known):
+    """A passage of very many documents gives a span for each of them, not a row for each of its windows."""
+    rng = random.Random(7)
+    fresh = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    common, pairs = fresh(200), [fresh(20) for _ in range(30)]
+    start = common.split(" ", 12)[:12]
+    # Made-up texts: all hold the common passage, and two each go on alike after its first words.
+    rows = [(i, " ".join([fresh(3), common, fresh(3), *start, pairs[i // 2], fresh(3)])) for i in range(60)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    spans = repeated_spans(df, size=15, most_passages=10, most_known=most_known)
+    gone = {doc: set() for doc, _ in rows}
+    for row in spans.collect():
+        gone[row.id].update(range(row.first, row.after))
+    assert [(doc, len(words)) for doc, words in gone.items()] == [(doc, n) for doc, _, n, _ in _plain(rows, 15)]
+    if most_known:
+        assert spans.filter("first < 180").count() <= 60 * 3
+
+
 def test_repeats_of_given_documents(spark, sf):
     docs = spark.read.parquet(f"{sf}/documents.parquet")
     rows = [tuple(r) for r in docs.select("doc_id", "text").collect()]
