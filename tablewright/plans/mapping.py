Group only the columns that a mapping uses when keeping one row per key

Symptom: patient_clinical_stable_reload shuffled 138 MB for 90,900 clinical records.
Evidence: Rows are grouped whole to keep the newest per record, so free-text notes and every column of the joined tables went along, though no rule takes them.
Fix: Columns that neither the rules nor the options take are dropped before the grouping, which also keeps them out of the file scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 424 -> 382 s, shuffle 1.32 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 208 -> 141 MB; at 6 GB of input CPU 890 -> 742 s, shuffle 8.09 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 461 -> 226 MB; with hot keys, at 1 GB of input CPU 406 -> 341 s, shuffle 1.32 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 208 -> 141 MB.

@@ -206,6 +206,7 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
     plan = _Plan(rules, precedence, now, functions or {}, commands or {})
     plan.gather()
     frames: dict[str, DataFrame] = {}
+    used: set[str] = set()  # columns whose values the rules and options take
 
     def open_tables() -> None:
         for node in plan.tables:
@@ -220,10 +221,15 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             raise KeyError(f"table {db}.{table} has no column {column}")
         return found
 
+    def taken(node: str, column: str) -> str:
+        name = stored(node, column)
+        used.add(name)
+        return name
+
     def column_name(word: str) -> str:
         node, column = plan.ref(word)
         open_tables()
-        return stored(node, column)
+        return taken(node, column)
 
     open_tables()
     # User rules may add joins, so they run before the join order is planned.
@@ -260,7 +266,7 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             expr = merge_then_cast([col(a) for a in args], types_of(args), target_type if conform else None, precedence)
         elif command == "LOOKUP":
             node = plan.lookup_nodes[(args[0], args[1], args[2])]
-            expr = F.col(f"`{stored(node, args[3])}`")
+            expr = F.col(f"`{taken(node, args[3])}`")
         elif command == "LOOKUPREF":
             if codes is None:
                 raise ValueError("LOOKUPREF needs code tables")
@@ -297,9 +303,11 @@ def build_target(spark: SparkSession, rules: Sequence[Rule], reader: Callable[[s
             continue
         outputs.append((name, expr, rule.target_type))
 
-    if unique_key:
-        df = latest_per_key(df, [column_name(unique_key.upper())], [column_name(o.upper()) for o in unique_order])
     order = [F.col(f"`{column_name(o.upper())}`") for o in sequence_order] if sequence_order else None
+    if unique_key:
+        key, newest = column_name(unique_key.upper()), [column_name(o.upper()) for o in unique_order]
+        # Whole rows are grouped, from which Spark can't leave out the columns that no rule takes.
+        df = latest_per_key(df.drop(*[c for frame in frames.values() for c in frame.columns if c not in used]), [key], newest)
     for seq in sequences:
         if streaming:
             kept = F.coalesce(*[F.col(f"`{c}`") for c in seq.ids]).cast(T.LongType())

@@ -164,6 +164,17 @@ def test_sequence_order_and_unique_key(spark, world):
     assert rows == [(1, "z", 11), (2, "b", 12), (3, None, 13), (4, "c", 14)]
 
 
+def test_unique_rows_are_found_without_unused_columns(spark, world, tmp_path, capsys):
+    tables, codes, aliases = world
+    tables["orders"].write.parquet(str(tmp_path / "orders"))
+    stored = spark.read.parquet(str(tmp_path / "orders"))
+    out = migrate_by_mapping(spark, _mapping(spark, [("STATUS", "string", "FROM SRC.ORDERS.STATUS")]), "T", aliases, lambda db, t: stored, codes,
+                             unique_key="SRC.ORDERS.ORDER_ID", unique_order=["SRC.ORDERS.PERSON_ID"])
+    out.explain("formatted")
+    assert "ReadSchema: struct<order_id:bigint,person_id:bigint,status:string>" in capsys.readouterr().out
+    assert sorted(r.status or "" for r in out.collect()) == ["", "a", "b", "c"]
+
+
 def test_write_modes(spark, tmp_path):
     from tablewright.operators.schema import schema_of
     from tablewright.sources.sinks import ensure_table, write_to_table
