Find which records to number without grouping their rows

Symptom: patient_clinical_stable_reload grouped all clinical records twice per load, once only to list their ids.
Evidence: The newest row per key took its key from inside the grouped row, so Spark couldn't leave the row out: 15 of 53 MB shuffled.
Fix: latest_per_key returns keys from the grouping. Keys whose equal values can differ, such as 0.0 and -0.0, still come from the row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 424 -> 382 s, shuffle 1.32 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 208 -> 141 MB; at 6 GB of input CPU 890 -> 742 s, shuffle 8.09 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.31 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 461 -> 226 MB; with hot keys, at 1 GB of input CPU 406 -> 341 s, shuffle 1.32 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.22 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 208 -> 141 MB.

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.functions.columns import range_condition
 
@@ -36,6 +37,11 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return out
 
 
+def _alike_if_equal(kind: T.DataType) -> bool:
+    """Whether equal values are the same in every respect, unlike 0.0 and -0.0 or texts compared without case."""
+    return kind == T.StringType() or isinstance(kind, (T.IntegralType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` values, compared left to right.
 
@@ -44,10 +50,12 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
     This is an aggregation (``max_by`` over the whole row), not a window: each
     map task first reduces its rows to one per key, so a key that holds a
-    large share of the rows never gathers in one task.
+    large share of the rows never gathers in one task. Where only the keys are
+    read from the result, Spark leaves out the rows and groups the keys alone.
     """
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
     best = (df.groupBy(*[F.col(f"`{k}`").alias(f"_key{i}") for i, k in enumerate(keys)])
             .agg(F.max_by(row, F.struct(*order_cols)).alias("_row")))
-    return best.select(*[F.col("_row")[c].alias(c) for c in df.columns])
+    grouped = {k: F.col(f"_key{i}") for i, k in enumerate(keys) if k in df.columns and _alike_if_equal(df.schema[k].dataType)}
+    return best.select(*[grouped.get(c, F.col("_row")[c]).alias(c) for c in df.columns])
