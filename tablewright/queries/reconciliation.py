Date attestation versions with one shuffle of the audit log

Symptom: attestation_version_timeline shuffled 135 MB for 361,800 audit rows.
Evidence: Whole rows were shuffled by audit id to drop copies, then again by attestation to date the versions, and sorted three times.
Fix: Copies are equal in every column, the attestation too, so one shuffle by attestation serves both steps, and one sort puts copies next to each other. The operation's name is reduced to a flag before the shuffle. Rows that share an audit id but differ in attestation or time aren't copies and would now count each.
Effect: at 1 GB of input CPU 262 -> 216 s, shuffle 1.26 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 680 -> 482 s, shuffle 7.76 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 570 -> 176 MB; with hot keys, at 1 GB of input CPU 240 -> 204 s, shuffle 1.26 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -24,12 +24,13 @@ def _is_delete(operation: str) -> Column:
 
 def attestation_version_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Dated versions of every attestation, so that its answer at any past moment can be read off."""
-    rows = table(spark, folder, "attestation_audit").dropDuplicates(["audt_id"])
+    rows = table(spark, folder, "attestation_audit").withColumn("kept", ~_is_delete("audt_oprtn_name"))
+    # Copies of an audit row are equal in everything, so they meet where their attestation's rows do, next to each other in time.
+    rows = rows.repartition("fac_atsttn_id").dropDuplicates(["fac_atsttn_id", "audt_ts", "audt_id"])
     # An attestation has few audit rows, so its window stays small.
     ordered = W.partitionBy("fac_atsttn_id").orderBy("audt_ts", "audt_id")
-    kept = ~_is_delete("audt_oprtn_name")
-    return (rows.withColumns({"valid_to": F.lead("audt_ts").over(ordered), "kept": kept,
-                              "version_num": F.count_if(kept).over(ordered.rowsBetween(W.unboundedPreceding, 0))})
+    return (rows.withColumns({"valid_to": F.lead("audt_ts").over(ordered),
+                              "version_num": F.count_if("kept").over(ordered.rowsBetween(W.unboundedPreceding, 0))})
             .filter("kept")
             .select("fac_atsttn_id", "version_num", "audt_id", "fac_id", "atsttn_cd", "na_rsn_txt", "on_bhlf_of_name",
                     F.col("audt_user_name").alias("changed_by"), F.col("audt_ts").alias("valid_from"), "valid_to"))
